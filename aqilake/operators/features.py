@@ -19,21 +19,23 @@ LAGS = (1, 2, 3)
 ROLLING = (3, 7)
 FEATURES = ["lag1", "lag2", "lag3", "roll3", "roll7"]
 
-BY_DATE = Window.partitionBy("location_id").orderBy("date")
+
+def _by_date():
+    return Window.partitionBy("location_id").orderBy("date")
 
 
 def _lag(k: int) -> Column:
-    return F.lag("max_aqi", k).over(BY_DATE).cast("double").alias(f"lag{k}")
+    return F.lag("max_aqi", k).over(_by_date()).cast("double").alias(f"lag{k}")
 
 
 def _rolling(k: int) -> Column:
-    frame = BY_DATE.rowsBetween(1 - k, 0)
+    frame = _by_date().rowsBetween(1 - k, 0)
     full = F.count("max_aqi").over(frame) == k
     return F.when(full, F.avg("max_aqi").over(frame)).alias(f"roll{k}")
 
 
 def _target() -> Column:
-    return F.lead("max_aqi", 1).over(BY_DATE).cast("double").alias("target")
+    return F.lead("max_aqi", 1).over(_by_date()).cast("double").alias("target")
 
 
 def lag_features(real: DataFrame, lags: Sequence[int] = LAGS) -> DataFrame:

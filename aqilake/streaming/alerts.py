@@ -11,11 +11,13 @@ exactly-once across restarts.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -32,6 +34,10 @@ STATE_SCHEMA = "in_alert boolean, started_micros long, last_day int"
 
 _EPOCH = pd.Timestamp("1970-01-01")
 
+# Ship the state function by value, so Python workers need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class AlertStreamResult:
