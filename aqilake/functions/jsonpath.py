@@ -36,9 +36,14 @@ def get_string(v: Column | str, path: str) -> Column:
 
 
 def get_truncated_int(v: Column | str, path: str) -> Column:
-    """A field read as a number (numeric strings included), truncated toward zero."""
-    number = F.try_variant_get(_col(v), path, "double")
-    return number.try_cast("int")
+    """A field read as a number (numeric strings included), truncated toward zero.
+
+    Booleans, objects and lists are not numbers and give null.
+    """
+    field = F.try_variant_get(_col(v), path, "variant")
+    number = F.try_variant_get(field, "$", "double")
+    is_bool = F.schema_of_variant(field) == F.lit("BOOLEAN")
+    return F.when(~is_bool, number.try_cast("int"))
 
 
 def get_int(v: Column | str, path: str) -> Column:

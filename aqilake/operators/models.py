@@ -99,16 +99,36 @@ def forest_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 10,
     """Assembler plus a random-forest regressor on the five features; every
     feature is a candidate at each split."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    # Larger node groups and cached node ids cut the passes over the data
+    # per tree level; neither changes the fitted trees.
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="target", predictionCol="prediction",
         numTrees=num_trees, seed=seed, maxDepth=max_depth, featureSubsetStrategy="all",
+        maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, forest])
 
 
+def spread_for_training(train: DataFrame) -> DataFrame:
+    """Spread the training rows over at least one partition per core.
+
+    Each tree level is one distributed aggregation over the partitions, so a
+    frame read from a few files would otherwise train on a few cores.  Hash
+    partitioning on the row key plus a sort keeps the layout, and therefore
+    the bootstrap samples, the same from run to run.
+    """
+    spark = train.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    return train.repartition(parts, "location_id", "date").sortWithinPartitions("location_id", "date")
+
+
 def train_forest(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 10) -> PipelineModel:
     """Fit the global next-day regressor (the location is not a feature)."""
-    return forest_pipeline(num_trees, seed, max_depth).fit(train)
+    rows = spread_for_training(train).cache()
+    try:
+        return forest_pipeline(num_trees, seed, max_depth).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> None:

@@ -254,10 +254,9 @@ def forecast_forest(store: TableStore, model: models.PipelineModel) -> DataFrame
 # -- forecasts and alerts ---------------------------------------------------------------
 
 def write_forecasts(store: TableStore, new: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Upsert a run's forecasts, rewriting only the target dates they touch."""
-    staged = store.stage(new, "new-forecasts")
-    merged = merge.upsert_forecasts(store.read("forecasts"), staged, as_of)
-    return store.replace("forecasts", merged, touched=staged.select("target_date"))
+    """Upsert a run's forecasts (staged by the caller), rewriting only the target dates they touch."""
+    merged = merge.upsert_forecasts(store.read("forecasts"), new, as_of)
+    return store.replace("forecasts", merged, touched=new.select("target_date"))
 
 
 def queue_messages(store: TableStore, transitions: DataFrame, as_of=DEFAULT_AS_OF,

@@ -82,7 +82,9 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_observations(spark: SparkSession, root: str) -> DataFrame:
     norm = ingest.normalize_current(current_records(_t(spark, root, "current_payloads"))).drop("raw_json")
-    return ingest.insert_observations(_t(spark, root, "observations"), norm)
+    inserted = ingest.insert_observations(_t(spark, root, "observations"), norm)
+    return inserted.select("payload_id", "record_index", "location_id", "timestamp_utc", "aqi", "category",
+                           "pollutant")
 
 
 def combine_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +302,7 @@ def forecast_next_day_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_forecasts(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root)
-    return jobs.write_forecasts(store, jobs.forecast_persistence(store), AS_OF)
+    return jobs.write_forecasts(store, store.stage(jobs.forecast_persistence(store), "forecast"), AS_OF)
 
 
 # -- forecasts, alerts and reports ------------------------------------------------------

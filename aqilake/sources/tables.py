@@ -155,19 +155,24 @@ class TableStore:
     def replace(self, name: str, table: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Store the new contents of a rewritten table and return it as stored.
 
-        With ``touched`` (distinct values of the table's partition column)
-        and an existing warehouse copy, only those partitions are rewritten;
-        otherwise the whole table is written.
+        With ``touched`` (values of the table's partition column) and an
+        existing warehouse copy, only those partitions are rewritten;
+        otherwise the whole table is written.  When the warehouse copy
+        exists the new rows are staged first, because the plan reads the
+        files it is about to replace.
         """
         schema = schemas.TABLES[name]
         rows = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         part = PARTITION_COLUMNS.get(name)
         base = self._base_path(name)
-        has_base = read_parquet(self.spark, base, schema) is not None
-        if part and touched is not None and has_base:
-            rows = rows.join(touched.select(part).distinct(), part, "left_semi")
-        staged = self.stage(rows, f"{name}-stage")
-        writer = staged.write.mode("overwrite")
+        if read_parquet(self.spark, base, schema) is not None:
+            if part and touched is not None:
+                rows = rows.join(touched.select(part).distinct(), part, "left_semi")
+            rows = self.stage(rows, f"{name}-stage")
+        if part:
+            # One writer per partition value: one file per date, not one per task.
+            rows = rows.repartition(part)
+        writer = rows.write.mode("overwrite")
         if part:
             writer = writer.partitionBy(part)
         writer.parquet(base)
