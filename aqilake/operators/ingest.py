@@ -188,11 +188,19 @@ def split_rejected(normalized: DataFrame, locations: DataFrame) -> tuple[DataFra
 
 
 def ingest_report(normalized: DataFrame, inserted: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per location: records fetched, inserted, skipped as duplicates and rejected."""
+    """Per location: records fetched, inserted, skipped as duplicates and rejected.
+
+    Records are counted once per (payload, position), so a payload that
+    landed twice is not counted twice; only the small key columns are
+    shuffled for that.
+    """
     ids, rejected = reject_reason(locations)
-    counts = normalized.join(ids, "location_id", "left").groupBy("location_id").agg(
+    flagged = normalized.join(ids, "location_id", "left").select(
+        "location_id", "payload_id", "record_index", rejected.alias("_rejected")
+    ).distinct()
+    counts = flagged.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("fetched"),
-        F.count_if(rejected).alias("rejected"),
+        F.count_if("_rejected").alias("rejected"),
     )
     ins = inserted.groupBy("location_id").agg(F.count(F.lit(1)).alias("inserted"))
     out = counts.join(ins, "location_id", "left").fillna(0, ["inserted"])

@@ -56,8 +56,13 @@ class IngestResult:
 
 
 def normalized_current(store: TableStore, pollutants: Sequence[str] | None = None) -> DataFrame:
-    """Landed current payloads parsed, filtered and normalised (not yet deduplicated)."""
-    records = ingest.filter_pollutants(current_records(store.read("current_payloads")), pollutants)
+    """Landed current payloads parsed, filtered and normalised.
+
+    Copies of a payload that landed twice are left in: the insert rule and
+    the report both reduce by record position, so no shuffle of raw bodies
+    is needed here.
+    """
+    records = ingest.filter_pollutants(current_records(store.read("current_payloads"), dedupe=False), pollutants)
     return ingest.normalize_current(records)
 
 

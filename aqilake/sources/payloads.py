@@ -17,14 +17,19 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
-def current_records(payloads: DataFrame) -> DataFrame:
+def current_records(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """Current-feed bodies to ``(payload_id, location_id, fetched_at, record_index, record)``.
 
     ``record`` stays a VARIANT so later steps read fields without parsing
     the text again.  A list body gives its elements in order, any other JSON
     value except null gives itself as record 0.
+
+    ``dedupe=False`` skips dropping payloads that landed twice, which costs a
+    shuffle of the raw bodies; callers that reduce records per key anyway
+    (the insert rule) collapse the identical copies there.
     """
-    parsed = distinct_payloads(payloads).select(
+    source = distinct_payloads(payloads) if dedupe else payloads
+    parsed = source.select(
         "payload_id", "location_id", "fetched_at", parse_body("body").alias("v")
     )
     return parsed.select(
