@@ -33,6 +33,26 @@ def daily_aggregates(obs: DataFrame) -> DataFrame:
     return daily_rollup(readings_for_rollup(obs))
 
 
+def observations_on_days(obs: DataFrame, touched: DataFrame) -> DataFrame:
+    """Stored readings of the (location, date) pairs in ``touched``.
+
+    The span of the touched dates becomes a literal time filter first, so
+    the scan skips files and row groups outside it; only then are the
+    readings matched to their exact location-days.  ``touched`` is small
+    (distinct location-days), and its span is read with one aggregate.
+    """
+    low, high = touched.agg(F.min("date"), F.max("date")).first()
+    if low is None:
+        return obs.limit(0)
+    start = dt.datetime.combine(low, dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(high, dt.time(), dt.timezone.utc) + dt.timedelta(days=1)
+    ts = F.col("timestamp_utc")
+    bounded = obs.filter((ts >= ts_literal(start)) & (ts < ts_literal(end)))
+    with_day = bounded.withColumn("_day", utc_date("timestamp_utc"))
+    keys = touched.select("location_id", F.col("date").alias("_day"))
+    return with_day.join(keys, ["location_id", "_day"], "left_semi").drop("_day")
+
+
 def recent_cutoff(as_of: dt.datetime | str, days: int = 2, align_to_day: bool = False) -> dt.datetime:
     """``as_of`` minus ``days``; with ``align_to_day`` the midnight UTC starting that day."""
     cutoff = as_datetime(as_of) - dt.timedelta(days=days)

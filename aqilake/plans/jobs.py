@@ -121,9 +121,9 @@ def backfill_historical_observations(store: TableStore, start=quality.DEFAULT_ST
     inserted = store.stage(with_ids, "inserted")
     store.append("observations", inserted, batch)
 
-    touched = inserted.select("location_id", utc_date("timestamp_utc").alias("date")).distinct()
-    obs = store.read("observations").withColumn("date", utc_date("timestamp_utc"))
-    touched_obs = obs.join(touched, ["location_id", "date"], "left_semi").drop("date")
+    touched = store.stage(inserted.select("location_id", utc_date("timestamp_utc").alias("date")).distinct(),
+                          "touched")
+    touched_obs = daily.observations_on_days(store.read("observations"), touched)
     rebuilt = store.stage(daily.daily_aggregates(touched_obs), "rebuilt")
     merged = daily.upsert_daily(store.read("daily_aggregates"), rebuilt)
     table = store.replace("daily_aggregates", merged, touched=rebuilt.select("date"))
@@ -315,6 +315,28 @@ def alerts_transition_schema() -> str:
             "alert_started_at timestamp, last_forecast_aqi int")
 
 
+@dataclass
+class CycleResult:
+    ingest_report: DataFrame
+    daily: DataFrame
+    transitions: DataFrame
+    staleness: DataFrame
+
+
+def hourly_cycle(store: TableStore, as_of=DEFAULT_AS_OF, threshold: int = alerts.THRESHOLD,
+                 model_name: str = models.PERSISTENCE_MODEL_NAME,
+                 model: models.PipelineModel | models.BaselineModel | None = None) -> CycleResult:
+    """One whole pass: ingest landed payloads, refresh recent days, forecast, alert.
+
+    The steps share the store, so each one sees what the previous wrote;
+    every step is re-runnable on its own.
+    """
+    ingested = ingest_current_observations(store)
+    table = refresh_daily_aggregates(store, as_of)
+    run = forecast_and_alert(store, as_of, threshold, model_name, model)
+    return CycleResult(ingested.report, table, run.transitions, run.staleness)
+
+
 # -- tables ---------------------------------------------------------------------------
 
 def initialize_tables(store: TableStore) -> DataFrame:

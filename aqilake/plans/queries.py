@@ -24,6 +24,7 @@ from aqilake.sources import (
     read_table,
 )
 from aqilake.streaming.alerts import run_alert_stream
+from aqilake.streaming.daily import run_daily_stream
 from aqilake.streaming.ingest import run_ingest_stream
 
 AS_OF = jobs.DEFAULT_AS_OF
@@ -133,6 +134,10 @@ def upsert_daily_aggregates(spark: SparkSession, root: str) -> DataFrame:
     return jobs.upsert_daily_aggregates(_store(spark, root))
 
 
+def stream_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return run_daily_stream(_store(spark, root), f"{root}/observations.parquet").daily
+
+
 def ensure_interpolated_flag(spark: SparkSession, root: str) -> DataFrame:
     return daily.ensure_interpolated_flag(_t(spark, root, "daily_aggregates"))
 
@@ -357,6 +362,10 @@ def forecast_and_alert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.forecast_and_alert(_store(spark, root), AS_OF).transitions
 
 
+def hourly_cycle(spark: SparkSession, root: str) -> DataFrame:
+    return jobs.hourly_cycle(_store(spark, root), AS_OF).transitions
+
+
 def latest_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return reports.latest_forecasts(_t(spark, root, "forecasts"), _t(spark, root, "locations"))
 
