@@ -277,22 +277,27 @@ def test_split_sizes(spark, n, train, test):
 
 
 def test_forest_learns_a_signal_and_survives_save(spark, tmp_path):
-    # A learnable made-up series: tomorrow's maximum follows today's three-day mean.
+    # A learnable made-up series: a three-day cycle, so tomorrow equals the value
+    # three days back (lag2 of tomorrow's row) while lag1 is always off by a phase.
     rows = []
+    cycle = [20, 80, 50]
     for loc in range(1, 9):
-        values = [40 + ((i * 17 + loc * 11) % 60) for i in range(60)]
+        values = [cycle[(i + loc) % 3] + loc % 3 for i in range(60)]
         rows += [(loc, dt.date(2026, 1, 1) + dt.timedelta(days=i), v, float(v), v, False)
                  for i, v in enumerate(values)]
     frame = features.training_features(_daily(spark, rows))
     split = features.train_test_split(frame)
     model = models.train_forest(split.filter("in_train"), num_trees=20, seed=42, max_depth=6)
-    preds = model.transform(split.filter("in_test")).select("prediction").collect()
+    keyed = ["location_id", "date", "prediction"]
+    preds = sorted(model.transform(split.filter("in_test")).select(*keyed).collect())
     lo, hi = split.filter("in_train").agg(F.min("target"), F.max("target")).first()
-    assert all(lo <= p[0] <= hi for p in preds)
+    assert all(lo <= p["prediction"] <= hi for p in preds)
     path = str(tmp_path / "forest")
     models.save_model(model, path)
-    again = models.load_model(path).transform(split.filter("in_test")).select("prediction").collect()
+    again = sorted(models.load_model(path).transform(split.filter("in_test")).select(*keyed).collect())
     assert again == preds
+    scores = {r["model"]: r["mae"] for r in models.compare_models(model, split.filter("in_test")).collect()}
+    assert scores["random_forest"] < scores["baseline_lag1"]
     with pytest.raises(models.ModelNotFoundError):
         models.load_model(str(tmp_path / "missing"))
 
@@ -424,3 +429,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = daily.daily_aggregates(obs)
     b = daily.daily_aggregates(obs.repartition(13, "id"))
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_coverage_pivot_for_named_locations(spark):
+    locs = spark.createDataFrame([(1, "Full", None, None), (2, "Gappy", None, None)], schemas.LOCATIONS)
+    start, end = dt.date(2026, 1, 1), dt.date(2026, 1, 3)
+    d = _daily(spark, [(1, start + dt.timedelta(days=i), 1, 1.0, 1, False) for i in range(3)]
+               + [(2, start, 1, 1.0, 1, True)])
+    grid = quality.coverage_grid(d, locs, start, end)
+    pivot = quality.coverage_pivot(grid, ["Full", "Gappy"]).collect()
+    assert [(r["date"], r["Full"], r["Gappy"]) for r in pivot] == [
+        (start, 1, 1), (start + dt.timedelta(days=1), 1, 0), (start + dt.timedelta(days=2), 1, 0)]
+
+
+def test_chronological_split_uses_one_date_cutoff(spark):
+    frame = spark.createDataFrame(
+        [(loc, dt.date(2026, 1, 1) + dt.timedelta(days=i)) for loc in (1, 2) for i in range(10)],
+        "location_id long, date date")
+    split = features.train_test_split(frame, mode="chronological").collect()
+    cut = max(r["date"] for r in split if r["in_train"])
+    assert all(r["in_test"] for r in split if r["date"] > cut)
+    assert sum(r["in_train"] for r in split) == 16
+    with pytest.raises(ValueError):
+        features.train_test_split(frame, mode="random")
