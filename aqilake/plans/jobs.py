@@ -42,8 +42,6 @@ def default_seeds() -> list[tuple]:
     return [(i + 1, *place) for i, place in enumerate(DEFAULT_SEED_PLACES)]
 
 
-def _next_id(stored: DataFrame):
-    return F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0).cast("long")) + F.lit(1)
 
 
 # -- ingest ---------------------------------------------------------------------------
@@ -73,7 +71,8 @@ def insert_current(store: TableStore, normalized: DataFrame, batch: str,
     accepted, _ = ingest.split_rejected(normalized, locations)
     existing = store.read("observations", exclude_batch=exclude_batch)
     new = ingest.insert_observations(existing, accepted)
-    with_ids = ingest.with_new_ids(new, _next_id(existing), ["payload_id", "record_index"])
+    first_id = F.lit(store.next_id("observations", exclude_batch)).cast("long")
+    with_ids = ingest.with_new_ids(new, first_id, ["payload_id", "record_index"])
     staged = store.stage(with_ids, "inserted")
     store.append("inserted_readings", staged, batch)
     store.append("observations", staged, batch)
@@ -117,7 +116,8 @@ def backfill_historical_observations(store: TableStore, start=quality.DEFAULT_ST
     norm = store.stage(normalized_historical(store), "historical")
     existing = store.read("observations")
     new = ingest.insert_observations(existing, norm, order=("request_id", "record_index"))
-    with_ids = ingest.with_new_ids(new, _next_id(existing), ["request_id", "record_index"])
+    first_id = F.lit(store.next_id("observations")).cast("long")
+    with_ids = ingest.with_new_ids(new, first_id, ["request_id", "record_index"])
     inserted = store.stage(with_ids, "inserted")
     store.append("observations", inserted, batch)
 
@@ -134,6 +134,12 @@ def backfill_historical_observations(store: TableStore, start=quality.DEFAULT_ST
 
 # -- daily table ----------------------------------------------------------------------
 
+def daily_table(store: TableStore) -> DataFrame:
+    """The stored daily table with the estimate flag read as the data model defines it
+    (null, from rows written before the flag existed, means false)."""
+    return daily.ensure_interpolated_flag(store.read("daily_aggregates"))
+
+
 def refresh_daily_aggregates(store: TableStore, as_of=DEFAULT_AS_OF, days: int = 2,
                              align_to_day: bool = False) -> DataFrame:
     """Hourly roll-up of recent readings of known locations, upserted by day."""
@@ -141,14 +147,16 @@ def refresh_daily_aggregates(store: TableStore, as_of=DEFAULT_AS_OF, days: int =
     recent = ingest.known_locations(recent, store.read("locations"))
     fresh = store.stage(daily.daily_aggregates(recent), "fresh")
     merged = daily.upsert_daily(store.read("daily_aggregates"), fresh)
-    return store.replace("daily_aggregates", merged, touched=fresh.select("date"))
+    store.replace("daily_aggregates", merged, touched=fresh.select("date"))
+    return daily_table(store)
 
 
 def upsert_daily_aggregates(store: TableStore) -> DataFrame:
     """Merge a full re-aggregation of the observations into the daily table."""
     fresh = store.stage(daily.daily_aggregates(store.read("observations")), "fresh")
     merged = daily.upsert_daily(store.read("daily_aggregates"), fresh)
-    return store.replace("daily_aggregates", merged, touched=fresh.select("date"))
+    store.replace("daily_aggregates", merged, touched=fresh.select("date"))
+    return daily_table(store)
 
 
 @dataclass
@@ -164,8 +172,8 @@ def backfill_interpolation(store: TableStore, max_gap_days: int = gaps.MAX_GAP_D
     report = store.stage(gaps.interpolation_report(current, max_gap_days), "interpolation-report")
     estimates = store.stage(gaps.new_estimates(current, max_gap_days), "estimates")
     merged = daily.insert_missing_days(store.read("daily_aggregates"), estimates)
-    table = store.replace("daily_aggregates", merged, touched=estimates.select("date"))
-    return InterpolationResult(estimates, table, report)
+    store.replace("daily_aggregates", merged, touched=estimates.select("date"))
+    return InterpolationResult(estimates, daily_table(store), report)
 
 
 # -- models ---------------------------------------------------------------------------

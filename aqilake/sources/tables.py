@@ -8,17 +8,22 @@ Writes never touch the landing folder:
   folder with one partition per write batch, so a retried batch replaces
   its own output instead of adding it twice;
 * rewritten tables (daily aggregates, forecasts, alert state, locations)
-  get a ``base`` copy in the warehouse, partitioned by date where the job
-  replaces only the dates it touched.
+  get a ``base`` folder in the warehouse.  Date-partitioned tables write
+  only the dates a job touched; those partitions shadow the landing copy's
+  rows of the same dates, so a job never copies history it did not change.
+  A full rewrite replaces the landing copy entirely.
 
-Reads combine the two: the warehouse base when present (else the landing
-copy, else an empty frame with the fixed schema) plus any appended rows.
+Reads combine the two: the warehouse base over the landing copy (else an
+empty frame with the fixed schema) plus any appended rows.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +36,9 @@ from aqilake.session import apply_job_settings, new_run_folder
 # Partition column of each rewritten table whose jobs replace only touched dates.
 PARTITION_COLUMNS = {"daily_aggregates": "date", "forecasts": "target_date"}
 
+# Append-only tables whose new rows take ids above the stored ones.
+ID_TABLES = {"observations"}
+
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -98,14 +106,28 @@ class TableStore:
         return f"{self.warehouse}/_scratch/{label}-{uuid.uuid4().hex}"
 
     # -- reads -------------------------------------------------------------
+    def _complete_path(self, name: str) -> str:
+        return f"{self.warehouse}/{name}/complete"
+
+    def _landing(self, name: str) -> DataFrame | None:
+        if not self.source:
+            return None
+        return read_parquet(self.spark, f"{self.source}/{name}.parquet", schemas.TABLES[name])
+
+    def _is_complete(self, name: str) -> bool:
+        return read_parquet(self.spark, self._complete_path(name), self._MARKS) is not None
+
     def _stored(self, name: str) -> DataFrame | None:
         schema = schemas.TABLES[name]
         base = read_parquet(self.spark, self._base_path(name), schema)
-        if base is not None:
+        landing = self._landing(name)
+        if base is None:
+            return landing
+        part = PARTITION_COLUMNS.get(name)
+        if part is None or landing is None or self._is_complete(name):
             return base
-        if self.source:
-            return read_parquet(self.spark, f"{self.source}/{name}.parquet", schema)
-        return None
+        shadowed = partition_values(base, part)
+        return landing.filter(~F.col(part).isin(shadowed) | F.col(part).isNull()).unionByName(base)
 
     def exists(self, name: str) -> bool:
         return self._stored(name) is not None or self.read_delta(name) is not None
@@ -147,33 +169,87 @@ class TableStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame, batch: str) -> None:
-        """Add rows to an append-only table; rewriting the same batch replaces it."""
+        """Add rows to an append-only table; rewriting the same batch replaces it.
+
+        For tables with an ``id`` column the batch's largest id is recorded
+        as well, so the next writer finds the high-water mark without
+        scanning the table.
+        """
         schema = schemas.TABLES[name]
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        rows.write.mode("overwrite").parquet(f"{self._delta_path(name)}/batch={batch}")
+        path = f"{self._delta_path(name)}/batch={batch}"
+        rows.write.mode("overwrite").parquet(path)
+        if name in ID_TABLES:
+            top = self.spark.read.schema(schema).parquet(path).agg(F.max("id")).first()[0]
+            self._record_id_mark(name, batch, top)
+
+    # -- id high-water marks -----------------------------------------------
+    _MARKS = T.StructType([T.StructField("max_id", T.LongType())])
+
+    def _marks_path(self, name: str) -> str:
+        return f"{self.warehouse}/{name}/id_marks"
+
+    def _record_id_mark(self, name: str, batch: str, max_id: int | None) -> None:
+        mark = self.spark.createDataFrame([(max_id,)], self._MARKS)
+        mark.coalesce(1).write.mode("overwrite").parquet(f"{self._marks_path(name)}/batch={batch}")
+
+    def next_id(self, name: str, exclude_batch: str | None = None) -> int:
+        """The first unused ``id`` of an append-only table.
+
+        The stored history is scanned once (its maximum is then recorded
+        as the ``landing`` mark); afterwards only the small mark table is
+        read.  A replayed batch excludes its own mark.
+        """
+        full = T.StructType(self._MARKS.fields + [T.StructField("batch", T.StringType())])
+        marks = read_parquet(self.spark, self._marks_path(name), full)
+        if marks is None or marks.filter(F.col("batch") == "landing").limit(1).count() == 0:
+            stored = self._stored(name)
+            top = stored.agg(F.max("id")).first()[0] if stored is not None else None
+            self._record_id_mark(name, "landing", top)
+            marks = read_parquet(self.spark, self._marks_path(name), full)
+        if exclude_batch is not None:
+            marks = marks.filter(F.col("batch") != F.lit(exclude_batch))
+        top = marks.agg(F.max("max_id")).first()[0]
+        return (top or 0) + 1
 
     def replace(self, name: str, table: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Store the new contents of a rewritten table and return it as stored.
 
-        With ``touched`` (values of the table's partition column) and an
-        existing warehouse copy, only those partitions are rewritten;
-        otherwise the whole table is written.  When the warehouse copy
-        exists the new rows are staged first, because the plan reads the
-        files it is about to replace.
+        With ``touched`` (values of the table's partition column) only those
+        partitions are written; they shadow older rows of the same dates.
+        Otherwise the whole table is rewritten and replaces the landing
+        copy.  When warehouse files exist the new rows are staged first,
+        because the plan may read the files it is about to replace.
         """
         schema = schemas.TABLES[name]
         rows = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         part = PARTITION_COLUMNS.get(name)
         base = self._base_path(name)
+        partial = part is not None and touched is not None
+        if partial:
+            rows = rows.join(touched.select(part).distinct(), part, "left_semi")
         if read_parquet(self.spark, base, schema) is not None:
-            if part and touched is not None:
-                rows = rows.join(touched.select(part).distinct(), part, "left_semi")
             rows = self.stage(rows, f"{name}-stage")
         if part:
             # One writer per partition value: one file per date, not one per task.
             rows = rows.repartition(part)
         writer = rows.write.mode("overwrite")
         if part:
-            writer = writer.partitionBy(part)
+            mode = "dynamic" if partial else "static"
+            writer = writer.option("partitionOverwriteMode", mode).partitionBy(part)
         writer.parquet(base)
+        if not partial:
+            self.spark.createDataFrame([(None,)], self._MARKS).write.mode("overwrite").parquet(
+                self._complete_path(name))
         return self.read(name)
+
+
+def partition_values(df: DataFrame, column: str) -> list:
+    """Values of a partition column, read from the file paths (no data scan)."""
+    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
+    values = set()
+    for path in df.inputFiles():
+        match = pattern.search(path)
+        if match and match.group(1) != "__HIVE_DEFAULT_PARTITION__":
+            values.add(dt.date.fromisoformat(unquote(match.group(1))))
+    return sorted(values)

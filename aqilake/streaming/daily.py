@@ -52,4 +52,4 @@ def run_daily_stream(store: TableStore, observations_path: str, checkpoint: str
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return DailyStreamResult(store.read("daily_aggregates"))
+    return DailyStreamResult(daily.ensure_interpolated_flag(store.read("daily_aggregates")))

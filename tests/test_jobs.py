@@ -129,7 +129,7 @@ def test_refresh_is_idempotent_and_replaces_touched_dates(spark, sf001, tmp_path
     once = sorted(jobs.refresh_daily_aggregates(store).collect())
     twice = sorted(jobs.refresh_daily_aggregates(store).collect())
     assert once == twice
-    assert_same(store.read("daily_aggregates"), sf001, STATEMENTS["refresh_daily_aggregates"])
+    assert_same(jobs.daily_table(store), sf001, STATEMENTS["refresh_daily_aggregates"])
 
 
 def test_interpolation_job_adds_nothing_twice(spark, sf001, tmp_path):
