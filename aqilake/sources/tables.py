@@ -87,8 +87,24 @@ class TableStore:
         self.spark = spark
         self.source = source.rstrip("/") if source else None
         self.warehouse = warehouse.rstrip("/")
+        # Paths known to be absent.  A store is the only writer of its
+        # warehouse while a job runs, so a path it has not written stays
+        # absent until it writes it; this saves a listing per read.
+        self._absent: set[str] = set()
         apply_job_settings(spark)
 
+    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
+        if path in self._absent:
+            return None
+        df = read_parquet(self.spark, path, schema)
+        if df is None:
+            self._absent.add(path)
+        return df
+
+    def _written(self, path: str) -> None:
+        self._absent = {p for p in self._absent if not (p == path or p.startswith(path + "/")
+                                                       or path.startswith(p + "/"))}
+
     @classmethod
     def for_run(cls, spark: SparkSession, source: str) -> "TableStore":
         """A store over ``source`` with a fresh warehouse on the shared scratch base."""
@@ -112,14 +128,14 @@ class TableStore:
     def _landing(self, name: str) -> DataFrame | None:
         if not self.source:
             return None
-        return read_parquet(self.spark, f"{self.source}/{name}.parquet", schemas.TABLES[name])
+        return self._read(f"{self.source}/{name}.parquet", schemas.TABLES[name])
 
     def _is_complete(self, name: str) -> bool:
-        return read_parquet(self.spark, self._complete_path(name), self._MARKS) is not None
+        return self._read(self._complete_path(name), self._MARKS) is not None
 
     def _stored(self, name: str) -> DataFrame | None:
         schema = schemas.TABLES[name]
-        base = read_parquet(self.spark, self._base_path(name), schema)
+        base = self._read(self._base_path(name), schema)
         landing = self._landing(name)
         if base is None:
             return landing
@@ -136,7 +152,7 @@ class TableStore:
         """Rows appended to ``name`` in the warehouse, optionally without one batch."""
         schema = schemas.TABLES[name]
         full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-        delta = read_parquet(self.spark, self._delta_path(name), full)
+        delta = self._read(self._delta_path(name), full)
         if delta is None:
             return None
         if exclude_batch is not None:
@@ -179,6 +195,7 @@ class TableStore:
         rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         path = f"{self._delta_path(name)}/batch={batch}"
         rows.write.mode("overwrite").parquet(path)
+        self._written(self._delta_path(name))
         if name in ID_TABLES:
             top = self.spark.read.schema(schema).parquet(path).agg(F.max("id")).first()[0]
             self._record_id_mark(name, batch, top)
@@ -192,6 +209,7 @@ class TableStore:
     def _record_id_mark(self, name: str, batch: str, max_id: int | None) -> None:
         mark = self.spark.createDataFrame([(max_id,)], self._MARKS)
         mark.coalesce(1).write.mode("overwrite").parquet(f"{self._marks_path(name)}/batch={batch}")
+        self._written(self._marks_path(name))
 
     def next_id(self, name: str, exclude_batch: str | None = None) -> int:
         """The first unused ``id`` of an append-only table.
@@ -201,12 +219,12 @@ class TableStore:
         read.  A replayed batch excludes its own mark.
         """
         full = T.StructType(self._MARKS.fields + [T.StructField("batch", T.StringType())])
-        marks = read_parquet(self.spark, self._marks_path(name), full)
+        marks = self._read(self._marks_path(name), full)
         if marks is None or marks.filter(F.col("batch") == "landing").limit(1).count() == 0:
             stored = self._stored(name)
             top = stored.agg(F.max("id")).first()[0] if stored is not None else None
             self._record_id_mark(name, "landing", top)
-            marks = read_parquet(self.spark, self._marks_path(name), full)
+            marks = self._read(self._marks_path(name), full)
         if exclude_batch is not None:
             marks = marks.filter(F.col("batch") != F.lit(exclude_batch))
         top = marks.agg(F.max("max_id")).first()[0]
@@ -228,7 +246,7 @@ class TableStore:
         partial = part is not None and touched is not None
         if partial:
             rows = rows.join(touched.select(part).distinct(), part, "left_semi")
-        if read_parquet(self.spark, base, schema) is not None:
+        if self._read(base, schema) is not None:
             rows = self.stage(rows, f"{name}-stage")
         if part:
             # One writer per partition value: one file per date, not one per task.
@@ -238,9 +256,11 @@ class TableStore:
             mode = "dynamic" if partial else "static"
             writer = writer.option("partitionOverwriteMode", mode).partitionBy(part)
         writer.parquet(base)
+        self._written(base)
         if not partial:
             self.spark.createDataFrame([(None,)], self._MARKS).write.mode("overwrite").parquet(
                 self._complete_path(name))
+            self._written(self._complete_path(name))
         return self.read(name)
 
 
