@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqilake.functions import aqi_label, ts_literal
+from aqilake.functions import aqi_label, ts_literal, utc_date
 from aqilake.operators.alerts import THRESHOLD, latest_model_forecasts
-from aqilake.operators.daily import ensure_interpolated_flag, real_days
+from aqilake.operators.daily import real_days
 from aqilake.operators.models import FOREST_MODEL_NAME
 
 DAILY_COLUMNS = ["max_aqi", "mean_aqi", "min_aqi", "is_interpolated"]
@@ -57,9 +57,15 @@ def daily_listing(history: DataFrame) -> DataFrame:
 
 
 def latest_forecasts(forecasts: DataFrame, locations: DataFrame) -> DataFrame:
-    """Every forecast at each location's latest target date; ties of models all kept."""
-    w = Window.partitionBy("location_id").orderBy(F.col("target_date").desc())
-    top = forecasts.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1)
+    """Every forecast at each location's latest target date; ties of models all kept.
+
+    The latest date per location is a partial aggregation, joined back with
+    a semi-join, so repeated rows of one location are combined map-side and
+    a hot (location, date) key can be split by adaptive skew handling
+    instead of being sorted whole in one window task.
+    """
+    latest = forecasts.groupBy("location_id").agg(F.max("target_date").alias("target_date"))
+    top = forecasts.join(latest, ["location_id", "target_date"], "left_semi")
     named = top.join(locations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name")),
                      "location_id")
     return named.select("location_id", "location_name", "target_date", "forecast_aqi", "model_name")
@@ -144,15 +150,10 @@ def threshold_summary(forecasts: DataFrame, threshold: int = THRESHOLD,
 def staleness(daily: DataFrame, as_of: dt.datetime | str, max_hours: int = 48) -> DataFrame:
     """Age of the newest real date in whole days times 24, and whether it is stale."""
     newest = real_days(daily).agg(F.max("date").alias("newest_date"))
-    today = F.to_date(ts_literal(as_of))
+    today = utc_date(ts_literal(as_of))
     age = (F.datediff(today, F.col("newest_date")) * 24).cast("int")
     return newest.select(
         "newest_date",
         age.alias("age_hours"),
         F.coalesce(age > F.lit(max_hours), F.lit(False)).alias("is_stale"),
     )
-
-
-def flagged_daily(daily: DataFrame) -> DataFrame:
-    """Daily rows with a definite estimate flag, for listings that need one."""
-    return ensure_interpolated_flag(daily)
