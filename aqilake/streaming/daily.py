@@ -1,14 +1,24 @@
-"""Continuous daily refresh: arriving readings re-aggregate the days they touch.
+"""Continuous daily roll-ups of arriving readings.
 
-The observation table is read as a file stream.  Each micro-batch collects
-the distinct (location, UTC day) pairs it touches, re-aggregates those days
-from the stored observations (first arrivals only, all pollutants) and
-upserts them into the daily table, replacing only the touched dates.
+Two forms:
 
-The stored observations are the state: a late reading, however old,
-re-aggregates its whole day, so a day is never replaced by a partial
-aggregate.  Replaying a micro-batch recomputes the same days from the same
-readings, so restarts from the checkpoint neither lose nor double anything.
+* :func:`run_daily_stream` (exact, no horizon):
+
+  the observation table is read as a file stream.  Each micro-batch collects
+  the distinct (location, UTC day) pairs it touches, re-aggregates those days
+  from the stored observations (first arrivals only, all pollutants) and
+  upserts them into the daily table, replacing only the touched dates.  The
+  stored observations are the state: a late reading, however old,
+  re-aggregates its whole day.  Replaying a micro-batch recomputes the same
+  days from the same readings, so restarts neither lose nor double anything.
+
+* :func:`run_windowed_daily_stream` (bounded state):
+  a stream of already-deduplicated readings (such as the rows a continuous
+  ingest inserts) feeds a one-day tumbling window with a watermark.  Spark
+  keeps each open day's max, sum, count and min as state and emits changed
+  days in update mode; they are upserted into the daily table.  Readings
+  later than the lateness horizon no longer change their day, and state for
+  closed days is dropped, so state stays bounded by the open days.
 """
 
 from __future__ import annotations
@@ -16,6 +26,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aqilake import schemas
 from aqilake.functions import utc_date
@@ -53,3 +64,35 @@ def run_daily_stream(store: TableStore, observations_path: str, checkpoint: str
              .start())
     query.awaitTermination()
     return DailyStreamResult(daily.ensure_interpolated_flag(store.read("daily_aggregates")))
+
+
+def windowed_daily(readings: DataFrame, lateness: str = "2 days") -> DataFrame:
+    """Per location and UTC day, running max, mean and min of a reading stream."""
+    agg = readings.withWatermark("timestamp_utc", lateness).groupBy(
+        "location_id", F.window("timestamp_utc", "1 day")
+    ).agg(F.max("aqi").alias("max_aqi"), F.avg("aqi").alias("mean_aqi"), F.min("aqi").alias("min_aqi"))
+    return agg.select("location_id", utc_date("window.start").alias("date"), "max_aqi", "mean_aqi", "min_aqi")
+
+
+def upsert_window_batch(store: TableStore, fresh: DataFrame) -> None:
+    """Upsert one micro-batch of changed days into the daily table."""
+    staged = store.stage(fresh, "window-fresh")
+    merged = daily.upsert_daily(store.read("daily_aggregates"), staged)
+    store.replace("daily_aggregates", merged, touched=staged.select("date"))
+
+
+def run_windowed_daily_stream(store: TableStore, readings_path: str, checkpoint: str | None = None,
+                              lateness: str = "2 days",
+                              max_files_per_trigger: int | None = None) -> DailyStreamResult:
+    """Drain a deduplicated reading stream through the windowed roll-up."""
+    spark = store.spark
+    checkpoint = checkpoint or f"{store.warehouse}/_checkpoints/daily-window"
+    stream = stream_reader(spark, readings_path, schemas.OBSERVATIONS, max_files_per_trigger)
+    days = windowed_daily(stream.select("location_id", "timestamp_utc", "aqi"), lateness)
+    query = (days.writeStream.outputMode("update")
+             .foreachBatch(lambda batch_df, batch_id: upsert_window_batch(store, batch_df))
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+    return DailyStreamResult(daily.ensure_interpolated_flag(store.read("daily_aggregates")))

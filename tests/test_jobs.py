@@ -194,3 +194,35 @@ def test_forest_model_must_exist(spark, sf001, tmp_path):
     from aqilake.operators import models
     with pytest.raises(models.ModelNotFoundError):
         models.load_model(str(tmp_path / "nothing-here"))
+
+
+def test_windowed_daily_stream_stops_changing_closed_days(spark, tmp_path):
+    import datetime as dt
+
+    from aqilake.streaming.daily import run_windowed_daily_stream
+
+    utc = dt.timezone.utc
+    day = dt.datetime(2026, 3, 10, tzinfo=utc)
+    batches = [
+        [(1, 1, day.replace(hour=1), 40, None, "O3", None), (2, 1, day.replace(hour=5), 60, None, "O3", None)],
+        [(3, 1, day.replace(hour=23), 20, None, "PM2.5", None),
+         (4, 1, day + dt.timedelta(days=3, hours=10), 15, None, "O3", None)],
+        [(5, 1, day.replace(hour=12), 500, None, "NO2", None)],  # later than the horizon
+    ]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    empty_source = tmp_path / "source"
+    empty_source.mkdir()
+    store = TableStore(spark, str(empty_source), str(tmp_path / "wh"))
+    checkpoint = str(tmp_path / "ckpt")
+    for i, rows in enumerate(batches):
+        staged = str(tmp_path / "parts" / f"p{i}")
+        spark.createDataFrame(rows, schemas.OBSERVATIONS).coalesce(1).write.parquet(staged)
+        for f in os.listdir(staged):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(staged, f), os.path.join(str(landing), f"b{i}-{f}"))
+        result = run_windowed_daily_stream(store, str(landing), checkpoint, "2 days", max_files_per_trigger=1)
+    rows = {r["date"]: r for r in result.daily.collect()}
+    first = rows[dt.date(2026, 3, 10)]
+    assert (first["max_aqi"], first["mean_aqi"], first["min_aqi"]) == (60, 40.0, 20)
+    assert rows[dt.date(2026, 3, 13)]["max_aqi"] == 15
