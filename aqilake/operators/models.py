@@ -118,7 +118,10 @@ def spread_for_training(train: DataFrame) -> DataFrame:
     the bootstrap samples, the same from run to run.
     """
     spark = train.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    try:
+        parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
+    except Exception:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return train.repartition(parts, "location_id", "date").sortWithinPartitions("location_id", "date")
 
 

@@ -42,13 +42,16 @@ def scratch_base(spark: SparkSession) -> str:
     The Spark checkpoint directory is pointed there when it is unset, so
     ``DataFrame.checkpoint()`` works in every job.
     """
-    conf = spark.sparkContext.getConf()
-    base = conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    base = context.getConf().get("spark.checkpoint.dir", None) if context else None
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     base = base.rstrip("/")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{base}/checkpoints")
     return base
 
 
