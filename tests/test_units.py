@@ -452,3 +452,11 @@ def test_chronological_split_uses_one_date_cutoff(spark):
     assert sum(r["in_train"] for r in split) == 16
     with pytest.raises(ValueError):
         features.train_test_split(frame, mode="random")
+
+
+def test_command_line_arguments():
+    from aqilake.plans.cli import _parse_args
+    args = _parse_args(["hourly-cycle", "--source", "/landing", "--warehouse", "/wh", "--model", "forest"])
+    assert (args.job, args.source, args.warehouse, args.model) == ("hourly-cycle", "/landing", "/wh", "forest")
+    with pytest.raises(SystemExit):
+        _parse_args(["no-such-job", "--source", "/landing", "--warehouse", "/wh"])
