@@ -260,6 +260,12 @@ def forecast_persistence(store: TableStore) -> DataFrame:
                                     models.PERSISTENCE_MODEL_NAME)
 
 
+def forecast_mean(store: TableStore) -> DataFrame:
+    """Next-day forecast of each known location by its mean real daily maximum."""
+    model = models.fit_baseline(daily.real_days(store.read("daily_aggregates")), "mean")
+    return models.forecast_next_day(serving_rows(store), model, models.MEAN_MODEL_NAME)
+
+
 def forecast_forest(store: TableStore, model: models.PipelineModel) -> DataFrame:
     return models.forecast_next_day(serving_rows(store), model, models.FOREST_MODEL_NAME)
 
@@ -360,8 +366,10 @@ def initialize_tables(store: TableStore) -> DataFrame:
             store.replace(name, store.read(name))
         elif name == "daily_aggregates":
             current = store.read(name)
-            if current.filter(F.col("is_interpolated").isNull()).limit(1).count() > 0:
-                store.replace(name, daily.ensure_interpolated_flag(current))
+            unflagged = store.stage(current.filter(F.col("is_interpolated").isNull()).select("date").distinct(),
+                                    "unflagged-dates")
+            if unflagged.limit(1).count() > 0:
+                store.replace(name, daily.ensure_interpolated_flag(current), touched=unflagged)
         rows.append((name, existed))
     spark = store.spark
     flags = spark.createDataFrame(rows, "table_name string, existed boolean")

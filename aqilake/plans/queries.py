@@ -352,6 +352,11 @@ def forecast_next_day_persistence(spark: SparkSession, root: str) -> DataFrame:
     return jobs.forecast_persistence(_store(spark, root))
 
 
+def forecast_next_day_mean(spark: SparkSession, root: str) -> DataFrame:
+    """Next-day forecast of each known location by its mean real daily maximum."""
+    return jobs.forecast_mean(_store(spark, root))
+
+
 def forecast_next_day_forest(spark: SparkSession, root: str) -> DataFrame:
     """Next-day forecast of each known location with the saved random forest."""
     store = _store(spark, root)
