@@ -129,3 +129,30 @@ def test_forest_training_summary(spark, sf001, tmp_path):
     assert rows and all(lo <= r["forecast_aqi"] <= hi for r in rows)
     complete = jobs.serving_rows(store).dropna(subset=features.FEATURES).count()
     assert len(rows) == complete
+
+
+def test_hot_location_with_many_copies_per_key(spark, sf001, tmp_path, capsys):
+    # Built from the regular table: the first location's readings are copied
+    # (same key, later ids, shifted values) until it holds over a third of all rows.
+    obs = read_table(spark, sf001, "observations")
+    hot_id = obs.agg(F.min("location_id")).first()[0]
+    hot = obs.filter(F.col("location_id") == hot_id)
+    top = obs.agg(F.max("id")).first()[0]
+    copies = [hot.withColumn("id", F.col("id") + F.lit(top * k)).withColumn("aqi", F.col("aqi") + F.lit(k))
+              for k in range(1, 9)]
+    skewed = obs
+    for c in copies:
+        skewed = skewed.unionByName(c)
+    root = str(tmp_path / "skewed")
+    skewed.write.parquet(os.path.join(root, "observations.parquet"))
+    table = read_table(spark, root, "observations")
+    share = table.filter(F.col("location_id") == hot_id).count() / table.count()
+    assert share > 1 / 3
+    cols, rows = sql_rows(root, STATEMENTS["daily_rollup"])
+    assert normalize(queries.daily_rollup(spark, root).collect()) == normalize(rows)
+    _, first = sql_rows(root, STATEMENTS["dedupe_observations"])
+    assert normalize(queries.dedupe_observations(spark, root).collect()) == normalize(first)
+    capsys.readouterr()
+    queries.daily_rollup(spark, root).explain()
+    plan = capsys.readouterr().out
+    assert "partial_min_by" in plan and "partial_max" in plan
