@@ -61,3 +61,41 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = small.unionByName(least.select("a", F.col("least").alias("b"))).distinct().checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def by_group(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """The rows sorted by bigint ``key`` within partitions, each group in one of them.
+
+    Groups of over ``block`` rows are cut into blocks by a hash of ``member``.
+    Every pair of blocks becomes a group of its own, so that any two rows of the
+    group still meet, in tasks of bounded size.
+    """
+    dealt = rows.repartition(key)
+    large = dealt.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > block)
+    blocks = F.ceil(F.col("_size") / (block // 2))
+    own = F.pmod(F.xxhash64(member), blocks)
+    pairs = F.transform(
+        F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64(key, F.least(own, other), F.greatest(own, other))
+    )
+    rest = [c for c in rows.columns if c != key]
+    split = dealt.join(large, key).select(F.explode(pairs).alias(key), *rest).repartition(key)
+    return dealt.join(large, key, "left_anti").select(key, *rest).unionByName(split).sortWithinPartitions(key)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by their first column so that no group is split between two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if held and held[-1].column(0)[0].as_py() != keys[0]:
+            yield pa.concat_batches(held)
+            held = []
+        if cut:
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aqilake.llm import decontamination, language_id, line_frequency, packing, pii, quality, simhash, warc
+from aqilake.llm import decontamination, language_id, line_dedup, line_frequency, packing, pii, quality, simhash, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +72,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """The personal data found in every document."""
     return pii.personal_data_digest(pii.find_personal_data(_table(spark, root, "documents")))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Which lines of every document repeat an earlier line of the corpus, exactly or nearly."""
+    return line_dedup.line_report(_table(spark, root, "documents"))

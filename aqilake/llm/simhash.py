@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from aqilake.llm.components import LINK_SCHEMA, connected_components, link_batch
+from aqilake.llm.components import LINK_SCHEMA, by_group, connected_components, link_batch, whole_groups
 from aqilake.session import scratch_base
 
 SHINGLE_WORDS = 4
@@ -131,9 +131,9 @@ def _compare(most_bits: int):
     """Links among fingerprints with the same key; rows come sorted by key."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = np.zeros(0, np.int64), np.zeros(0, np.uint64)
-
-        def links(keys: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        for batch in whole_groups(batches):
+            keys = batch.column(0).to_numpy(zero_copy_only=False)
+            values = batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)
             starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             sizes = np.diff(np.append(starts, len(keys)))
             two = starts[sizes == 2]
@@ -143,17 +143,7 @@ def _compare(most_bits: int):
                 if own := spanning_links(np.unique(values[start : start + size]), most_bits):
                     found.append(tuple(np.array(own, np.uint64).view(np.int64).T))
             a, b = (np.concatenate(x) for x in zip(*found, strict=True))
-            return link_batch(a[a != b], b[a != b])
-
-        for batch in batches:
-            keys = np.concatenate([keys, batch.column(0).to_numpy(zero_copy_only=False)])
-            values = np.concatenate([values, batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)])
-            if len(keys) and keys[0] != keys[-1]:
-                cut = int(np.searchsorted(keys, keys[-1]))
-                yield links(keys[:cut], values[:cut])
-                keys, values = keys[cut:], values[cut:]
-        if len(keys):
-            yield links(keys, values)
+            yield link_batch(a[a != b], b[a != b])
 
     return compare
 
@@ -164,14 +154,8 @@ def link_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS, block: in
     Groups of over ``block`` fingerprints are split into blocks, and every pair
     of blocks is compared by a task of its own.
     """
-    dealt = distinct.mapInArrow(_deal(most_bits), LINK_SCHEMA).repartition("a")
-    large = dealt.groupBy("a").agg(F.count("*").alias("n")).where(F.col("n") > block)
-    small = dealt.join(large, "a", "left_anti").sortWithinPartitions("a")
-    blocks = F.ceil(F.col("n") / (block // 2))
-    own = F.pmod(F.xxhash64("b"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64("a", F.least(own, other), F.greatest(own, other)))
-    split = dealt.join(large, "a").select(F.explode(pairs).alias("a"), "b").repartition("a").sortWithinPartitions("a")
-    return small.mapInArrow(_compare(most_bits), LINK_SCHEMA).unionByName(split.mapInArrow(_compare(most_bits), LINK_SCHEMA))
+    dealt = distinct.mapInArrow(_deal(most_bits), LINK_SCHEMA)
+    return by_group(dealt, "a", "b", block).mapInArrow(_compare(most_bits), LINK_SCHEMA)
 
 
 def near_duplicates(
