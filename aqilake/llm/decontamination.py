@@ -272,4 +272,4 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, most_share: fl
     key = options.get("key", "doc_id")
     digest = contamination_digest(found, key)
     bad = digest.where(F.col("n_hit") > most_share * F.col("n_words")).select(key).distinct()
-    return documents.join(bad, key, "left_anti")
+    return documents.join(bad, key, "left_anti").select(documents.columns)

@@ -199,4 +199,4 @@ def score_quality(
 def keep_good(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, key: str = "doc_id", **options) -> DataFrame:
     """The documents that score at least ``threshold``; columns stay as they are."""
     bad = score_quality(documents, labels, key=key, **options).where(F.col("score") < threshold).select(key).distinct()
-    return documents.join(bad, key, "left_anti")
+    return documents.join(bad, key, "left_anti").select(documents.columns)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aqilake.llm import decontamination, language_id, line_dedup, line_frequency, packing, pii, quality, simhash, warc
+from aqilake.llm import decontamination, language_id, line_dedup, line_frequency, packing, pii, quality, simhash, substring_dedup, warc
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -77,3 +77,9 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Which lines of every document repeat an earlier line of the corpus, exactly or nearly."""
     return line_dedup.line_report(_table(spark, root, "documents"))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without byte strings that occur elsewhere too."""
+    found = substring_dedup.remove_repeated_strings(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

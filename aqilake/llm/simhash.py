@@ -191,4 +191,4 @@ def keep_one_of_each(documents: DataFrame, key: str = "doc_id", **options) -> Da
     """The documents without near-duplicates of an earlier key; columns stay as they are."""
     found = near_duplicates(documents, key, **options)
     later = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return documents.join(later, key, "left_anti")
+    return documents.join(later, key, "left_anti").select(documents.columns)
