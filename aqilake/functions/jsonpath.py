@@ -30,6 +30,31 @@ def body_elements(v: Column | str) -> Column:
     )
 
 
+def body_records(body: Column | str) -> Column:
+    """The records of a body as an array of VARIANT, as ``body_elements`` gives them.
+
+    A list that is too large to be parsed as one VARIANT is first split into the
+    texts of its elements.
+    """
+    body = _col(body)
+    parsed = parse_body(body)
+    return F.when(parsed.isNotNull(), body_elements(parsed)).otherwise(_parsed_each(F.from_json(body, "array<string>")))
+
+
+def list_field(body: Column | str, name: str) -> Column:
+    """The elements of the list in one field of a JSON object, however large; none if there is no such list."""
+    body = _col(body)
+    parsed = parse_body(body)
+    small = F.coalesce(F.try_variant_get(parsed, f"$.{name}", "array<variant>"), F.array().cast("array<variant>"))
+    large = F.from_json(body, f"struct<`{name}`: array<string>>")[name]
+    return F.when(parsed.isNotNull(), small).otherwise(_parsed_each(large))
+
+
+def _parsed_each(texts: Column) -> Column:
+    elements = F.transform(texts, lambda text: F.try_parse_json(F.coalesce(text, F.lit("null"))))
+    return F.coalesce(F.filter(elements, lambda v: v.isNotNull()), F.array().cast("array<variant>"))
+
+
 def get_string(v: Column | str, path: str) -> Column:
     """A field as text (numbers are rendered, objects serialised)."""
     return F.try_variant_get(_col(v), path, "string")

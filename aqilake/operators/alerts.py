@@ -146,3 +146,31 @@ def alert_history(forecasts: DataFrame, threshold: int = THRESHOLD,
         "location_id", "target_date", "forecast_aqi", "event", "in_alert",
         F.when(F.col("in_alert"), raised).alias("alert_started_at"),
     )
+
+
+def alert_episodes(forecasts: DataFrame, daily: DataFrame, threshold: int = THRESHOLD,
+                   model_name: str = FOREST_MODEL_NAME) -> DataFrame:
+    """Each unbroken run of alerting forecasts, with how many of its measured days reached the threshold.
+
+    Of several forecasts for one date the highest counts. Dates without a
+    forecast don't break a run.
+    """
+    rows = forecasts.filter(F.col("model_name") == model_name).groupBy("location_id", "target_date").agg(
+        F.max("forecast_aqi").alias("forecast_aqi"))
+    w = Window.partitionBy("location_id").orderBy("target_date")
+    calm = (F.col("forecast_aqi") < threshold).cast("int")
+    runs = rows.select("*", F.sum(calm).over(w).alias("run"), F.lead("target_date").over(w).isNull().alias("newest"))
+    episodes = runs.filter(F.col("forecast_aqi") >= threshold).groupBy("location_id", "run").agg(
+        F.min("target_date").alias("start_date"), F.max("target_date").alias("end_date"),
+        F.max("newest").alias("ongoing"), F.max("forecast_aqi").alias("peak_forecast"))
+    real = daily.filter(~F.coalesce("is_interpolated", F.lit(False)) & F.col("max_aqi").isNotNull())
+    days = episodes.join(real.select("location_id", "date", "max_aqi"), "location_id").filter(
+        F.col("date").between(F.col("start_date"), F.col("end_date")))
+    measured = days.groupBy("location_id", "run").agg(
+        F.count("*").alias("measured_days"), F.count_if(F.col("max_aqi") >= threshold).alias("polluted_days"),
+        F.max("max_aqi").alias("peak_actual"))
+    none = F.lit(0).cast("bigint")
+    return episodes.join(measured, ["location_id", "run"], "left").select(
+        "location_id", "start_date", "end_date", "ongoing", "peak_forecast",
+        F.coalesce("measured_days", none).alias("measured_days"), F.coalesce("polluted_days", none).alias("polluted_days"),
+        "peak_actual")

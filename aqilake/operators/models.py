@@ -143,6 +143,8 @@ def load_model(path: str) -> PipelineModel:
     try:
         return PipelineModel.load(path)
     except Exception as err:
+        if not any(sign in str(err) for sign in ("Input path does not exist", "PATH_NOT_FOUND", "FileNotFoundException")):
+            raise
         raise ModelNotFoundError(f"no forecasting model saved at {path}") from err
 
 

@@ -96,9 +96,14 @@ def _calendar(locations: DataFrame, start, end) -> DataFrame:
     return locations.select(F.col("id").alias("location_id"), "name", days.alias("date"))
 
 
+def _within(daily: DataFrame, start, end) -> DataFrame:
+    """Keys of the daily rows in the range; the filter reaches the scan."""
+    return daily.filter(F.col("date").between(F.lit(start), F.lit(end))).select(*DAILY_KEY)
+
+
 def coverage_grid(daily: DataFrame, locations: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Every location and day of the range, ``has_data`` 1 when a daily row exists."""
-    present = daily.select(*DAILY_KEY).distinct().withColumn("_present", F.lit(1))
+    present = _within(daily, start, end).distinct().withColumn("_present", F.lit(1))
     grid = _calendar(locations, start, end).join(present, DAILY_KEY, "left")
     return grid.select("location_id", "name", "date",
                        F.coalesce("_present", F.lit(0)).cast("int").alias("has_data"))
@@ -106,7 +111,7 @@ def coverage_grid(daily: DataFrame, locations: DataFrame, start=DEFAULT_START, e
 
 def missing_dates(daily: DataFrame, locations: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Location-days of the range with no daily row at all (an estimate counts as present)."""
-    return _calendar(locations, start, end).join(daily.select(*DAILY_KEY), DAILY_KEY, "left_anti").select(
+    return _calendar(locations, start, end).join(_within(daily, start, end), DAILY_KEY, "left_anti").select(
         "location_id", "name", "date"
     )
 
@@ -116,6 +121,20 @@ def missing_day_counts(missing: DataFrame) -> DataFrame:
     return missing.groupBy("name").agg(F.count(F.lit(1)).alias("missing_days")).orderBy(F.desc("missing_days"))
 
 
+def missing_days_by_location(missing: DataFrame) -> DataFrame:
+    """Missing days per location; locations that share a name stay apart."""
+    return missing.groupBy("location_id", "name").agg(F.count(F.lit(1)).alias("missing_days"))
+
+
+def coverage_matrix(daily: DataFrame, locations: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """``has_data`` of every location name: 1 or 0 for each day of the range, in date order."""
+    days = F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("INTERVAL 1 DAY"))
+    known = locations.select(F.col("id").alias("location_id"), "name").distinct()
+    seen = known.join(_within(daily, start, end), "location_id").groupBy("name").agg(F.collect_set("date").alias("dates"))
+    marks = F.transform(days, lambda day: F.coalesce(F.array_contains("dates", day), F.lit(False)).cast("int"))
+    return locations.select("name").distinct().join(seen, "name", "left").select("name", marks.alias("has_data"))
+
+
 def coverage_pivot(grid: DataFrame, names: Sequence[str]) -> DataFrame:
     """Date-by-name presence matrix for an explicit, bounded list of names."""
     return grid.groupBy("date").pivot("name", list(names)).agg(F.max("has_data")).orderBy("date")

@@ -157,3 +157,24 @@ def staleness(daily: DataFrame, as_of: dt.datetime | str, max_hours: int = 48) -
         age.alias("age_hours"),
         F.coalesce(age > F.lit(max_hours), F.lit(False)).alias("is_stale"),
     )
+
+
+def monthly_air_quality(daily: DataFrame, locations: DataFrame) -> DataFrame:
+    """Measured days per location, month and index band, with the mean and the worst daily maximum.
+
+    Days are real rows with a maximum. Values outside the five lower bands,
+    negative ones included, count as hazardous.
+    """
+    real = daily.filter(~F.coalesce("is_interpolated", F.lit(False)) & F.col("max_aqi").isNotNull())
+    known = real.join(locations.select(F.col("id").alias("location_id"), "name"), "location_id")
+    aqi = F.col("max_aqi")
+    bands = {"good": (0, 50), "moderate": (51, 100), "sensitive": (101, 150), "unhealthy": (151, 200), "very_unhealthy": (201, 300)}
+    counts = [F.count_if(aqi.between(low, high)).alias(f"{band}_days") for band, (low, high) in bands.items()]
+    return known.groupBy("location_id", F.trunc("date", "month").alias("month"), "name").agg(
+        F.count("*").alias("measured_days"),
+        *counts,
+        F.count_if(~aqi.between(0, 300)).alias("hazardous_days"),
+        F.avg(aqi).alias("mean_max_aqi"),
+        F.max(aqi).alias("worst_aqi"),
+        F.min_by("date", F.struct(-aqi, "date")).alias("worst_date"),
+    )

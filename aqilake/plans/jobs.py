@@ -127,7 +127,7 @@ def backfill_historical_observations(store: TableStore, start=quality.DEFAULT_ST
     rebuilt = store.stage(daily.daily_aggregates(touched_obs), "rebuilt")
     merged = daily.upsert_daily(store.read("daily_aggregates"), rebuilt)
     table = store.replace("daily_aggregates", merged, touched=rebuilt.select("date"))
-    missing = quality.missing_day_counts(quality.missing_dates(table, store.read("locations"), start, end))
+    missing = quality.missing_days_by_location(quality.missing_dates(table, store.read("locations"), start, end))
     result = rebuilt.select(*daily.DAILY_KEY, *daily.MEASURES, F.lit(False).alias("is_interpolated"))
     return BackfillResult(result, inserted, store.stage(missing, "missing-after"))
 
@@ -346,7 +346,7 @@ def hourly_cycle(store: TableStore, as_of=DEFAULT_AS_OF, threshold: int = alerts
     every step is re-runnable on its own.
     """
     ingested = ingest_current_observations(store)
-    table = refresh_daily_aggregates(store, as_of)
+    table = refresh_daily_aggregates(store, as_of, align_to_day=True)  # part of a day must not replace the whole
     run = forecast_and_alert(store, as_of, threshold, model_name, model)
     return CycleResult(ingested.report, table, run.transitions, run.staleness)
 

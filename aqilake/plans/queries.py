@@ -484,3 +484,20 @@ def forecast_accuracy_by_model(spark: SparkSession, root: str) -> DataFrame:
     pairs = reports.forecast_vs_actual(_t(spark, root, "forecasts"), _t(spark, root, "daily_aggregates"),
                                        _t(spark, root, "locations"), real_only=True)
     return reports.forecast_accuracy_by_model(pairs)
+
+
+# -- reviews -----------------------------------------------------------------------------
+
+def coverage_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Presence matrix of the daily table: every location name against every day of the audit range."""
+    return quality.coverage_matrix(_t(spark, root, "daily_aggregates"), _t(spark, root, "locations"))
+
+
+def monthly_air_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Measured days per location, month and index band, with the worst day."""
+    return reports.monthly_air_quality(_t(spark, root, "daily_aggregates"), _t(spark, root, "locations"))
+
+
+def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Past alerts from start to end, with how many of their measured days reached the threshold."""
+    return alerts.alert_episodes(_t(spark, root, "forecasts"), _t(spark, root, "daily_aggregates"))

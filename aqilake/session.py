@@ -29,7 +29,8 @@ def build_session(master: str | None = None, app_name: str = "aqilake", **conf:
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Pin the session options that change results (time zone, overwrite mode)."""
+    """Pin the session options that change results (time zone, overwrite mode, repeated keys in JSON)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 

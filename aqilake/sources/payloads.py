@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqilake.functions import body_elements, get_int, get_string, parse_body, to_compact_json
+from aqilake.functions import body_records, get_int, get_string, list_field, to_compact_json
+from aqilake.session import apply_job_settings
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -28,15 +29,13 @@ def current_records(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     shuffle of the raw bodies; callers that reduce records per key anyway
     (the insert rule) collapse the identical copies there.
     """
+    apply_job_settings(payloads.sparkSession)
     source = distinct_payloads(payloads) if dedupe else payloads
-    parsed = source.select(
-        "payload_id", "location_id", "fetched_at", parse_body("body").alias("v")
-    )
-    return parsed.select(
+    return source.select(
         "payload_id",
         "location_id",
         "fetched_at",
-        F.posexplode(body_elements("v")).alias("record_index", "record"),
+        F.posexplode(body_records("body")).alias("record_index", "record"),
     )
 
 
@@ -50,12 +49,11 @@ def parse_current_payloads(payloads: DataFrame) -> DataFrame:
 
 def historical_records(payloads: DataFrame) -> DataFrame:
     """Historical envelopes to one VARIANT row per element of their ``Data`` list."""
-    parsed = payloads.select("request_id", "location_id", parse_body("body").alias("v"))
-    data = F.try_variant_get(F.col("v"), "$.Data", "array<variant>")
-    return parsed.select(
+    apply_job_settings(payloads.sparkSession)
+    return payloads.select(
         "request_id",
         "location_id",
-        F.posexplode(F.coalesce(data, F.array().cast("array<variant>"))).alias("record_index", "record"),
+        F.posexplode(list_field("body", "Data")).alias("record_index", "record"),
     )
 
 

@@ -249,8 +249,8 @@ class TableStore:
         if self._read(base, schema) is not None:
             rows = self.stage(rows, f"{name}-stage")
         if part:
-            # One writer per partition value: one file per date, not one per task.
-            rows = rows.repartition(part)
+            # Rows of a date go to one writer, or to several where the date is large.
+            rows = rows.hint("rebalance", part)
         writer = rows.write.mode("overwrite")
         if part:
             mode = "dynamic" if partial else "static"
