@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from aqilake.session import scratch_base
 
@@ -72,16 +72,30 @@ def by_group(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
     """
     dealt = rows.repartition(key)
     large = dealt.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > block)
-    blocks = F.ceil(F.col("_size") / (block // 2))
-    own = F.pmod(F.xxhash64(member), blocks)
-    pairs = F.transform(
-        F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda other: F.xxhash64(key, F.least(own, other), F.greatest(own, other))
-    )
     rest = [c for c in rows.columns if c != key]
-    split = dealt.join(large, key).select(F.explode(pairs).alias(key), *rest).repartition(key)
+    split = dealt.join(large, key).select(F.explode(_block_pairs(key, member, block)).alias(key), *rest).repartition(key)
     return dealt.join(large, key, "left_anti").select(key, *rest).unionByName(split).sortWithinPartitions(key)
 
 
+def split_large_groups(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """The rows of a stored table with new keys where a group has over ``block`` rows.
+
+    Such groups are split as in ``by_group``. Use it where rows are still to gain
+    their text, so that this isn't worked out more than once.
+    """
+    large = rows.groupBy(key).agg(F.count("*").alias("_size")).where(F.col("_size") > block)
+    keys = F.when(F.col("_size").isNull(), F.array(key)).otherwise(_block_pairs(key, member, block))
+    return rows.join(large, key, "left").select(F.explode(keys).alias(key), *(c for c in rows.columns if c != key))
+
+
+def _block_pairs(key: str, member: str, block: int) -> Column:
+    """Keys for all pairs of blocks that the row's own block is in."""
+    blocks = F.ceil(F.col("_size") / (block // 2))
+    own = F.pmod(F.xxhash64(member), blocks)
+    each = F.sequence(F.lit(0).cast("bigint"), blocks - 1)
+    return F.transform(each, lambda other: F.xxhash64(key, F.least(own, other), F.greatest(own, other)))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by their first column so that no group is split between two of them."""
     held: list[pa.RecordBatch] = []

@@ -22,7 +22,7 @@ from aqilake.llm.textbytes import SubstringHashes, pieces, utf8
 WINDOW = 10
 #: Benchmark text that is sent to the tasks at once; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 #: ASCII letters in lower case and digits stay, other ASCII becomes a space, bytes of other characters stay.
 WORD_BYTES = np.array(

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aqilake.llm.components import LINK_SCHEMA, by_group, connected_components, link_batch, whole_groups
+from aqilake.llm.components import LINK_SCHEMA, connected_components, link_batch, split_large_groups, whole_groups
 from aqilake.llm.textbytes import SubstringHashes, mix, pieces, utf8
 from aqilake.session import scratch_base
 
@@ -27,7 +27,7 @@ LEAST_CHARS = 40
 BANDS, ROWS = 10, 4
 #: Lines that one task compares with each other; larger groups are dealt out as pairs of blocks.
 BLOCK = 4000
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 19
 
 LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
 FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -88,13 +88,42 @@ def _bands(text: str, least_chars: int, shingle: int):
     return bands
 
 
-def _texts(text: str, least_chars: int):
-    """Line hash and text of the different lines in each piece of a batch."""
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by band key and line: those of groups with several lines, and a hash of each group's set of lines."""
+    for batch in whole_groups(batches):
+        keys, lines = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1])])
+        keys, lines = keys[new], lines[new]
+        start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        size = np.diff(np.append(start, len(keys)))
+        same = np.repeat(np.add.reduceat(mix(lines.view(np.uint64)), start), size)
+        keep = np.repeat(size > 1, size)
+        yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (keys, lines, same.view(np.int64))], names=["a", "b", "lines"])
+
+
+#: Bits of the filter that spares most other lines a shuffle. Its size is fixed, so a larger corpus only spares fewer.
+FILTER_BITS = 1 << 24
+
+
+def line_filter(lines: DataFrame) -> np.ndarray:
+    """A bitmap in which the bit of every line hash in column ``b`` is set."""
+    bit = F.pmod("b", F.lit(FILTER_BITS))
+    words = lines.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(b, {FILTER_BITS}) & 63 as int))")).alias("bits"))
+    out = np.zeros(FILTER_BITS >> 6, np.int64)
+    for word, bits in words.collect():
+        out[word] = bits
+    return out.view(np.uint8)
+
+
+def _texts(text: str, least_chars: int, bitmap: np.ndarray):
+    """Line hash and text of the lines that pass the filter, each once in a piece of a batch."""
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text, PIECE_BYTES):
             lines = Lines(batch.column(text), least_chars)
             _, use = np.unique(lines.line_hash, return_index=True)
+            bit = lines.line_hash[use] & (FILTER_BITS - 1)
+            use = use[(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
             content = [lines.data[a:b].tobytes() for a, b in zip(lines.begin[use].tolist(), lines.end[use].tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(lines.line_hash[use]), pa.array(content, pa.binary()).cast(pa.string())], names=["b", "line"])
 
@@ -124,6 +153,19 @@ def similar_links(names: np.ndarray, sets: list[np.ndarray], similarity: float)
     return links
 
 
+def similar_pairs(hashes: np.ndarray, starts: np.ndarray, first: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether the sets number ``first`` and ``first + 1`` are similar, for many such pairs at once."""
+    sides = []
+    for k in (first, first + 1):
+        count = starts[k + 1] - starts[k]
+        pair = np.repeat(np.arange(len(k), dtype=np.uint64), count)
+        at = np.arange(len(pair)) + np.repeat(starts[k] - np.cumsum(count) + count, count)
+        sides.append(np.unique(pair << np.uint64(40) | hashes[at] >> np.uint64(24)))
+    both = np.intersect1d(*sides, assume_unique=True)
+    a, b, shared = (np.bincount((x >> np.uint64(40)).astype(np.int64), minlength=len(first)) for x in (*sides, both))
+    return shared >= similarity * (a + b - shared) - 1e-9
+
+
 def _compare(similarity: float, shingle: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches):
@@ -131,9 +173,14 @@ def _compare(similarity: float, shingle: int):
             names = batch.column(1).to_numpy(zero_copy_only=False)
             lines = Lines(batch.column(2), shingle)
             hashes, starts = lines.shingles(np.arange(len(names)), shingle)
-            sets = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
-            bounds = [*np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])).tolist(), len(keys)]
-            links = [x for a, b in zip(bounds[:-1], bounds[1:], strict=True) for x in similar_links(names[a:b], sets[a:b], similarity)]
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            size = np.diff(np.append(first, len(keys)))
+            two = first[size == 2]
+            two = two[similar_pairs(hashes, starts, two, similarity)]
+            links = list(zip(names[two].tolist(), names[two + 1].tolist(), strict=True))
+            for at, count in zip(first[size > 2].tolist(), size[size > 2].tolist(), strict=True):
+                sets = [np.unique(hashes[starts[k] : starts[k + 1]]) for k in range(at, at + count)]
+                links += similar_links(names[at : at + count], sets, similarity)
             yield link_batch([a for a, _ in links], [b for _, b in links])
 
     return compare
@@ -141,14 +188,15 @@ def _compare(similarity: float, shingle: int):
 
 def link_lines(documents: DataFrame, text: str, similarity: float, shingle: int, least_chars: int, block: int) -> DataFrame:
     """Links between the hashes of different lines that are similar enough."""
-    rows = documents.select(text).mapInArrow(_bands(text, least_chars, shingle), LINK_SCHEMA).repartition("a").distinct()
-    groups = rows.groupBy("a").agg(F.count("*").alias("n"), F.bit_xor("b").alias("x"), F.bit_xor(F.xxhash64("b")).alias("y")).where("n > 1")
+    rows = documents.select(text).mapInArrow(_bands(text, least_chars, shingle), LINK_SCHEMA)
+    groups = rows.repartition("a").sortWithinPartitions("a", "b").mapInArrow(_shared, "a bigint, b bigint, lines bigint").checkpoint()
     # Similar lines share several bands; groups of the same lines are compared once.
-    needed = groups.groupBy("n", "x", "y").agg(F.min("a").alias("a")).select("a")
-    members = rows.join(needed, "a").checkpoint()
-    texts = documents.select(text).mapInArrow(_texts(text, least_chars), "b bigint, line string")
-    wanted = texts.join(members.select("b").distinct(), "b", "left_semi").groupBy("b").agg(F.min("line").alias("line"))
-    return by_group(members.join(wanted, "b").select("a", "b", "line"), "a", "b", block).mapInArrow(_compare(similarity, shingle), LINK_SCHEMA)
+    needed = groups.groupBy("lines").agg(F.min("a").alias("a")).select("a")
+    members = split_large_groups(groups.join(needed, "a").select("a", "b"), "a", "b", block)
+    texts = documents.select(text).mapInArrow(_texts(text, least_chars, line_filter(groups)), "b bigint, line string")
+    wanted = texts.groupBy("b").agg(F.min("line").alias("line"))
+    compared = members.join(wanted, "b").select("a", "b", "line").repartition("a").sortWithinPartitions("a")
+    return compared.mapInArrow(_compare(similarity, shingle), LINK_SCHEMA)
 
 
 def repeated_lines(
@@ -182,7 +230,7 @@ def repeated_lines(
             )
 
     kind = documents.schema[key].dataType.simpleString()
-    found = content.mapInArrow(places, f"_key {kind}, _doc bigint, number int, line bigint")
+    found = content.mapInArrow(places, f"_key {kind}, _doc bigint, number int, line bigint").checkpoint()
     roots = connected_components(link_lines(content, "_text", similarity, shingle, least_chars, block))
     place = F.struct("_key", "_doc", "number")
     first = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -29,9 +29,9 @@ from aqilake.llm.textbytes import pieces
 CAPACITY = 2048
 END_OF_TEXT = 1
 #: Tokens that a task packs together; the memory of a task follows from it.
-BATCH_TOKENS = 2 << 20
+BATCH_TOKENS = 1 << 20
 #: Texts tokenised at once.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
 #: The byte-level split into words, numbers, marks and white space that the vocabulary was made with.
 WORD_SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 

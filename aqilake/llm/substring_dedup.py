@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aqilake.llm.components import by_group, whole_groups
+from aqilake.llm.components import by_group, split_large_groups, whole_groups
 from aqilake.llm.textbytes import SubstringHashes, mix, pieces, utf8
 from aqilake.session import scratch_base
 
@@ -30,7 +30,7 @@ LENGTH = 200
 GRAM = 48
 #: Stretches that one task holds of an anchor, as hashes and as text; larger groups are dealt out as pairs of blocks.
 HASH_BLOCK, TEXT_BLOCK = 100_000, 2000
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 #: Low bits of an anchor's sort key that hold its position.
 PLACE = np.uint64((1 << 28) - 1)
 
@@ -230,9 +230,10 @@ def repeated_ranges(documents: DataFrame, key: str, text: str, length: int = LEN
     scratch_base(documents.sparkSession)
     content = documents.select(F.xxhash64(key, text).alias("_doc"), F.col(text).alias("_text")).where(F.octet_length("_text") >= length)
     found = by_group(content.mapInArrow(_find(length, gram), SCHEMA), "anchor", "_doc", HASH_BLOCK).mapInArrow(_settle, SCHEMA).checkpoint()
-    chosen = found.where(F.col("state") != COVERED).groupBy("_doc").agg(F.collect_list(F.struct("anchor", "start", "end", "state")).alias("chosen"))
+    open_ = split_large_groups(found.where(F.col("state") != COVERED), "anchor", "_doc", TEXT_BLOCK)
+    chosen = open_.groupBy("_doc").agg(F.collect_list(F.struct("anchor", "start", "end", "state")).alias("chosen"))
     texts = content.join(chosen, "_doc").mapInArrow(_cut, "anchor bigint, _doc bigint, start bigint, state int, text binary")
-    edges = by_group(texts, "anchor", "_doc", TEXT_BLOCK).mapInArrow(_compare(length), "_doc bigint, start bigint, end bigint")
+    edges = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "_doc bigint, start bigint, end bigint")
     ranges = found.where(F.col("state") == COVERED).select("_doc", "start", "end").unionByName(edges)
     return ranges.groupBy("_doc").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
