@@ -17,8 +17,11 @@ def link_batch(a: np.ndarray | list, b: np.ndarray | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the links that a task holds by one link from each node to its smallest known neighbour."""
+def merge_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the links of each batch by one from each node to the smallest node it reaches there (union-find).
+
+    Functions that find links apply it to their output, in the same Python process.
+    """
     for batch in batches:
         parent: dict[int, int] = {}
 
@@ -41,15 +44,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for every linked node but the smallest ones.
 
     ``links`` has two bigint columns; direction, repeats and self-links don't
-    matter, links with a null are ignored. No links give no rows. Tasks first
-    merge the links they hold by union-find. Then every node's neighbours are
-    linked to its smallest neighbour, on the larger and the smaller side in turn,
+    matter, links with a null are ignored. No links give no rows. Every node's
+    neighbours are linked to its smallest neighbour, on the larger and the smaller side in turn,
     until nothing changes; the number of passes grows with the logarithm of the
     graph's diameter. Each pass is written to the shared checkpoint folder.
     """
     scratch_base(links.sparkSession)
     a, b = links.columns[:2]
-    edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().mapInArrow(_union_find, LINK_SCHEMA)
+    edges = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna()
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     seen = None
     while seen != (now := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()):

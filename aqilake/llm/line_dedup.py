@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aqilake.llm.components import LINK_SCHEMA, connected_components, link_batch, split_large_groups, whole_groups
+from aqilake.llm.components import LINK_SCHEMA, connected_components, link_batch, merge_links, split_large_groups, whole_groups
 from aqilake.llm.textbytes import SubstringHashes, mix, pieces, utf8
 from aqilake.session import scratch_base
 
@@ -29,7 +29,6 @@ BANDS, ROWS = 10, 4
 BLOCK = 4000
 PIECE_BYTES = 1 << 19
 
-LOWER = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
 FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -38,20 +37,21 @@ class Lines:
 
     def __init__(self, column: pa.Array, least_chars: int) -> None:
         raw, starts = utf8(column)
-        rows = len(starts) - 1
-        self.data = np.full(len(raw) + rows, 10, np.uint8)
-        row_ends = starts[1:] + np.arange(rows)
-        inside = np.ones(len(self.data), bool)
+        rows, row_ends = len(column), starts[1:] + np.arange(len(column))
+        inside = np.ones(len(raw) + rows, bool)
         inside[row_ends] = False
-        self.data[inside] = LOWER[raw]
+        self.data = np.full(len(inside), 10, np.uint8)  # a line end after each text
+        self.data[inside] = raw | ((raw - np.uint8(65) < 26).view(np.uint8) << 5)
         end = np.flatnonzero(self.data == 10)
         begin = np.concatenate([[0], end[:-1] + 1]) if rows else end
         row = np.searchsorted(row_ends, end)
         self.counts = np.bincount(row, minlength=rows)
         number = np.arange(len(end)) - np.searchsorted(row, row)
         #: Where characters begin, and how many begin before each byte.
-        self.chars = np.flatnonzero((self.data & 0xC0) != 0x80)
-        before = np.concatenate([[0], np.cumsum((self.data & 0xC0) != 0x80)])
+        first_byte = (self.data & 0xC0) != 0x80
+        self.chars = np.flatnonzero(first_byte)
+        before = np.zeros(len(self.data) + 1, np.int64)
+        np.cumsum(first_byte, out=before[1:])
         long = before[end] - before[begin] >= least_chars
         self.begin, self.end, self.row, self.number = begin[long], end[long], row[long], number[long]
         self.first_char, self.last_char = before[self.begin], before[self.end]
@@ -77,11 +77,11 @@ def _bands(text: str, least_chars: int, shingle: int):
                 continue
             hashes, starts = lines.shingles(use, shingle)
             short = (hashes >> np.uint64(32)).astype(np.uint32)
-            keys = []
+            keys, product = [], np.empty_like(short)
             for band in range(BANDS):
                 key = np.full(len(use), band, np.uint64)
                 for factor in FACTORS[band * ROWS : (band + 1) * ROWS]:
-                    key = mix(key ^ np.minimum.reduceat(short * factor, starts[:-1]))
+                    key = mix(key ^ np.minimum.reduceat(np.multiply(short, factor, out=product), starts[:-1]))
                 keys.append(key)
             yield link_batch(np.concatenate(keys).view(np.int64), np.tile(lines.line_hash[use], BANDS))
 
@@ -115,19 +115,28 @@ def line_filter(lines: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def _texts(text: str, least_chars: int, bitmap: np.ndarray):
-    """Line hash and text of the lines that pass the filter, each once in a piece of a batch."""
+def _places(least_chars: int, bitmap: np.ndarray):
+    """Document, number and hash of every line; also its text, once in a piece of a batch, if it passes the filter."""
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, text, PIECE_BYTES):
-            lines = Lines(batch.column(text), least_chars)
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "_text", PIECE_BYTES):
+            lines = Lines(batch.column("_text"), least_chars)
             _, use = np.unique(lines.line_hash, return_index=True)
             bit = lines.line_hash[use] & (FILTER_BITS - 1)
             use = use[(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
-            content = [lines.data[a:b].tobytes() for a, b in zip(lines.begin[use].tolist(), lines.end[use].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(lines.line_hash[use]), pa.array(content, pa.binary()).cast(pa.string())], names=["b", "line"])
+            content = np.full(len(lines.line_hash), None, object)
+            for k in use.tolist():
+                content[k] = lines.data[lines.begin[k] : lines.end[k]].tobytes()
+            row = pa.array(lines.row)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("_key").take(row), batch.column("_doc").take(row), pa.array(lines.number.astype(np.int32)),
+                    pa.array(lines.line_hash), pa.array(content, pa.binary()).cast(pa.string()),
+                ],
+                names=["_key", "_doc", "number", "line", "content"],
+            )
 
-    return texts
+    return places
 
 
 def similar_links(names: np.ndarray, sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -168,7 +177,7 @@ def similar_pairs(hashes: np.ndarray, starts: np.ndarray, first: np.ndarray, sim
 
 def _compare(similarity: float, shingle: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches):
+        for batch in whole_groups(pieces(batches, "content", PIECE_BYTES)):
             keys = batch.column(0).to_numpy(zero_copy_only=False)
             names = batch.column(1).to_numpy(zero_copy_only=False)
             lines = Lines(batch.column(2), shingle)
@@ -183,19 +192,22 @@ def _compare(similarity: float, shingle: int):
                 links += similar_links(names[at : at + count], sets, similarity)
             yield link_batch([a for a, _ in links], [b for _, b in links])
 
-    return compare
+    return lambda batches: merge_links(compare(batches))
 
 
-def link_lines(documents: DataFrame, text: str, similarity: float, shingle: int, least_chars: int, block: int) -> DataFrame:
-    """Links between the hashes of different lines that are similar enough."""
+def band_groups(documents: DataFrame, text: str, shingle: int, least_chars: int) -> DataFrame:
+    """Band key ``a`` and line hash ``b`` of all lines that share a band with a different one."""
     rows = documents.select(text).mapInArrow(_bands(text, least_chars, shingle), LINK_SCHEMA)
-    groups = rows.repartition("a").sortWithinPartitions("a", "b").mapInArrow(_shared, "a bigint, b bigint, lines bigint").checkpoint()
+    return rows.repartition("a").sortWithinPartitions("a", "b").mapInArrow(_shared, "a bigint, b bigint, lines bigint").checkpoint()
+
+
+def link_lines(groups: DataFrame, places: DataFrame, similarity: float, shingle: int, block: int) -> DataFrame:
+    """Links between the hashes of different lines that are similar enough."""
     # Similar lines share several bands; groups of the same lines are compared once.
     needed = groups.groupBy("lines").agg(F.min("a").alias("a")).select("a")
     members = split_large_groups(groups.join(needed, "a").select("a", "b"), "a", "b", block)
-    texts = documents.select(text).mapInArrow(_texts(text, least_chars, line_filter(groups)), "b bigint, line string")
-    wanted = texts.groupBy("b").agg(F.min("line").alias("line"))
-    compared = members.join(wanted, "b").select("a", "b", "line").repartition("a").sortWithinPartitions("a")
+    texts = places.where("content is not null").groupBy(F.col("line").alias("b")).agg(F.min("content").alias("content"))
+    compared = members.join(texts, "b").select("a", "b", "content").repartition("a").sortWithinPartitions("a")
     return compared.mapInArrow(_compare(similarity, shingle), LINK_SCHEMA)
 
 
@@ -219,19 +231,11 @@ def repeated_lines(
     """
     scratch_base(documents.sparkSession)
     content = documents.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("_doc"), F.col(text).alias("_text"))
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "_text", PIECE_BYTES):
-            lines = Lines(batch.column("_text"), least_chars)
-            row = pa.array(lines.row)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("_key").take(row), batch.column("_doc").take(row), pa.array(lines.number.astype(np.int32)), pa.array(lines.line_hash)],
-                names=["_key", "_doc", "number", "line"],
-            )
-
+    groups = band_groups(content, "_text", shingle, least_chars)
     kind = documents.schema[key].dataType.simpleString()
-    found = content.mapInArrow(places, f"_key {kind}, _doc bigint, number int, line bigint").checkpoint()
-    roots = connected_components(link_lines(content, "_text", similarity, shingle, least_chars, block))
+    schema = f"_key {kind}, _doc bigint, number int, line bigint, content string"
+    found = content.mapInArrow(_places(least_chars, line_filter(groups)), schema).checkpoint()
+    roots = connected_components(link_lines(groups, found, similarity, shingle, block))
     place = F.struct("_key", "_doc", "number")
     first = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     classes = first.join(roots, first["line"] == roots["node"], "left").select("line", "first", "last", F.coalesce("component", "line").alias("root"))

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from aqilake.llm.components import LINK_SCHEMA, by_group, connected_components, link_batch, whole_groups
+from aqilake.llm.components import LINK_SCHEMA, by_group, connected_components, link_batch, merge_links, whole_groups
 from aqilake.session import scratch_base
 
 SHINGLE_WORDS = 4
@@ -145,7 +145,7 @@ def _compare(most_bits: int):
             a, b = (np.concatenate(x) for x in zip(*found, strict=True))
             yield link_batch(a[a != b], b[a != b])
 
-    return compare
+    return lambda batches: merge_links(compare(batches))
 
 
 def link_fingerprints(distinct: DataFrame, most_bits: int = MOST_BITS, block: int = BLOCK) -> DataFrame:

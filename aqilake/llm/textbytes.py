@@ -19,9 +19,12 @@ BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every input bit over the whole 64-bit word (a bijection)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))  # a copy, which the next steps change in place
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
@@ -60,7 +63,10 @@ class SubstringHashes:
         np.cumsum(BYTE_VALUES[data] * _powers(BASE, len(data)), out=self.prefix[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.prefix[end] - self.prefix[start]) * self.inverse[start])
+        out = np.take(self.prefix, end)
+        out -= np.take(self.prefix, start)
+        out *= np.take(self.inverse, start)
+        return mix(out)
 
     def fixed(self, length: int) -> np.ndarray:
         """The hash of every slice of ``length`` bytes, by start."""

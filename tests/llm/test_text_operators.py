@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from aqilake.llm import (
@@ -155,3 +156,16 @@ def test_repeated_runs_of_words(spark):
     text = f"{run} one {run} two three {_sentence(21, 12)}"
     row = line_frequency.line_frequency_rules(spark.createDataFrame([(1, text, "h")], "doc_id bigint, text string, source string")).first()
     assert (row.n_words, row.n_repeat_words, row.base_failed) == (len(re.findall(r"\S+", text)), 16, True)
+
+
+def test_line_positions_in_a_slice_of_a_column():
+    texts = ["A first LINE\nshort\n\nthe second long line", None, "", "Ünë längére Zeile\nend\n", "one more line here"]
+    column = pa.array(texts * 3).slice(4, 9)
+    lines = line_dedup.Lines(column, 8)
+    expected = [
+        (row, number, line) for row, text in enumerate(column.to_pylist())
+        for number, line in enumerate((text or "").split("\n")) if len(line) >= 8
+    ]
+    found = [lines.data[a:b].tobytes().decode() for a, b in zip(lines.begin, lines.end, strict=True)]
+    ascii_lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    assert list(zip(lines.row, lines.number, found, strict=True)) == [(r, n, x.translate(ascii_lower)) for r, n, x in expected]
