@@ -53,14 +53,16 @@ class IngestResult:
     rejected: int
 
 
-def normalized_current(store: TableStore, pollutants: Sequence[str] | None = None) -> DataFrame:
+def normalized_current(store: TableStore, pollutants: Sequence[str] | None = None,
+                       payloads: DataFrame | None = None) -> DataFrame:
     """Landed current payloads parsed, filtered and normalised.
 
     Copies of a payload that landed twice are left in: the insert rule and
     the report both reduce by record position, so no shuffle of raw bodies
     is needed here.
     """
-    records = ingest.filter_pollutants(current_records(store.read("current_payloads"), dedupe=False), pollutants)
+    payloads = store.read("current_payloads") if payloads is None else payloads
+    records = ingest.filter_pollutants(current_records(payloads, dedupe=False), pollutants)
     return ingest.normalize_current(records)
 
 
@@ -80,7 +82,7 @@ def insert_current(store: TableStore, normalized: DataFrame, batch: str,
 
 
 def ingest_current_observations(store: TableStore, pollutants: Sequence[str] | None = None,
-                                batch: str | None = None) -> IngestResult:
+                                batch: str | None = None, payloads: DataFrame | None = None) -> IngestResult:
     """Hourly ingest: parse payloads, normalise, insert readings whose key is new.
 
     Unparsable bodies are skipped; null-index and unknown-location records
@@ -88,8 +90,8 @@ def ingest_current_observations(store: TableStore, pollutants: Sequence[str] | N
     the inserted rows.
     """
     batch = batch or f"ingest-{uuid.uuid4().hex}"
-    normalized = store.stage(normalized_current(store, pollutants), "normalized")
-    inserted = insert_current(store, normalized, batch)
+    normalized = store.stage(normalized_current(store, pollutants, payloads), "normalized")
+    inserted = insert_current(store, normalized, batch, exclude_batch=batch)
     report = store.stage(ingest.ingest_report(normalized, inserted, store.read("locations")), "ingest-report")
     rejected = report.agg(F.sum("rejected")).first()[0] or 0
     return IngestResult(inserted, report, int(rejected))
@@ -101,6 +103,25 @@ def normalized_historical(store: TableStore) -> DataFrame:
     return ingest.known_locations(ingest.normalize_historical(records), store.read("locations"))
 
 
+def ingest_new_payloads(store: TableStore) -> IngestResult:
+    """Ingest only payloads that no earlier call took in, and note them in the payload ledger.
+
+    The ledger is written last, and the batch is named after the number of
+    hourly batches in it. A call after a failed one therefore uses the same name and
+    replaces what that one had inserted.
+    """
+    ledger = store.read_delta("payload_ledger")
+    hourly = F.col("batch").startswith("hourly-")
+    done = ledger.filter(hourly).select("batch").distinct().count() if ledger is not None else 0
+    payloads = store.read("current_payloads")
+    if ledger is not None:
+        payloads = payloads.join(ledger.select("payload_id"), "payload_id", "left_anti")
+    taken = store.stage(payloads.select("payload_id").distinct(), "taken")
+    result = ingest_current_observations(store, batch=f"hourly-{done:010d}", payloads=payloads)
+    store.append("payload_ledger", taken, f"hourly-{done:010d}")
+    return result
+
+
 @dataclass
 class BackfillResult:
     rebuilt: DataFrame
@@ -345,7 +366,7 @@ def hourly_cycle(store: TableStore, as_of=DEFAULT_AS_OF, threshold: int = alerts
     The steps share the store, so each one sees what the previous wrote;
     every step is re-runnable on its own.
     """
-    ingested = ingest_current_observations(store)
+    ingested = ingest_new_payloads(store)
     table = refresh_daily_aggregates(store, as_of, align_to_day=True)  # part of a day must not replace the whole
     run = forecast_and_alert(store, as_of, threshold, model_name, model)
     return CycleResult(ingested.report, table, run.transitions, run.staleness)

@@ -41,6 +41,30 @@ def test_ingest_inserts_new_keys_once(spark, sf001, tmp_path):
     assert ids.distinct().count() == ids.count()
 
 
+def test_hourly_ingest_takes_each_payload_once(spark, tmp_path):
+    # Made-up feed bodies; the second reading has no pollutant, so its key never counts as stored.
+    landing = str(tmp_path / "landing")
+    body = '[{"DateObserved": "2026-06-13 ", "HourObserved": 7, "ParameterName": "O3", "AQI": 40}, ' \
+           '{"DateObserved": "2026-06-13 ", "HourObserved": 7, "AQI": 50}]'
+    spark.createDataFrame([(1, "Testville", None, None)], schemas.TABLES["locations"]).write.parquet(
+        f"{landing}/locations.parquet")
+
+    def land(payload_id):
+        rows = spark.createDataFrame([(payload_id, 1, body)], "payload_id bigint, location_id bigint, body string")
+        rows.withColumn("fetched_at", F.lit("2026-06-13 07:05:00").cast("timestamp")).write.mode("append").parquet(
+            f"{landing}/current_payloads.parquet")
+
+    land(1)
+    store = _store(spark, landing, tmp_path)
+    # A pass that fails after its insert leaves rows, but no entry in the ledger.
+    jobs.ingest_current_observations(store, batch="hourly-0000000000")
+    for _ in range(3):
+        assert jobs.ingest_new_payloads(store) and store.read("observations").count() == 2
+    land(2)
+    assert jobs.ingest_new_payloads(store).inserted.count() == 1
+    assert store.read("observations").count() == 3
+
+
 def test_ingest_report_adds_up(spark, sf001, tmp_path):
     report = jobs.ingest_current_observations(_store(spark, sf001, tmp_path)).report
     bad = report.filter(F.col("fetched") != F.col("inserted") + F.col("duplicates") + F.col("rejected"))
