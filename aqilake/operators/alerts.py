@@ -85,9 +85,12 @@ def upsert_alert_state(state: DataFrame, transitions: DataFrame) -> DataFrame:
     return kept.unionByName(new)
 
 
-def alert_messages(transitions: DataFrame, locations: DataFrame, as_of: dt.datetime | str,
+def alert_messages(transitions: DataFrame, locations: DataFrame, as_of: dt.datetime | str | Column,
                    threshold: int = THRESHOLD) -> DataFrame:
-    """Outbox rows for every alert and all-clear, keyed by (location, as_of, event)."""
+    """Outbox rows for every alert and all-clear, keyed by (location, as_of, event).
+
+    ``as_of`` is the time of the step, or a column where each event has its own.
+    """
     names = locations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name"))
     events = transitions.filter(F.col("event").isin(EVENT_ALERT, EVENT_ALL_CLEAR)).join(names, "location_id")
     day = F.date_format("target_date", "yyyy-MM-dd")
@@ -109,7 +112,7 @@ def alert_messages(transitions: DataFrame, locations: DataFrame, as_of: dt.datet
     )
     return events.select(
         "location_id",
-        ts_literal(as_of).alias("as_of"),
+        (as_of if isinstance(as_of, Column) else ts_literal(as_of)).alias("as_of"),
         "event",
         "location_name",
         "forecast_aqi",

@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqilake import schemas
@@ -199,20 +198,17 @@ def backfill_interpolation(store: TableStore, max_gap_days: int = gaps.MAX_GAP_D
 
 # -- models ---------------------------------------------------------------------------
 
-def model_folder(spark: SparkSession, root: str, kind: str, **params) -> str:
-    """A stable model location for one dataset and parameter set.
+def model_folder(store: TableStore, kind: str, **params) -> str:
+    """The model location for the store's present real days and one parameter set.
 
-    Training saves there and forecasting loads from there, so jobs of one
-    deployment share a fitted model.
+    Training saves there and forecasting loads from there. The name holds a
+    fingerprint of the rows, so a model fitted on other data is never loaded.
     """
-    stamp = []
-    path = os.path.join(root, "daily_aggregates.parquet")
-    if os.path.exists(path):
-        st = os.stat(path)
-        stamp = [st.st_size, int(st.st_mtime)]
-    key = repr((os.path.abspath(root), stamp, sorted(params.items())))
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return f"{scratch_base(spark)}/aqilake/models/{kind}-{digest}"
+    real = daily.real_days(store.read("daily_aggregates"))
+    row_hash = F.xxhash64(*real.columns).cast("decimal(20,0)")
+    fingerprint = tuple(real.agg(F.count("*"), F.sum(row_hash)).first())
+    digest = hashlib.sha1(repr((fingerprint, sorted(params.items()))).encode()).hexdigest()[:16]
+    return f"{scratch_base(store.spark)}/aqilake/models/{kind}-{digest}"
 
 
 @dataclass

@@ -39,8 +39,8 @@ def _store(spark: SparkSession, root: str) -> TableStore:
     return TableStore.for_run(spark, root)
 
 
-def _forest_path(spark: SparkSession, root: str) -> str:
-    return jobs.model_folder(spark, root, "forest", num_trees=100, seed=42, max_depth=10)
+def _forest_path(store: TableStore) -> str:
+    return jobs.model_folder(store, "forest", num_trees=100, seed=42, max_depth=10)
 
 
 # -- payloads and ingest ----------------------------------------------------------------
@@ -88,9 +88,15 @@ def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
     return ingest.dedupe_observations(_t(spark, root, "observations").drop("raw_json"))
 
 
+def _normalized_once(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised current readings, stored because the insert rule reads them several times."""
+    norm = ingest.normalize_current(current_records(_t(spark, root, "current_payloads"))).drop("raw_json")
+    return _store(spark, root).stage(norm, "normalized")
+
+
 def insert_observations(spark: SparkSession, root: str) -> DataFrame:
     """Normalised current readings that the insert rule would add to the stored observations."""
-    norm = ingest.normalize_current(current_records(_t(spark, root, "current_payloads"))).drop("raw_json")
+    norm = _normalized_once(spark, root)
     inserted = ingest.insert_observations(_t(spark, root, "observations"), norm)
     return inserted.select("payload_id", "record_index", "location_id", "timestamp_utc", "aqi", "category",
                            "pollutant")
@@ -105,7 +111,7 @@ def combine_observations(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Per location: current-feed records fetched, inserted, duplicates and rejected."""
-    norm = ingest.normalize_current(current_records(_t(spark, root, "current_payloads"))).drop("raw_json")
+    norm = _normalized_once(spark, root)
     locations = _t(spark, root, "locations")
     accepted, _ = ingest.split_rejected(norm, locations)
     inserted = ingest.insert_observations(_t(spark, root, "observations"), accepted)
@@ -335,13 +341,14 @@ def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
 
 def train_forest_model(spark: SparkSession, root: str) -> DataFrame:
     """Train, score and save the random forest; return the split sizes and both errors."""
-    return jobs.train_forest_model(_store(spark, root), _forest_path(spark, root)).summary
+    store = _store(spark, root)
+    return jobs.train_forest_model(store, _forest_path(store)).summary
 
 
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Test-set error of the saved forest beside the lag1 baseline."""
     store = _store(spark, root)
-    model = jobs.ensure_forest(store, _forest_path(spark, root))
+    model = jobs.ensure_forest(store, _forest_path(store))
     split = store.stage(features.train_test_split(features.training_features(store.read("daily_aggregates"))),
                         "split")
     return models.compare_models(model, split.filter("in_test"))
@@ -360,7 +367,7 @@ def forecast_next_day_mean(spark: SparkSession, root: str) -> DataFrame:
 def forecast_next_day_forest(spark: SparkSession, root: str) -> DataFrame:
     """Next-day forecast of each known location with the saved random forest."""
     store = _store(spark, root)
-    model = jobs.ensure_forest(store, _forest_path(spark, root))
+    model = jobs.ensure_forest(store, _forest_path(store))
     return jobs.forecast_forest(store, model)
 
 
@@ -432,6 +439,13 @@ def forecast_and_alert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.forecast_and_alert(_store(spark, root), AS_OF).transitions
 
 
+def forecast_and_alert_forest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the forecast-and-alert job with the saved random forest and return its alert transitions."""
+    store = _store(spark, root)
+    model = jobs.ensure_forest(store, _forest_path(store))
+    return jobs.forecast_and_alert(store, AS_OF, model_name=models.FOREST_MODEL_NAME, model=model).transitions
+
+
 def hourly_cycle(spark: SparkSession, root: str) -> DataFrame:
     """Run ingest, daily refresh and forecast-and-alert in turn; return the transitions."""
     return jobs.hourly_cycle(_store(spark, root), AS_OF).transitions

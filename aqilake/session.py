@@ -39,7 +39,7 @@ def scratch_base(spark: SparkSession) -> str:
     """The shared folder for checkpoints, staged writes and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir`` when set; otherwise the SQL
-    warehouse folder, which is also a location every executor can reach.
+    warehouse folder, unless that lies on a disk that executors don't share.
     The Spark checkpoint directory is pointed there when it is unset, so
     ``DataFrame.checkpoint()`` works in every job.
     """
@@ -49,13 +49,22 @@ def scratch_base(spark: SparkSession) -> str:
         context = None
     base = context.getConf().get("spark.checkpoint.dir", None) if context else None
     if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        require_shared(base, context.master if context else spark.conf.get("spark.master", "local"))
     base = base.rstrip("/")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(f"{base}/checkpoints")
     return base
 
 
+def require_shared(folder: str, master: str) -> None:
+    """Refuse a folder on the local disk as the default for a cluster's intermediate data."""
+    if not master.startswith("local") and (folder.startswith("file:") or "://" not in folder):
+        raise ValueError(f"{folder} is on a local disk: set spark.checkpoint.dir to a folder that all executors share")
+
+
 def new_run_folder(spark: SparkSession, kind: str = "runs") -> str:
     """A fresh folder under the scratch base, unique to one job run."""
     return f"{scratch_base(spark)}/aqilake/{kind}/{uuid.uuid4().hex}"

@@ -7,11 +7,13 @@ Writes never touch the landing folder:
 * append-only tables (observations, the alert outbox) gain a ``delta``
   folder with one partition per write batch, so a retried batch replaces
   its own output instead of adding it twice;
-* rewritten tables (daily aggregates, forecasts, alert state, locations)
-  get a ``base`` folder in the warehouse.  Date-partitioned tables write
-  only the dates a job touched; those partitions shadow the landing copy's
-  rows of the same dates, so a job never copies history it did not change.
-  A full rewrite replaces the landing copy entirely.
+* date-partitioned tables (daily aggregates, forecasts) get a ``base``
+  folder in the warehouse.  A job writes only the dates it touched; those
+  partitions shadow the landing copy's rows of the same dates, so a job
+  never copies history it did not change.
+* a full rewrite (alert state, locations) goes to a new folder, which
+  becomes the table once it is complete.  A write that fails on the way
+  leaves the former contents in force.
 
 Reads combine the two: the warehouse base over the landing copy (else an
 empty frame with the fixed schema) plus any appended rows.
@@ -111,8 +113,13 @@ class TableStore:
         return cls(spark, source, new_run_folder(spark, "warehouse"))
 
     # -- paths -------------------------------------------------------------
-    def _base_path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}/base"
+    def _versions_path(self, name: str) -> str:
+        return f"{self.warehouse}/{name}/versions"
+
+    def _newest_version(self, name: str) -> tuple[int, str] | None:
+        """Number and folder of the last full rewrite that was completed."""
+        versions = self._read(self._versions_path(name), self._VERSIONS)
+        return versions.agg(F.max(F.struct("number", "folder"))).first()[0] if versions is not None else None
 
     def _delta_path(self, name: str) -> str:
         return f"{self.warehouse}/{name}/delta"
@@ -122,26 +129,23 @@ class TableStore:
         return f"{self.warehouse}/_scratch/{label}-{uuid.uuid4().hex}"
 
     # -- reads -------------------------------------------------------------
-    def _complete_path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}/complete"
+    _VERSIONS = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
 
     def _landing(self, name: str) -> DataFrame | None:
         if not self.source:
             return None
         return self._read(f"{self.source}/{name}.parquet", schemas.TABLES[name])
 
-    def _is_complete(self, name: str) -> bool:
-        return self._read(self._complete_path(name), self._MARKS) is not None
-
     def _stored(self, name: str) -> DataFrame | None:
         schema = schemas.TABLES[name]
-        base = self._read(self._base_path(name), schema)
+        version = self._newest_version(name)
+        if version is not None:
+            return self._read(f"{self.warehouse}/{name}/{version[1]}", schema)
+        base = self._read(f"{self.warehouse}/{name}/base", schema)
         landing = self._landing(name)
-        if base is None:
-            return landing
-        part = PARTITION_COLUMNS.get(name)
-        if part is None or landing is None or self._is_complete(name):
-            return base
+        if base is None or landing is None:
+            return landing if base is None else base
+        part = PARTITION_COLUMNS[name]
         shadowed = partition_values(base, part)
         return landing.filter(~F.col(part).isin(shadowed) | F.col(part).isNull()).unionByName(base)
 
@@ -235,34 +239,39 @@ class TableStore:
 
         With ``touched`` (values of the table's partition column) only those
         partitions are written; they shadow older rows of the same dates.
-        Otherwise the whole table is rewritten and replaces the landing
-        copy.  When warehouse files exist the new rows are staged first,
-        because the plan may read the files it is about to replace.
+        They are staged first when the plan may read files it is about to
+        replace.  Otherwise the whole table is written to a new folder, and a
+        one-row entry written after it puts that folder in force.
         """
         schema = schemas.TABLES[name]
         rows = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         part = PARTITION_COLUMNS.get(name)
-        base = self._base_path(name)
-        partial = part is not None and touched is not None
-        if partial:
+        version = self._newest_version(name)
+        if part is not None and touched is not None:
+            path = f"{self.warehouse}/{name}/{version[1] if version else 'base'}"
             rows = rows.join(touched.select(part).distinct(), part, "left_semi")
-        if self._read(base, schema) is not None:
-            rows = self.stage(rows, f"{name}-stage")
-        if part:
-            # Rows of a date go to one writer, or to several where the date is large.
-            rows = rows.hint("rebalance", part)
-        writer = rows.write.mode("overwrite")
-        if part:
-            mode = "dynamic" if partial else "static"
-            writer = writer.option("partitionOverwriteMode", mode).partitionBy(part)
-        writer.parquet(base)
-        self._written(base)
-        if not partial:
-            self.spark.createDataFrame([(None,)], self._MARKS).write.mode("overwrite").parquet(
-                self._complete_path(name))
-            self._written(self._complete_path(name))
+            if self._read(path, schema) is not None:
+                rows = self.stage(rows, f"{name}-stage")
+            self._write_rows(rows, path, part)
+        else:
+            number = version[0] + 1 if version else 1
+            folder = f"version-{uuid.uuid4().hex}"
+            self._write_rows(rows, f"{self.warehouse}/{name}/{folder}", part)
+            entry = self.spark.createDataFrame([(number, folder)], self._VERSIONS)
+            entry.coalesce(1).write.mode("append").parquet(self._versions_path(name))
+            self._written(self._versions_path(name))
         return self.read(name)
 
+    def _write_rows(self, rows: DataFrame, path: str, part: str | None) -> None:
+        """Write rows to a folder; of a partitioned table, replace only the partitions they have."""
+        if part is None:
+            rows.write.mode("overwrite").parquet(path)
+        else:
+            # Rows of a date go to one writer, or to several where the date is large.
+            writer = rows.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+        self._written(path)
+
 
 def partition_values(df: DataFrame, column: str) -> list:
     """Values of a partition column, read from the file paths (no data scan)."""

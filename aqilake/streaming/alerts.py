@@ -4,13 +4,14 @@ Forecasts of one model are grouped by location with
 ``applyInPandasWithState``; the state of a location is whether it is
 alerting, since when, and the last target date applied.  A forecast whose
 target date is not after the last one applied is ignored, so replays and
-stale arrivals change nothing.  Only alerts and all-clears are emitted, to a
-Parquet file sink whose commit log (with the checkpoint) makes the output
-exactly-once across restarts.
+stale arrivals change nothing.  Only alerts and all-clears are emitted.  Each
+micro-batch writes its events and their outbox messages under its own name, so
+one that is repeated after a restart replaces its rows instead of adding them.
 """
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,16 +21,22 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aqilake import schemas
-from aqilake.operators.alerts import EVENT_ALERT, EVENT_ALL_CLEAR, THRESHOLD
+from aqilake.operators.alerts import EVENT_ALERT, EVENT_ALL_CLEAR, THRESHOLD, alert_messages
 from aqilake.operators.models import FOREST_MODEL_NAME
 from aqilake.sources import TableStore
-from aqilake.sources.tables import stream_reader
-
-EVENT_SCHEMA = ("location_id long, target_date date, forecast_aqi int, event string, "
-                "alert_started_at timestamp")
+from aqilake.sources.tables import empty_frame, read_parquet, stream_reader
+
+EVENT_SCHEMA = T.StructType([
+    T.StructField("location_id", T.LongType()),
+    T.StructField("target_date", T.DateType()),
+    T.StructField("forecast_aqi", T.IntegerType()),
+    T.StructField("event", T.StringType()),
+    T.StructField("alert_started_at", T.TimestampType()),
+])
 STATE_SCHEMA = "in_alert boolean, started_micros long, last_day int"
 
 _EPOCH = pd.Timestamp("1970-01-01")
@@ -118,18 +125,29 @@ def run_alert_stream(store: TableStore, forecasts_path: str, checkpoint: str | N
                      max_files_per_trigger: int | None = None) -> AlertStreamResult:
     """Drain the forecast stream through the state machine; return all events so far.
 
+    Every event of a known location also puts one message into the outbox, dated by
+    the start of the day that its forecast is for.
     Calling it again with the same checkpoint resumes with the saved state.
     """
     spark = store.spark
     checkpoint = checkpoint or f"{store.warehouse}/_checkpoints/alerts"
     output = output or f"{store.warehouse}/alert_events"
     stream = stream_reader(spark, forecasts_path, schemas.FORECASTS, max_files_per_trigger)
-    events = alert_events(stream, threshold, model_name)
-    query = (events.writeStream.format("parquet")
+    tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+
+    def process(events: DataFrame, batch_id: int) -> None:
+        batch = f"alerts-{tag}-{batch_id:010d}"
+        path = f"{output}/batch={batch}"
+        events.write.mode("overwrite").parquet(path)
+        written = spark.read.schema(EVENT_SCHEMA).parquet(path)
+        day = F.col("target_date").cast("timestamp")
+        store.append("alert_outbox", alert_messages(written, store.read("locations"), day, threshold), batch)
+
+    query = (alert_events(stream, threshold, model_name).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint)
-             .option("path", output)
              .outputMode("append")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return AlertStreamResult(spark.read.schema(EVENT_SCHEMA).parquet(output))
+    events = read_parquet(spark, output, EVENT_SCHEMA)
+    return AlertStreamResult(events if events is not None else empty_frame(spark, EVENT_SCHEMA))

@@ -15,6 +15,7 @@ from aqilake import schemas
 from aqilake.operators import alerts
 from aqilake.plans import jobs, queries
 from aqilake.plans.oracle import oracle_queries
+from aqilake.session import require_shared
 from aqilake.sources import TableStore, read_table
 from aqilake.streaming.alerts import run_alert_stream
 from aqilake.streaming.ingest import ingest_batch, run_ingest_stream
@@ -148,6 +149,58 @@ def test_stream_alerts_equal_replay_across_restart(spark, sf001, tmp_path):
     assert sorted(result.collect()) == sorted(replay.collect())
 
 
+def test_stream_alerts_queue_one_message_per_event(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path)
+    path = f"{sf001}/forecasts.parquet"
+    for _ in range(2):  # the second run resumes and finds nothing new
+        events = run_alert_stream(store, path).events
+        keys = events.select("location_id", "target_date", "event")
+        assert keys.count() > 0
+        assert sorted(store.read("alert_outbox").select(*keys.columns).collect()) == sorted(keys.collect())
+
+
+def test_failed_rewrite_leaves_the_former_table(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path)
+    state = store.read("alert_state")
+    for wanted in (state.limit(3), state.limit(2)):
+        before = sorted(store.replace("alert_state", wanted).collect())
+        assert len(before) == wanted.count()
+        broken = store.read("alert_state").withColumn(
+            "last_forecast_aqi", F.raise_error(F.lit("made up for the test")).cast("int"))
+        with pytest.raises(Exception, match="made up for the test"):
+            store.replace("alert_state", broken)
+        assert sorted(_store(spark, sf001, tmp_path).read("alert_state").collect()) == before
+
+
+def test_partial_write_after_a_full_rewrite(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path)
+    table = store.read("daily_aggregates")
+    total = store.replace("daily_aggregates", table).count()
+    day = table.select("date").limit(1)
+    changed = store.read("daily_aggregates").withColumn("max_aqi", F.lit(-1))
+    after = store.replace("daily_aggregates", changed, touched=store.stage(day))
+    assert after.count() == total == table.count()
+    assert after.filter("max_aqi = -1").select("date").distinct().count() == 1
+
+
+def test_model_folder_follows_the_data(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path)
+    first = jobs.model_folder(store, "forest", seed=42)
+    assert jobs.model_folder(_store(spark, sf001, tmp_path, "other"), "forest", seed=42) == first
+    assert jobs.model_folder(store, "forest", seed=43) != first
+    table = store.read("daily_aggregates")
+    store.replace("daily_aggregates", table.withColumn("max_aqi", F.col("max_aqi") + 1))
+    assert jobs.model_folder(store, "forest", seed=42) != first
+
+
+def test_cluster_refuses_local_scratch_folder():
+    require_shared("file:/tmp/warehouse", "local[8]")
+    require_shared("hdfs://store/warehouse", "yarn")
+    for folder in ("file:/tmp/warehouse", "/tmp/warehouse"):
+        with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+            require_shared(folder, "yarn")
+
+
 def test_refresh_is_idempotent_and_replaces_touched_dates(spark, sf001, tmp_path):
     store = _store(spark, sf001, tmp_path)
     once = sorted(jobs.refresh_daily_aggregates(store).collect())
