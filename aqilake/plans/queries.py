@@ -443,7 +443,10 @@ def forecast_and_alert_forest(spark: SparkSession, root: str) -> DataFrame:
     """Run the forecast-and-alert job with the saved random forest and return its alert transitions."""
     store = _store(spark, root)
     model = jobs.ensure_forest(store, _forest_path(store))
-    return jobs.forecast_and_alert(store, AS_OF, model_name=models.FOREST_MODEL_NAME, model=model).transitions
+    run = jobs.forecast_and_alert(store, AS_OF, model_name=models.FOREST_MODEL_NAME, model=model)
+    return run.transitions.select("location_id", "target_date", "forecast_aqi",
+                                  F.lit(models.FOREST_MODEL_NAME).alias("model_name"), "event", "in_alert",
+                                  "alert_started_at", "last_forecast_aqi")
 
 
 def hourly_cycle(spark: SparkSession, root: str) -> DataFrame:
