@@ -1,7 +1,7 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Lines get MinHash signatures of their character shingles. Lines that agree in
-one band of the signature meet in a group, where their shingle sets are compared
+Equal lines of any length are found by their hash. Lines of at least one shingle
+also get MinHash signatures of their character shingles. Lines that agree in one band of the signature meet in a group, where their shingle sets are compared
 exactly. Linked lines form components by distributed union-find, and each
 component keeps its first line. Text is only moved for lines that share a band
 with a different line.
@@ -21,8 +21,6 @@ from aqilake.session import scratch_base
 
 SIMILARITY = 0.8
 SHINGLE_CHARS = 8
-#: Shorter lines (headings, single words) are left alone.
-LEAST_CHARS = 40
 #: Bands and rows: a pair at a similarity of 0.8 shares a band with a probability of 0.995.
 BANDS, ROWS = 10, 4
 #: Lines that one task compares with each other; larger groups are dealt out as pairs of blocks.
@@ -33,7 +31,7 @@ FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)
 
 
 class Lines:
-    """The lines of a column of texts, in lower-case ASCII: bytes, bounds, row and number in the row."""
+    """The lines of a column of texts that aren't blank, in lower-case ASCII: bytes, bounds, row and number in the row."""
 
     def __init__(self, column: pa.Array, least_chars: int) -> None:
         raw, starts = utf8(column)
@@ -52,8 +50,11 @@ class Lines:
         self.chars = np.flatnonzero(first_byte)
         before = np.zeros(len(self.data) + 1, np.int64)
         np.cumsum(first_byte, out=before[1:])
-        long = before[end] - before[begin] >= least_chars
-        self.begin, self.end, self.row, self.number = begin[long], end[long], row[long], number[long]
+        visible = (self.data != 32) & (self.data - np.uint8(9) >= 5)
+        use = before[end] - before[begin] >= least_chars
+        if len(use):
+            use &= np.logical_or.reduceat(visible, begin)  # the line end isn't visible
+        self.begin, self.end, self.row, self.number = begin[use], end[use], row[use], number[use]
         self.first_char, self.last_char = before[self.begin], before[self.end]
         self.hashes = SubstringHashes(self.data)
         self.line_hash = self.hashes.of(self.begin, self.end).view(np.int64)
@@ -66,12 +67,12 @@ class Lines:
         return self.hashes.of(self.chars[at], self.chars[at + size]), starts  # a line end follows the last character
 
 
-def _bands(text: str, least_chars: int, shingle: int):
+def _bands(text: str, shingle: int):
     """Band key and line hash of the different lines in each piece of a batch."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, text, PIECE_BYTES):
-            lines = Lines(batch.column(text), least_chars)
+            lines = Lines(batch.column(text), shingle)
             _, use = np.unique(lines.line_hash, return_index=True)
             if not len(use):
                 continue
@@ -115,12 +116,12 @@ def line_filter(lines: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def _places(least_chars: int, bitmap: np.ndarray):
+def _places(bitmap: np.ndarray):
     """Document, number and hash of every line; also its text, once in a piece of a batch, if it passes the filter."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "_text", PIECE_BYTES):
-            lines = Lines(batch.column("_text"), least_chars)
+            lines = Lines(batch.column("_text"), 1)
             _, use = np.unique(lines.line_hash, return_index=True)
             bit = lines.line_hash[use] & (FILTER_BITS - 1)
             use = use[(bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)]
@@ -195,9 +196,9 @@ def _compare(similarity: float, shingle: int):
     return lambda batches: merge_links(compare(batches))
 
 
-def band_groups(documents: DataFrame, text: str, shingle: int, least_chars: int) -> DataFrame:
+def band_groups(documents: DataFrame, text: str, shingle: int) -> DataFrame:
     """Band key ``a`` and line hash ``b`` of all lines that share a band with a different one."""
-    rows = documents.select(text).mapInArrow(_bands(text, least_chars, shingle), LINK_SCHEMA)
+    rows = documents.select(text).mapInArrow(_bands(text, shingle), LINK_SCHEMA)
     return rows.repartition("a").sortWithinPartitions("a", "b").mapInArrow(_shared, "a bigint, b bigint, lines bigint").checkpoint()
 
 
@@ -217,24 +218,23 @@ def repeated_lines(
     text: str = "text",
     similarity: float = SIMILARITY,
     shingle: int = SHINGLE_CHARS,
-    least_chars: int = LEAST_CHARS,
     block: int = BLOCK,
 ) -> DataFrame:
     """``_doc`` (a hash of key and text) and ``numbers`` of the lines to remove, for documents that have any.
 
     Lines are numbered from 0. Two lines are linked if their sets of character
-    shingles reach the similarity, in lower-case ASCII. Of each component the
-    line in the document with the smallest key stays, the earliest one in it.
-    Lines below ``least_chars`` characters stay. Repeated rows count as one
+    shingles reach the similarity, in lower-case ASCII; lines shorter than a
+    shingle only if they are equal. Of each component the line in the document
+    with the smallest key stays, the earliest one in it. Blank lines stay. Repeated rows count as one
     document and keep the same lines. Null and empty texts have no lines to
     remove; a null key counts as the smallest.
     """
     scratch_base(documents.sparkSession)
     content = documents.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("_doc"), F.col(text).alias("_text"))
-    groups = band_groups(content, "_text", shingle, least_chars)
+    groups = band_groups(content, "_text", shingle)
     kind = documents.schema[key].dataType.simpleString()
     schema = f"_key {kind}, _doc bigint, number int, line bigint, content string"
-    found = content.mapInArrow(_places(least_chars, line_filter(groups)), schema).checkpoint()
+    found = content.mapInArrow(_places(line_filter(groups)), schema).checkpoint()
     roots = connected_components(link_lines(groups, found, similarity, shingle, block))
     place = F.struct("_key", "_doc", "number")
     first = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))

@@ -95,6 +95,12 @@ def test_near_lines_keep_the_first(spark):
     assert found == {1: [], 2: [1], 3: [0], 4: []}
 
 
+def test_equal_lines_of_any_length_stay_once(spark):
+    rows = [(1, "Go.\nAll rights reserved.\n\n" + _sentence(13, 30)), (2, _sentence(14, 30) + "\ngo.\n \n\nAll rights reserved.\nOh.")]
+    found = {r.doc_id: r.removed for r in line_dedup.line_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: [], 2: [1, 4]}
+
+
 def test_components_join_over_steps(spark):
     base = 0x0F0F_1234_5678_9ABC
     chain = [base, base ^ 0b1111, base ^ 0b1111_1111, base ^ (0b11111 << 40)]
