@@ -20,9 +20,11 @@ from aqilake.llm.textbytes import SubstringHashes, mix, pieces, utf8
 from aqilake.session import scratch_base
 
 SIMILARITY = 0.8
-SHINGLE_CHARS = 8
-#: Bands and rows: a pair at a similarity of 0.8 shares a band with a probability of 0.995.
-BANDS, ROWS = 10, 4
+#: Short enough that a changed word in a line of 90 characters leaves it similar.
+SHINGLE_CHARS = 5
+#: Bands and rows: a pair at a similarity of 0.8 shares a band with a probability of 0.992.
+#: Unrelated lines share many short shingles; with fewer rows they would often meet.
+BANDS, ROWS = 16, 6
 #: Lines that one task compares with each other; larger groups are dealt out as pairs of blocks.
 BLOCK = 4000
 PIECE_BYTES = 1 << 19

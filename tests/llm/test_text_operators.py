@@ -101,6 +101,16 @@ def test_equal_lines_of_any_length_stay_once(spark):
     assert found == {1: [], 2: [1, 4]}
 
 
+def test_lines_with_one_changed_word_are_linked(spark):
+    rows = []
+    for length in range(50, 121, 5):
+        word = "zebra" if length >= 90 else "z"  # in shorter lines a changed word of five letters is over a fifth of the shingles
+        line = _sentence(100 + length, 40)[: length - 20 - len(word)] + " " + word + " " + _sentence(200 + length, 10)[:18]
+        rows += [(length, line), (1000 + length, line.replace(word, "QUICK"[: len(word)]))]
+    found = {r.doc_id: r.removed for r in line_dedup.line_report(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {key: [0] if key > 1000 else [] for key, _ in rows}
+
+
 def test_components_join_over_steps(spark):
     base = 0x0F0F_1234_5678_9ABC
     chain = [base, base ^ 0b1111, base ^ 0b1111_1111, base ^ (0b11111 << 40)]
