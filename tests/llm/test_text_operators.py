@@ -174,6 +174,18 @@ def test_repeated_runs_of_words(spark):
     assert (row.n_words, row.n_repeat_words, row.base_failed) == (len(re.findall(r"\S+", text)), 16, True)
 
 
+def test_common_lines_of_small_and_large_hosts(spark):
+    copied = _sentence(30, 30)
+    rows = [(k, f"Home | About\n{_sentence(300 + k, 25)}\n\n" + ("rare" if k < 6 else "end"), "small") for k in range(8)]
+    rows += [(k, ("home | about \n" if k < 107 else "") + _sentence(300 + k, 25), "large") for k in range(100, 400)]
+    rows += [(k, copied, "small") for k in range(500, 510)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    left = {r.doc_id: r.text for r in line_frequency.drop_common_lines(documents).collect()}
+    assert left == {k: "\n".join(x for x in text.split("\n") if x.strip().lower() != "home | about") for k, text, _ in rows}
+    found = {r.doc_id: (r.common_chars, r.kept) for r in line_frequency.line_frequency_rules(documents).collect()}
+    assert found == {k: (12 if "| " in text else 0, True) for k, text, _ in rows}
+
+
 def test_line_positions_in_a_slice_of_a_column():
     texts = ["A first LINE\nshort\n\nthe second long line", None, "", "Ünë längére Zeile\nend\n", "one more line here"]
     column = pa.array(texts * 3).slice(4, 9)
