@@ -2,9 +2,10 @@
 
 Strict patterns with validity checks find e-mail addresses, IP addresses, card
 and telephone numbers. Wider patterns propose further spans, such as an address
-written with "at" and "dot" or a number with other separators. Gradient-boosted
-trees score these by format and context, and a threshold per kind, set on
-held-out examples for high precision, selects those to add.
+written with "at" and "dot". Every run of digit groups proposes all its parts of
+a fitting length as card and telephone numbers. Gradient-boosted trees score these
+by format and context, and a threshold per kind, set on held-out examples for high
+precision, selects those to add. Of spans that overlap, the best one stays.
 
 Nobody has marked personal data in the corpus, so the trees learn from examples
 that are made up: invented values, and harmless numbers and words of similar
@@ -37,8 +38,13 @@ _AT, _DOT = r"(?:\x20?[(\[]\x20?at\x20?[)\]]\x20?|\x20at\x20)", r"(?:\x20?[(\[]\
 WIDE = {
     "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{_AT}[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\x20\.\x20)[0-9]{1,3}){3}(?![0-9])",
-    "card": r"(?<![0-9])[0-9]{4}(?:[\x20._/-]{1,2}[0-9]{4,6}){2}[\x20._/-]{0,2}[0-9]{1,7}(?![0-9])",
-    "phone": r"(?<![0-9+])(?:00[0-9]{1,3}[\x20.-])?\(?[0-9]{3}\)?[\x20./-]{1,2}[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+}
+#: Runs of at least 7 digits, whatever stands between the groups.
+NUMBERS = r"[(+]?[0-9](?:[\x20()._/-]{0,3}[0-9]){6,}+"
+#: Least and most digits, and the form, of the parts of a run that are candidates.
+PARTS = {
+    "card": (13, 19, r"^[0-9]+([\x20._/-]{1,2}[0-9]+)*$"),
+    "phone": (7, 15, r"^[(+]?[0-9]+([\x20()./-]{1,3}[0-9]+)*$"),
 }
 #: Words that often stand before a value of the kind.
 CUES = {
@@ -55,6 +61,7 @@ LEAST_PRECISION = 0.95
 TREES, DEPTH = 12, 3
 
 #: kind, whether it is personal, words before it, and the value; # is any digit, ~ a letter.
+#: A last % is the digit that makes the number pass the Luhn check, a last ! one that makes it fail.
 TEMPLATES = (
     ("email", 1, "mail me: ", "~~~~~.~~~~ at ~~~~~~ dot com"),
     ("email", 1, "", "~~~~~##(at)~~~~~~~.org"),
@@ -66,15 +73,36 @@ TEMPLATES = (
     ("ip", 1, "", "##(.)1##(.)##(.)1##"),
     ("ip", 0, "version ", "# . # . ## . #"),
     ("ip", 0, "", "9## . 8## . 7## . 9##"),
-    ("card", 1, "card ", "4###.####.####.####"),
-    ("card", 1, "", "5###/####/####/####"),
-    ("card", 1, "paid by visa ", "4###_####_####_####"),
+    ("card", 1, "card ", "4###.####.####.###%"),
+    ("card", 1, "", "5###/####/####/###%"),
+    ("card", 1, "paid by visa ", "4###_####_####_###%"),
+    ("card", 1, "", "###############%"),
+    ("card", 1, "", "#### #### #### ###%"),
+    ("card", 1, "2024 ", "####-####-####-###%"),
+    ("card", 1, "", "3#############%"),
+    ("card", 1, "card ", "3### ###### ####%"),
+    ("card", 0, "", "###############!"),
+    ("card", 0, "", "#### #### #### ###!"),
+    ("card", 0, "card ", "####-####-####-###!"),
+    ("card", 0, "", "3#############!"),
     ("card", 0, "order ", "####-####-####-##"),
     ("card", 0, "isbn ", "####.######.####.#"),
     ("card", 0, "", "2026.####.####.##"),
     ("phone", 1, "call ", "(###) ###-####"),
     ("phone", 1, "tel ", "###-###-####"),
     ("phone", 1, "", "0044 ### ### ####"),
+    ("phone", 1, "", "+# (###) ###-####"),
+    ("phone", 1, "", "0## #### ####"),
+    ("phone", 1, "", "0#### ######"),
+    ("phone", 1, "tel ", "0###/#######"),
+    ("phone", 1, "", "0# ## ## ## ##"),
+    ("phone", 1, "call ", "(0##) ### ####"),
+    ("phone", 0, "", "0## ####"),
+    ("phone", 0, "", "#### ####"),
+    ("phone", 0, "", "20##-0#-##"),
+    ("phone", 0, "", "0#.0#.20##"),
+    ("phone", 0, "4111 ", "#### #### ####"),
+    ("phone", 0, "", "##########"),
     ("phone", 0, "part ", "###/###.####"),
     ("phone", 0, "ref ", "###. ###.####"),
     ("phone", 0, "invoice ", "### ### ####"),
@@ -109,6 +137,32 @@ def _placed(found: Column, between: Column) -> Column:
     return F.aggregate(zipped, start, add, lambda done: F.filter(done["out"], lambda x: x["value"].isNotNull()))
 
 
+def number_parts(kind: str, runs: Column) -> Column:
+    """All spans of a fitting length that begin and end with a digit group of a run; they overlap. Cards must pass the Luhn check."""
+    least, most, form = PARTS[kind]
+
+    def parts(run: Column) -> Column:
+        groups = matches(run["value"], "[0-9]++")
+
+        def part(first: Column, last: Column) -> Column:
+            # A number keeps its plus sign, an area code its opening bracket.
+            opened = F.when(F.substring(run["value"], first["start"], F.lit(1)).isin("(", "+"), 1).otherwise(0) if kind == "phone" else F.lit(0)
+            begin = first["start"] - opened
+            before = F.concat(run["before"], F.substring(run["value"], F.lit(1), begin))
+            return F.struct(
+                (run["start"] + begin).alias("start"), (run["start"] + last["end"]).alias("end"),
+                F.substring(run["value"], begin + 1, last["end"] - begin).alias("value"), F.right(before, F.lit(CONTEXT)).alias("before"),
+            )
+
+        # No part has more groups than digits.
+        return F.flatten(F.transform(groups, lambda first, at: F.transform(F.slice(groups, at + 1, F.lit(most)), lambda last: part(first, last))))
+
+    fits = lambda x: F.length(digits(x["value"])).between(least, most) & x["value"].rlike(form)
+    if kind == "card":
+        return F.filter(F.flatten(F.transform(runs, parts)), lambda x: fits(x) & F.call_function("luhn_check", digits(x["value"])))
+    return F.filter(F.flatten(F.transform(runs, parts)), fits)
+
+
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -146,6 +200,8 @@ def features(kind: str, span: Column) -> list[Column]:
         before.rlike(CUES[kind]).cast("double"),
         before.rlike(HARMLESS_CUES).cast("double"),
         before.rlike(r"[A-Za-z0-9]$").cast("double"),
+        (F.lit(kind == "phone") & value.rlike(r"^\(?0")).cast("double"),
+        F.size(groups).cast("double"),
     ]
 
 
@@ -167,6 +223,9 @@ def made_up_examples(documents: DataFrame, key: str, text: str, count: int) -> D
     )
     near = F.array_join(F.slice("words", 1 + F.pmod(F.xxhash64("seed", "t.n"), F.greatest(F.size("words") - 3, F.lit(1))).cast("int"), 3), " ")
     made = each.select("seed", "t.kind", "t.label", F.concat(near, F.lit(" "), F.col("t.cue")).alias("before"), F.array_join(letters, "").alias("value"))
+    last = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda x: F.call_function("luhn_check", F.concat(digits(F.col("value")), x.cast("string"))))[0]
+    checked = F.when(F.col("value").endswith("%"), last).when(F.col("value").endswith("!"), (last + 1) % 10)
+    made = made.withColumn("value", F.when(checked.isNull(), F.col("value")).otherwise(F.concat(F.regexp_replace("value", "[%!]$", ""), checked.cast("string"))))
     return made.select("seed", "kind", "label", F.struct("value", F.right("before", F.lit(CONTEXT)).alias("before")).alias("span"))
 
 
@@ -179,11 +238,11 @@ def _tree_expression(node, inputs: Sequence[Column]) -> Column:
     return F.when(inputs[split.featureIndex()] <= float(split.threshold()), left).otherwise(right)
 
 
-Judge = Callable[[str, Column], Column]
+Judge = Callable[[str, Sequence[Column]], Column]
 
 
 def train_judge(documents: DataFrame, key: str, text: str, example_documents: int = EXAMPLE_DOCUMENTS) -> Judge | None:
-    """Fit the boosted trees; return a condition on (kind, span), or None if no document lends its words.
+    """Fit the boosted trees; return the score by (kind, features), null below the threshold, or None if no document lends its words.
 
     A third of the examples is held out. Each kind's threshold is the lowest
     score above which that third has a precision of ``LEAST_PRECISION``.
@@ -210,12 +269,12 @@ def train_judge(documents: DataFrame, key: str, text: str, example_documents: in
             if good / total >= LEAST_PRECISION:
                 thresholds[kind] = at / 100
 
-    def judge(kind: str, span: Column) -> Column:
+    def judge(kind: str, inputs: Sequence[Column]) -> Column:
         if kind not in thresholds:
-            return F.lit(False)
-        inputs = features(kind, span)
+            return F.lit(None).cast("double")
         margin = reduce(Column.__add__, (F.lit(float(weight)) * _tree_expression(root, inputs) for weight, root in trees))
-        return 1 / (1 + F.exp(-2 * margin)) >= thresholds[kind]
+        score = 1 / (1 + F.exp(-2 * margin))
+        return F.when(score >= thresholds[kind], score)
 
     return judge
 
@@ -226,8 +285,8 @@ def find_personal_data(
     """``key``, ``base`` and ``added``: spans (kind, start, end in characters) of each document row.
 
     ``base`` holds what the strict patterns find, ``added`` what the boosted
-    trees select among wider candidates that overlap none of those. Both are
-    sorted by kind in the order of ``KINDS``, then start. Null texts count as
+    trees select among wider candidates that overlap none of those, nor each
+    other. Both are sorted by kind in the order of ``KINDS``, then start. Null texts count as
     empty and have no spans. Repeated rows each get their row.
     """
     scratch_base(documents.sparkSession)
@@ -236,16 +295,40 @@ def find_personal_data(
     found = content.select(
         key,
         *(matches(F.col("_text"), STRICT[kind]).alias(f"_{kind}") for kind in KINDS),
-        *(matches(F.col("_text"), WIDE[kind]).alias(f"_wide_{kind}") for kind in KINDS if judge),
+        *(matches(F.col("_text"), pattern).alias(f"_wide_{kind}") for kind, pattern in (WIDE | {"numbers": NUMBERS}).items() if judge),
     )
     strict = found.withColumn("base", F.concat(*(_chosen(kind, f"_{kind}", valid) for kind in KINDS)))
     if judge is None:
         return strict.select(key, "base", F.slice("base", 1, 0).alias("added"))
 
-    def selected(kind: str, span: Column) -> Column:
-        return judge(kind, span) & ~F.exists("base", lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
+    def scored(kind: str) -> Column:
+        spans = F.col(f"_wide_{kind}") if kind in WIDE else number_parts(kind, F.col("_wide_numbers"))
+        free = F.filter(spans, lambda span: ~F.exists("base", lambda x: _overlap(x, span)))
+        known = F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.array(*features(kind, x)).alias("features")))
+        count = len(features(kind, F.col("_")))
 
-    return strict.select(key, "base", F.concat(*(_chosen(kind, f"_wide_{kind}", selected) for kind in KINDS)).alias("added"))
+        def rated(x: Column) -> Column:
+            return F.struct(judge(kind, [x["features"][k] for k in range(count)]).alias("score"), F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
+
+        return F.filter(F.transform(known, rated), lambda x: x["score"].isNotNull())
+
+    return strict.withColumn("_best", _best(F.concat(*(scored(kind) for kind in KINDS)))).select(
+        key, "base", F.concat(*(F.sort_array(_of_kind("_best", kind)) for kind in KINDS)).alias("added")
+    )
+
+
+def _overlap(one: Column, other: Column) -> Column:
+    return (one["start"] < other["end"]) & (other["start"] < one["end"])
+
+
+def _best(spans: Column) -> Column:
+    """Kind, start and end of the spans that overlap no better one; of about equal scores the longer span is better."""
+    rank = lambda x: F.struct(F.round(x["score"], 1).alias("about"), (x["end"] - x["start"]).alias("length"), x["score"].alias("score"), x.alias("span"))
+    ordered = F.transform(F.sort_array(F.transform(spans, rank), asc=False), lambda x: x["span"])
+    add = lambda done, x: F.when(F.exists(done, lambda y: _overlap(x, y)), done).otherwise(
+        F.concat(done, F.array(F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
+    )
+    return F.aggregate(ordered, F.array().cast("array<struct<kind: string, start: int, end: int>>"), add)
 
 
 def _chosen(kind: str, spans: str, condition: Callable[[str, Column], Column]) -> Column:

@@ -156,6 +156,18 @@ def test_strict_personal_data(documents):
     assert spans[10] == [(k, text.index(v), text.index(v) + len(v)) for k, v in expected.items()]
 
 
+def test_overlapping_numbers_are_told_apart(spark):
+    # Made-up numbers; the cards only pass the Luhn check.
+    wanted = {
+        1: ["4111111111111111", "5500005555555559"], 2: ["4111 1111 1111 1111"], 3: ["378282246310005"], 4: ["030 1234 5678"], 5: [],
+        6: ["10.137.223.9", "+1 (826) 555-0181"],
+    }
+    texts = {1: "paid 4111111111111111 5500005555555559 then", 2: "in 2024 4111 1111 1111 1111 was", 3: "with 378282246310005 today", 4: "please call 030 1234 5678 soon", 5: "on 2024-05-12 there were 4111111111111112 or 0300233469491448 of them", 6: "at +1 (826) 555-0181 10.137.223.9 now"}
+    rows = [*texts.items(), *((k, _sentence(k, 60)) for k in range(100, 300))]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string")).where("doc_id < 100").collect()
+    assert {r.doc_id: [texts[r.doc_id][x.start : x.end] for x in r.base + r.added] for r in found} == wanted
+
+
 def test_models_do_well_on_held_out_documents(spark, sf001):
     from aqilake.llm import queries
 
