@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aqilake.llm import decontamination, language_id, line_dedup, line_frequency, packing, pii, quality, simhash, substring_dedup, warc
+from aqilake.llm import (
+    decontamination, importance_resampling, language_id, line_dedup, line_frequency, packing, pii, quality, simhash,
+    substring_dedup, toxicity, warc,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +86,17 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without byte strings that occur elsewhere too."""
     found = substring_dedup.remove_repeated_strings(_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The weight of every document by its likeness to the benchmark, and the rank of the quarter drawn by it."""
+    drawn = importance_resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learned from four fifths of the labelled ones."""
+    held_out = _fold("doc_id", 5) == 0
+    scores = toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"), learn_from=~held_out)
+    toxic = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", toxic.alias("predicted"))
