@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Lifts the limit on the length of one string.
+ANY_LENGTH = {"maxStringLen": "2147483647"}
+# Shorter texts that can't be parsed are not JSON, rather than too large for a VARIANT.
+LEAST_LARGE = 1 << 20
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -30,29 +37,48 @@ def body_elements(v: Column | str) -> Column:
     )
 
 
-def body_records(body: Column | str) -> Column:
+def body_records(body: Column | str, fields: Sequence[str]) -> Column:
     """The records of a body as an array of VARIANT, as ``body_elements`` gives them.
 
-    A list that is too large to be parsed as one VARIANT is first split into the
-    texts of its elements.
+    A body too large for one VARIANT is split into its records first.  A record
+    that is itself too large keeps only ``fields``.
     """
     body = _col(body)
     parsed = parse_body(body)
-    return F.when(parsed.isNotNull(), body_elements(parsed)).otherwise(_parsed_each(F.from_json(body, "array<string>")))
+    return F.when(parsed.isNotNull(), body_elements(parsed)).otherwise(_parsed_each(_large_texts(body), fields))
 
 
-def list_field(body: Column | str, name: str) -> Column:
-    """The elements of the list in one field of a JSON object, however large; none if there is no such list."""
+def list_field(body: Column | str, name: str, fields: Sequence[str]) -> Column:
+    """The elements of the list in one field of a JSON object, however large, as in ``body_records``; none if there is no such list."""
     body = _col(body)
     parsed = parse_body(body)
     small = F.coalesce(F.try_variant_get(parsed, f"$.{name}", "array<variant>"), F.array().cast("array<variant>"))
-    large = F.from_json(body, f"struct<`{name}`: array<string>>")[name]
-    return F.when(parsed.isNotNull(), small).otherwise(_parsed_each(large))
+    large = F.from_json(body, f"struct<`{name}`: array<string>>", ANY_LENGTH)[name]
+    return F.when(parsed.isNotNull(), small).otherwise(_parsed_each(large, fields))
+
+
+def is_json(body: Column | str) -> Column:
+    """Whether the text is JSON, however large."""
+    body = _col(body)
+    large = (F.length(body) > LEAST_LARGE) & (_large_texts(body).isNotNull())
+    return F.coalesce(parse_body(body).isNotNull() | large, F.lit(False))
+
+
+def _large_texts(body: Column) -> Column:
+    """The elements of a JSON list, or an object by itself, as texts; null if the body is neither."""
+    whole = F.from_json(body, "map<string, string>", ANY_LENGTH)
+    return F.coalesce(F.from_json(body, "array<string>", ANY_LENGTH), F.when(whole.isNotNull(), F.array(body)))
+
+
+def _parsed_each(texts: Column, fields: Sequence[str]) -> Column:
+    layout = "struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">"
 
+    def parsed(text: Column) -> Column:
+        text = F.coalesce(text, F.lit("null"))
+        short = F.when(F.length(text) > LEAST_LARGE, F.try_parse_json(F.to_json(F.from_json(text, layout, ANY_LENGTH))))
+        return F.coalesce(F.try_parse_json(text), short)
 
-def _parsed_each(texts: Column) -> Column:
-    elements = F.transform(texts, lambda text: F.try_parse_json(F.coalesce(text, F.lit("null"))))
-    return F.coalesce(F.filter(elements, lambda v: v.isNotNull()), F.array().cast("array<variant>"))
+    return F.coalesce(F.filter(F.transform(texts, parsed), lambda v: v.isNotNull()), F.array().cast("array<variant>"))
 
 
 def get_string(v: Column | str, path: str) -> Column:

@@ -77,12 +77,20 @@ def alert_transitions(current: DataFrame, state: DataFrame, as_of: dt.datetime |
     )
 
 
-def upsert_alert_state(state: DataFrame, transitions: DataFrame) -> DataFrame:
-    """The state table after a step; locations without a forecast are untouched."""
-    cols = ["location_id", "in_alert", "alert_started_at", "last_forecast_aqi"]
-    new = transitions.select(*cols)
-    kept = state.select(*cols).join(new.select("location_id"), "location_id", "left_anti")
-    return kept.unionByName(new)
+STATE_COLUMNS = ["location_id", "in_alert", "alert_started_at", "last_forecast_aqi"]
+
+
+def state_changes(state: DataFrame, transitions: DataFrame) -> DataFrame:
+    """The states after a step that differ from the stored ones; other locations are untouched."""
+    return transitions.select(*STATE_COLUMNS).exceptAll(state.select(*STATE_COLUMNS))
+
+
+def latest_alert_state(initial: DataFrame, log: DataFrame) -> DataFrame:
+    """Each location's last logged state, or its initial one if it has none."""
+    start = F.to_timestamp(F.lit("0001-01-01 00:00:00"))
+    states = initial.select(*STATE_COLUMNS, start.alias("logged_at")).unionByName(log)
+    latest = states.groupBy("location_id").agg(F.max_by(F.struct(*STATE_COLUMNS), "logged_at").alias("s"))
+    return latest.select("s.*")
 
 
 def alert_messages(transitions: DataFrame, locations: DataFrame, as_of: dt.datetime | str | Column,

@@ -67,6 +67,24 @@ def training_features(daily: DataFrame) -> DataFrame:
     return frame.dropna(subset=FEATURES + ["target"])
 
 
+def horizon_features(daily: DataFrame, horizons: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Complete real rows with the maximum measured ``horizon`` calendar days later as the target."""
+    real = real_days(daily)
+    frame = feature_frame(real, with_target=False).dropna(subset=FEATURES)
+    ahead = frame.withColumn("horizon", F.explode(F.array(*map(F.lit, horizons)))).withColumn(
+        "target_date", F.date_add("date", F.col("horizon")))
+    later = real.select("location_id", F.col("date").alias("target_date"), F.col("max_aqi").cast("double").alias("target"))
+    return ahead.join(later.dropna(), ["location_id", "target_date"])
+
+
+def split_by_date(rows: DataFrame, fraction: float = 0.8) -> DataFrame:
+    """Flag rows ``in_train`` up to the given share of the target dates, and ``in_test`` after that."""
+    dates = sorted(r[0] for r in rows.select("target_date").distinct().collect())  # no more than the calendar has
+    last = dates[max(int(fraction * len(dates)), 1) - 1] if dates else None
+    in_train = F.col("target_date") <= F.lit(last)
+    return rows.select("*", in_train.alias("in_train"), (~in_train).alias("in_test"))
+
+
 def recent_real_days(daily: DataFrame, n: int = 10) -> DataFrame:
     """The last ``n`` real rows of each location, however old (a per-group top-k)."""
     w = Window.partitionBy("location_id").orderBy(F.col("date").desc())

@@ -87,10 +87,11 @@ def filter_pollutants(records: DataFrame, names: Sequence[str] | None = None) ->
     return records.filter(F.upper(name).isin(wanted))
 
 
-def normalize_current(records: DataFrame) -> DataFrame:
+def normalize_current(records: DataFrame, *more: Column | str) -> DataFrame:
     """Current-feed records to observation rows; unusable date or hour is skipped.
 
-    The feed's local wall-clock hour is stored as if it were UTC.
+    The feed's local wall-clock hour is stored as if it were UTC.  ``more``
+    columns of the records are added at the end.
     """
     r = F.col("record")
     day = parse_day(get_string(r, "$.DateObserved"))
@@ -104,6 +105,7 @@ def normalize_current(records: DataFrame) -> DataFrame:
         get_string(r, "$.Category.Name").alias("category"),
         get_string(r, "$.ParameterName").alias("pollutant"),
         to_compact_json(r).alias("raw_json"),
+        *more,
     )
     return rows.filter(F.col("timestamp_utc").isNotNull())
 
@@ -213,13 +215,14 @@ def ingest_report(normalized: DataFrame, inserted: DataFrame, locations: DataFra
     )
 
 
-def combine_observations(current: DataFrame, historical: DataFrame) -> DataFrame:
+def combine_observations(current: DataFrame, historical: DataFrame, *more: str) -> DataFrame:
     """One reading set from both feeds; the current feed wins on a shared key.
 
     ``current`` is normalised current-feed rows, ``historical`` normalised
-    historical rows.  Null-pollutant rows are all kept.
+    historical rows.  Null-pollutant rows are all kept.  ``more`` names further
+    columns of both to carry along.
     """
-    cols = ["location_id", "timestamp_utc", "aqi", "category", "pollutant"]
+    cols = ["location_id", "timestamp_utc", "aqi", "category", "pollutant", *more]
     cur = current.filter(F.col("aqi").isNotNull()).select(
         F.lit(0).alias("_rank"), F.lit("current").alias("source"),
         F.col("payload_id").alias("source_id"), "record_index", *cols,
@@ -233,12 +236,41 @@ def combine_observations(current: DataFrame, historical: DataFrame) -> DataFrame
     return first.select("source", "source_id", "record_index", *cols)
 
 
-def with_new_ids(rows: DataFrame, first_id: Column, order: Sequence[str]) -> DataFrame:
-    """Give rows ids above the stored ones, increasing in ``order``.
+# Ids of readings follow from their place in the landed bodies, so that the smallest id
+# of a key is its first arrival in whatever order the bodies are read.  Readings
+# stored before have sequence numbers below the first of these.
+FIRST_ID = {"current": 1 << 40, "historical": 1 << 62}
+RECORDS_PER_BODY = 1 << 24
 
-    The ids come from a range-partitioned sort, so they are unique and
-    follow arrival order without moving all rows to one task; callers stage
-    the result before it is used twice.
+
+def reading_id(feed: str, source_id: str, record_index: str = "record_index") -> Column:
+    """The id of a reading from its body's id and its position there."""
+    return F.lit(FIRST_ID[feed]) + F.col(source_id) * RECORDS_PER_BODY + F.col(record_index)
+
+
+def body_position(reading: str = "id", feed: str = "current") -> tuple[Column, Column]:
+    """Body id and position of a reading with such an id."""
+    at = F.col(reading) - FIRST_ID[feed]
+    return F.shiftright(at, RECORDS_PER_BODY.bit_length() - 1), (at % RECORDS_PER_BODY).cast("int")
+
+
+def _identity() -> Column:
+    """A reading's pollutant, or its own id if it has none, as nothing equals that."""
+    return F.when(F.col("pollutant").isNotNull(), F.concat(F.lit("p"), "pollutant")).otherwise(F.concat(F.lit("#"), F.col("id").cast("string")))
+
+
+def readings_to_insert(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Readings of ``new`` (with ids by ``reading_id``) to add to the stored ones.
+
+    The first of each key is added unless the key is stored.  A current-feed reading
+    is added all the same if its body came before that of the stored one: it is the
+    true first arrival, which every reader of the table then takes by its smaller id.
+    A reading that is stored itself is never added again.
     """
-    ordered = rows.orderBy(*order)
-    return ordered.withColumn("id", first_id + F.monotonically_increasing_id())
+    first = first_per_key(new.filter(F.col("aqi").isNotNull()), OBSERVATION_KEY, ["id"])
+    key = ["location_id", "timestamp_utc", "_identity"]
+    stored = within_time_range(existing, first).groupBy("location_id", "timestamp_utc", _identity().alias("_identity")).agg(
+        F.min("id").alias("_held"))
+    came_later = (F.col("_held") > F.col("id")) & F.col("_held").between(FIRST_ID["current"], FIRST_ID["historical"] - 1)
+    return first.withColumn("_identity", _identity()).join(stored, key, "left").filter(
+        F.col("_held").isNull() | came_later).select(*new.columns)

@@ -40,12 +40,7 @@ def seed_frame(spark: SparkSession, seeds: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, "id bigint, name string, latitude double, longitude double, _pos int")
 
 
-def seed_locations(existing: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Add each seed whose id is not stored; a repeated seed id uses its first entry."""
-    if "_pos" not in seeds.columns:
-        seeds = seeds.withColumn("_pos", F.lit(0))
+def new_locations(existing: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The seeds whose id is not stored; a repeated seed id uses its first entry."""
     first = seeds.groupBy("id").agg(F.min(F.struct("_pos", "name", "latitude", "longitude")).alias("s"))
-    new = first.select("id", "s.name", "s.latitude", "s.longitude").join(
-        existing.select("id"), "id", "left_anti"
-    )
-    return existing.select("id", "name", "latitude", "longitude").unionByName(new)
+    return first.select("id", "s.name", "s.latitude", "s.longitude").join(existing.select("id"), "id", "left_anti")

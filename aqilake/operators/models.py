@@ -138,6 +138,15 @@ def save_model(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def model_exists(path: str) -> bool:
+    """Whether a forest is saved at ``path``."""
+    try:
+        load_model(path)
+    except ModelNotFoundError:
+        return False
+    return True
+
+
 def load_model(path: str) -> PipelineModel:
     """Reload a saved forest; a missing model is an error."""
     try:
@@ -193,3 +202,22 @@ def forecast_next_day(serving: DataFrame, model: PipelineModel | BaselineModel,
         F.lit(model_name).alias("model_name"),
     )
     return out.filter(F.col("forecast_aqi").isNotNull())
+
+
+HORIZON_FORECAST = "location_id bigint, horizon int, target_date date, forecast_aqi int"
+HORIZON_SCORE = "horizon int, n_test bigint, persistence_mae double, forest_mae double"
+
+
+def forecast_ahead(model: PipelineModel, serving: DataFrame, horizon: int) -> DataFrame:
+    """Complete serving rows scored for the day ``horizon`` days after each location's last real date."""
+    return model.transform(serving).select(
+        "location_id", F.lit(horizon).alias("horizon"), F.date_add("date", horizon).alias("target_date"),
+        round_aqi("prediction").alias("forecast_aqi"))
+
+
+def score_horizon(model: PipelineModel, test: DataFrame, horizon: int) -> DataFrame:
+    """Mean absolute errors of the forest and of the last day's own maximum over held-out rows."""
+    return model.transform(test).agg(
+        F.lit(horizon).alias("horizon"), F.count(F.lit(1)).alias("n_test"),
+        F.avg(F.abs(F.col("target") - F.col("max_aqi"))).alias("persistence_mae"),
+        F.avg(F.abs(F.col("target") - F.col("prediction"))).alias("forest_mae"))

@@ -19,15 +19,15 @@ import datetime as dt
 from aqilake.operators import models
 from aqilake.plans import jobs
 from aqilake.session import build_session
-from aqilake.sources import TableStore
+from aqilake.sources import Warehouse
 from aqilake.streaming.alerts import run_alert_stream
-from aqilake.streaming.daily import run_daily_stream
+from aqilake.streaming.daily import run_daily_stream, run_window_stream
 from aqilake.streaming.ingest import run_ingest_stream
 
 JOBS = [
     "initialize", "ingest", "backfill-historical", "refresh-daily", "backfill-interpolation",
     "train-forest", "train-baseline", "forecast-and-alert", "hourly-cycle",
-    "stream-ingest", "stream-daily", "stream-alerts",
+    "stream-ingest", "stream-daily", "stream-daily-window", "stream-alerts",
 ]
 
 
@@ -51,7 +51,7 @@ def _parse_args(argv=None) -> argparse.Namespace:
 def main(argv=None) -> None:
     args = _parse_args(argv)
     spark = build_session(args.master, app_name=f"aqilake-{args.job}", **{"spark.ui.enabled": "false"})
-    store = TableStore(spark, args.source, args.warehouse)
+    store = Warehouse(spark, args.source, args.warehouse)
     as_of = dt.datetime.fromisoformat(args.as_of)
     model_path = args.model_path or f"{args.warehouse}/models/{'forest' if args.job != 'train-baseline' else 'baseline'}"
 
@@ -92,6 +92,9 @@ def main(argv=None) -> None:
     elif job == "stream-daily":
         path = args.stream_path or f"{args.source}/observations.parquet"
         print(f"daily table has {run_daily_stream(store, path, args.checkpoint).daily.count()} rows")
+    elif job == "stream-daily-window":
+        path = args.stream_path or f"{args.source}/current_payloads.parquet"
+        print(f"{run_window_stream(store, path, args.checkpoint).daily.count()} days so far")
     elif job == "stream-alerts":
         path = args.stream_path or f"{args.source}/forecasts.parquet"
         print(f"{run_alert_stream(store, path, args.checkpoint).events.count()} alert events so far")

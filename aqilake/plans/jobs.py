@@ -1,4 +1,4 @@
-"""End-to-end jobs over a :class:`~aqilake.sources.TableStore`.
+"""End-to-end jobs over a :class:`~aqilake.sources.Warehouse`.
 
 Each job reads the stored tables, computes its result set-based, stages the
 result once (cutting the lineage, so nothing is recomputed by later steps or
@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,11 @@ from aqilake import schemas
 from aqilake.functions import utc_date
 from aqilake.operators import alerts, daily, features, gaps, ingest, merge, models, quality, reports
 from aqilake.session import scratch_base
-from aqilake.sources import TableStore, current_records, parse_historical_payloads
+from aqilake.sources import (
+    Warehouse, current_records, historical_records, parse_historical_payloads, unreadable_payloads,
+)
+
+log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = dt.datetime(2026, 6, 14, 12, 0, tzinfo=dt.timezone.utc)
 
@@ -42,7 +47,6 @@ def default_seeds() -> list[tuple]:
 
 
 
-
 # -- ingest ---------------------------------------------------------------------------
 
 @dataclass
@@ -52,7 +56,7 @@ class IngestResult:
     rejected: int
 
 
-def normalized_current(store: TableStore, pollutants: Sequence[str] | None = None,
+def normalized_current(store: Warehouse, pollutants: Sequence[str] | None = None,
                        payloads: DataFrame | None = None) -> DataFrame:
     """Landed current payloads parsed, filtered and normalised.
 
@@ -65,59 +69,46 @@ def normalized_current(store: TableStore, pollutants: Sequence[str] | None = Non
     return ingest.normalize_current(records)
 
 
-def insert_current(store: TableStore, normalized: DataFrame, batch: str,
-                   exclude_batch: str | None = None) -> DataFrame:
-    """Insert accepted readings of ``normalized`` into observations; return them staged."""
-    locations = store.read("locations")
-    accepted, _ = ingest.split_rejected(normalized, locations)
-    existing = store.read("observations", exclude_batch=exclude_batch)
-    new = ingest.insert_observations(existing, accepted)
-    first_id = F.lit(store.next_id("observations", exclude_batch)).cast("long")
-    with_ids = ingest.with_new_ids(new, first_id, ["payload_id", "record_index"])
-    staged = store.stage(with_ids, "inserted")
-    store.append("inserted_readings", staged, batch)
-    store.append("observations", staged, batch)
-    return staged
-
-
-def ingest_current_observations(store: TableStore, pollutants: Sequence[str] | None = None,
-                                batch: str | None = None, payloads: DataFrame | None = None) -> IngestResult:
+def insert_readings(store: Warehouse, readings: DataFrame) -> DataFrame:
+    """Add the readings that the insert rule admits to the stored ones; return them staged."""
+    first_day = readings.agg(F.min(utc_date("timestamp_utc"))).first()[0]
+    inserted = store.stage(ingest.readings_to_insert(store.read("observations", since=first_day), readings), "inserted")
+    store.append("observations", inserted)
+    return inserted
+
+
+def insert_current(store: Warehouse, normalized: DataFrame) -> DataFrame:
+    """Insert accepted current-feed readings; return them staged."""
+    accepted, _ = ingest.split_rejected(normalized, store.read("locations"))
+    return insert_readings(store, accepted.withColumn("id", ingest.reading_id("current", "payload_id")))
+
+
+def ingest_current_observations(store: Warehouse, pollutants: Sequence[str] | None = None,
+                                payloads: DataFrame | None = None) -> IngestResult:
     """Hourly ingest: parse payloads, normalise, insert readings whose key is new.
 
     Unparsable bodies are skipped; null-index and unknown-location records
-    are rejected and counted.  The per-location report is staged next to
-    the inserted rows.
+    are rejected and counted.  A repeated run finds its readings stored and adds none.
     """
-    batch = batch or f"ingest-{uuid.uuid4().hex}"
     normalized = store.stage(normalized_current(store, pollutants, payloads), "normalized")
-    inserted = insert_current(store, normalized, batch, exclude_batch=batch)
+    inserted = insert_current(store, normalized)
     report = store.stage(ingest.ingest_report(normalized, inserted, store.read("locations")), "ingest-report")
     rejected = report.agg(F.sum("rejected")).first()[0] or 0
     return IngestResult(inserted, report, int(rejected))
 
 
-def normalized_historical(store: TableStore) -> DataFrame:
+def normalized_historical(store: Warehouse) -> DataFrame:
     """Historical records filtered to known locations and normalised."""
     records = parse_historical_payloads(store.read("historical_payloads"))
     return ingest.known_locations(ingest.normalize_historical(records), store.read("locations"))
 
 
-def ingest_new_payloads(store: TableStore) -> IngestResult:
-    """Ingest only payloads that no earlier call took in, and note them in the payload ledger.
-
-    The ledger is written last, and the batch is named after the number of
-    hourly batches in it. A call after a failed one therefore uses the same name and
-    replaces what that one had inserted.
-    """
-    ledger = store.read_delta("payload_ledger")
-    hourly = F.col("batch").startswith("hourly-")
-    done = ledger.filter(hourly).select("batch").distinct().count() if ledger is not None else 0
-    payloads = store.read("current_payloads")
-    if ledger is not None:
-        payloads = payloads.join(ledger.select("payload_id"), "payload_id", "left_anti")
+def ingest_new_payloads(store: Warehouse) -> IngestResult:
+    """Ingest only payloads that no earlier call took in, and note them in the payload ledger afterwards."""
+    payloads = store.read("current_payloads").join(store.read("payload_ledger"), "payload_id", "left_anti")
     taken = store.stage(payloads.select("payload_id").distinct(), "taken")
-    result = ingest_current_observations(store, batch=f"hourly-{done:010d}", payloads=payloads)
-    store.append("payload_ledger", taken, f"hourly-{done:010d}")
+    result = ingest_current_observations(store, payloads=payloads)
+    store.append("payload_ledger", taken)
     return result
 
 
@@ -128,54 +119,99 @@ class BackfillResult:
     missing_after: DataFrame
 
 
-def backfill_historical_observations(store: TableStore, start=quality.DEFAULT_START,
+def backfill_historical_observations(store: Warehouse, start=quality.DEFAULT_START,
                                      end=quality.DEFAULT_END) -> BackfillResult:
     """Repair pass: insert missing historical readings, rebuild every touched day,
     then recount missing days per location."""
-    batch = f"backfill-{uuid.uuid4().hex}"
-    norm = store.stage(normalized_historical(store), "historical")
-    existing = store.read("observations")
-    new = ingest.insert_observations(existing, norm, order=("request_id", "record_index"))
-    first_id = F.lit(store.next_id("observations")).cast("long")
-    with_ids = ingest.with_new_ids(new, first_id, ["request_id", "record_index"])
-    inserted = store.stage(with_ids, "inserted")
-    store.append("observations", inserted, batch)
-
+    historical = normalized_historical(store).withColumn("id", ingest.reading_id("historical", "request_id"))
+    inserted = insert_readings(store, store.stage(historical, "historical"))
     touched = store.stage(inserted.select("location_id", utc_date("timestamp_utc").alias("date")).distinct(),
                           "touched")
-    touched_obs = daily.observations_on_days(store.read("observations"), touched)
-    rebuilt = store.stage(daily.daily_aggregates(touched_obs), "rebuilt")
-    merged = daily.upsert_daily(store.read("daily_aggregates"), rebuilt)
-    table = store.replace("daily_aggregates", merged, touched=rebuilt.select("date"))
+    rebuilt = store.stage(daily.daily_aggregates(readings_on_days(store, touched)), "rebuilt")
+    table = merge_daily(store, rebuilt)
     missing = quality.missing_days_by_location(quality.missing_dates(table, store.read("locations"), start, end))
     result = rebuilt.select(*daily.DAILY_KEY, *daily.MEASURES, F.lit(False).alias("is_interpolated"))
     return BackfillResult(result, inserted, store.stage(missing, "missing-after"))
 
 
+@dataclass
+class RebuildResult:
+    daily: DataFrame
+    observations: DataFrame
+    quarantine: DataFrame
+    counts: DataFrame
+    store: Warehouse
+
+
+def rebuild_daily_history(store: Warehouse, max_gap_days: int = gaps.MAX_GAP_DAYS) -> RebuildResult:
+    """Rebuild readings and the daily table from the landed bodies of both feeds, as after a parser fix.
+
+    The rebuilt tables go to a warehouse of their own, beside a quarantine of bodies that are not JSON and a count of
+    each feed's records, for review before they take the place of the stored ones.
+    """
+    rebuilt = Warehouse(store.spark, None, store.scratch("rebuilt"))
+    locations = store.read("locations")
+    bodies = {"current": (store.read("current_payloads"), "payload_id"),
+              "historical": (store.read("historical_payloads"), "request_id")}
+    for feed, (payloads, key) in bodies.items():
+        rebuilt.append("quarantine", unreadable_payloads(payloads, key, feed))
+
+    current = ingest.normalize_current(current_records(bodies["current"][0]))
+    historical = ingest.normalize_historical(parse_historical_payloads(bodies["historical"][0]))
+    both = ingest.known_locations(ingest.combine_observations(current, historical, "raw_json"), locations)
+    is_current = F.col("source") == "current"
+    number = F.when(is_current, ingest.reading_id("current", "source_id")).otherwise(ingest.reading_id("historical", "source_id"))
+    rebuilt.append("observations", both.withColumn("id", number))
+    observations = rebuilt.read("observations")
+
+    real = rebuilt.stage(daily.daily_rollup(observations).withColumn("is_interpolated", F.lit(False)), "real-days")
+    table = rebuilt.replace_dates("daily_aggregates", real.unionByName(gaps.interpolate_gaps(real, max_gap_days)))
+
+    read = current_records(bodies["current"][0]).select(F.lit("current").alias("feed")).unionAll(
+        historical_records(bodies["historical"][0]).select(F.lit("historical").alias("feed")))
+    kept = observations.select(F.when(F.col("id") < ingest.FIRST_ID["historical"], "current").otherwise("historical").alias("feed"))
+    tally = reduce(DataFrame.unionByName, (
+        rows.groupBy("feed").agg(*(F.count(F.lit(1) if name == own else F.lit(None)).alias(name) for name in ("read", "kept", "unreadable_bodies")))
+        for own, rows in (("read", read), ("kept", kept), ("unreadable_bodies", rebuilt.read("quarantine")))))
+    totals = tally.groupBy("feed").agg(*(F.sum(name).alias(name) for name in ("read", "kept", "unreadable_bodies")))
+    rebuilt.append("feed_counts", totals.withColumn("rejected", F.col("read") - F.col("kept")))
+    return RebuildResult(table, observations, rebuilt.read("quarantine"), rebuilt.read("feed_counts"), rebuilt)
+
+
 # -- daily table ----------------------------------------------------------------------
 
-def daily_table(store: TableStore) -> DataFrame:
+def daily_table(store: Warehouse) -> DataFrame:
     """The stored daily table with the estimate flag read as the data model defines it
     (null, from rows written before the flag existed, means false)."""
     return daily.ensure_interpolated_flag(store.read("daily_aggregates"))
 
 
-def refresh_daily_aggregates(store: TableStore, as_of=DEFAULT_AS_OF, days: int = 2,
+def readings_on_days(store: Warehouse, touched: DataFrame) -> DataFrame:
+    """Stored readings of the (location, date) pairs in ``touched``; partitions of earlier days are not read."""
+    first_day = touched.agg(F.min("date")).first()[0]
+    return daily.observations_on_days(store.read("observations", since=first_day), touched)
+
+
+def merge_daily(store: Warehouse, fresh: DataFrame) -> DataFrame:
+    """Put fresh aggregates (staged by the caller) in place of the stored rows of their location and date."""
+    first_day = fresh.agg(F.min("date")).first()[0]
+    stored = store.read("daily_aggregates", since=first_day).join(fresh.select("date").distinct(), "date", "left_semi")
+    return store.replace_dates("daily_aggregates", daily.upsert_daily(stored, fresh))
+
+
+def refresh_daily_aggregates(store: Warehouse, as_of=DEFAULT_AS_OF, days: int = 2,
                              align_to_day: bool = False) -> DataFrame:
     """Hourly roll-up of recent readings of known locations, upserted by day."""
-    recent = daily.recent_observations(store.read("observations"), as_of, days, align_to_day)
+    readings = store.read("observations", since=daily.recent_cutoff(as_of, days).date())
+    recent = daily.recent_observations(readings, as_of, days, align_to_day)
     recent = ingest.known_locations(recent, store.read("locations"))
-    fresh = store.stage(daily.daily_aggregates(recent), "fresh")
-    merged = daily.upsert_daily(store.read("daily_aggregates"), fresh)
-    store.replace("daily_aggregates", merged, touched=fresh.select("date"))
+    merge_daily(store, store.stage(daily.daily_aggregates(recent), "fresh"))
     return daily_table(store)
 
 
-def upsert_daily_aggregates(store: TableStore) -> DataFrame:
+def upsert_daily_aggregates(store: Warehouse) -> DataFrame:
     """Merge a full re-aggregation of the observations into the daily table."""
-    fresh = store.stage(daily.daily_aggregates(store.read("observations")), "fresh")
-    merged = daily.upsert_daily(store.read("daily_aggregates"), fresh)
-    store.replace("daily_aggregates", merged, touched=fresh.select("date"))
+    merge_daily(store, store.stage(daily.daily_aggregates(store.read("observations")), "fresh"))
     return daily_table(store)
 
 
@@ -186,19 +222,19 @@ class InterpolationResult:
     report: DataFrame
 
 
-def backfill_interpolation(store: TableStore, max_gap_days: int = gaps.MAX_GAP_DAYS) -> InterpolationResult:
+def backfill_interpolation(store: Warehouse, max_gap_days: int = gaps.MAX_GAP_DAYS) -> InterpolationResult:
     """Add flagged linear estimates for short gaps where no row exists yet."""
     current = store.read("daily_aggregates")
     report = store.stage(gaps.interpolation_report(current, max_gap_days), "interpolation-report")
     estimates = store.stage(gaps.new_estimates(current, max_gap_days), "estimates")
-    merged = daily.insert_missing_days(store.read("daily_aggregates"), estimates)
-    store.replace("daily_aggregates", merged, touched=estimates.select("date"))
+    stored = current.join(estimates.select("date").distinct(), "date", "left_semi")
+    store.replace_dates("daily_aggregates", daily.insert_missing_days(stored, estimates))
     return InterpolationResult(estimates, daily_table(store), report)
 
 
 # -- models ---------------------------------------------------------------------------
 
-def model_folder(store: TableStore, kind: str, **params) -> str:
+def model_folder(store: Warehouse, kind: str, **params) -> str:
     """The model location for the store's present real days and one parameter set.
 
     Training saves there and forecasting loads from there. The name holds a
@@ -217,7 +253,7 @@ class ForestTraining:
     model: models.PipelineModel | None
 
 
-def train_forest_model(store: TableStore, model_path: str, num_trees: int = 100, seed: int = 42,
+def train_forest_model(store: Warehouse, model_path: str, num_trees: int = 100, seed: int = 42,
                        max_depth: int = 10, fraction: float = 0.8, min_rows: int = 20) -> ForestTraining:
     """Build features from real days, split, score the lag baseline, fit and save the forest."""
     frame = store.stage(features.training_features(store.read("daily_aggregates")), "features")
@@ -243,18 +279,40 @@ def train_forest_model(store: TableStore, model_path: str, num_trees: int = 100,
     return ForestTraining(summary, model)
 
 
-def ensure_forest(store: TableStore, model_path: str, **params) -> models.PipelineModel:
-    """Load the saved forest, training and saving it first when none exists yet."""
-    try:
-        return models.load_model(model_path)
-    except models.ModelNotFoundError:
-        trained = train_forest_model(store, model_path, **params)
-        if trained.model is None:
-            raise
-        return models.load_model(model_path)
+@dataclass
+class HorizonForecasts:
+    forecasts: DataFrame
+    scores: DataFrame
 
 
-def train_baseline_model(store: TableStore, model_path: str, strategy: str = "persistence") -> DataFrame:
+def forecast_horizons(store: Warehouse, model_path: str, horizons: Sequence[int] = (1, 2, 3), fraction: float = 0.8,
+                      num_trees: int = 100, seed: int = 42) -> HorizonForecasts:
+    """Forecast each known location's maximum several days ahead, with a forest per horizon.
+
+    Each forest learns from the first ``fraction`` of the dates and is scored on the later ones,
+    beside persistence.  It is saved under ``model_path``.  Without rows to learn from, it says so and gives no forecast.
+    """
+    frame = store.stage(features.horizon_features(store.read("daily_aggregates"), horizons), "horizon-features")
+    serving = store.stage(serving_rows(store).dropna(subset=features.FEATURES), "serving")
+    forecasts, scores = [], []
+    for horizon in horizons:
+        rows = features.split_by_date(frame.filter(F.col("horizon") == horizon), fraction)
+        train = rows.filter("in_train")
+        if train.limit(1).count() == 0:
+            log.warning("No pairs of real days %d apart: no forecast for that horizon.", horizon)
+            continue
+        model = models.train_forest(train, num_trees, seed)
+        models.save_model(model, f"{model_path}/horizon-{horizon}")
+        scores.append(models.score_horizon(model, rows.filter("in_test"), horizon))
+        forecasts.append(models.forecast_ahead(model, serving, horizon))
+    if not forecasts:
+        spark = store.spark
+        return HorizonForecasts(spark.createDataFrame([], models.HORIZON_FORECAST), spark.createDataFrame([], models.HORIZON_SCORE))
+    return HorizonForecasts(store.stage(reduce(DataFrame.unionByName, forecasts), "horizon-forecasts"),
+                            store.stage(reduce(DataFrame.unionByName, scores), "horizon-scores"))
+
+
+def train_baseline_model(store: Warehouse, model_path: str, strategy: str = "persistence") -> DataFrame:
     """Fit a baseline on real rows and save it; nothing is saved without real rows."""
     real = daily.real_days(store.read("daily_aggregates"))
     model = models.fit_baseline(real, strategy)
@@ -266,52 +324,61 @@ def train_baseline_model(store: TableStore, model_path: str, strategy: str = "pe
     return means
 
 
-def serving_rows(store: TableStore, n: int = 10) -> DataFrame:
+def serving_rows(store: Warehouse, n: int = 10) -> DataFrame:
     """Serving features of known locations."""
     serving = features.serving_features(store.read("daily_aggregates"), n)
     return ingest.known_locations(serving, store.read("locations"))
 
 
-def forecast_persistence(store: TableStore) -> DataFrame:
+def forecast_persistence(store: Warehouse) -> DataFrame:
     return models.forecast_next_day(serving_rows(store), models.BaselineModel("persistence", None),
                                     models.PERSISTENCE_MODEL_NAME)
 
 
-def forecast_mean(store: TableStore) -> DataFrame:
+def forecast_mean(store: Warehouse) -> DataFrame:
     """Next-day forecast of each known location by its mean real daily maximum."""
     model = models.fit_baseline(daily.real_days(store.read("daily_aggregates")), "mean")
     return models.forecast_next_day(serving_rows(store), model, models.MEAN_MODEL_NAME)
 
 
-def forecast_forest(store: TableStore, model: models.PipelineModel) -> DataFrame:
+def forecast_forest(store: Warehouse, model: models.PipelineModel) -> DataFrame:
     return models.forecast_next_day(serving_rows(store), model, models.FOREST_MODEL_NAME)
 
 
 # -- forecasts and alerts ---------------------------------------------------------------
 
-def write_forecasts(store: TableStore, new: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def write_forecasts(store: Warehouse, new: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Upsert a run's forecasts (staged by the caller), rewriting only the target dates they touch."""
-    merged = merge.upsert_forecasts(store.read("forecasts"), new, as_of)
-    return store.replace("forecasts", merged, touched=new.select("target_date"))
+    first_day = new.agg(F.min("target_date")).first()[0]
+    stored = store.read("forecasts", since=first_day).join(new.select("target_date").distinct(), "target_date", "left_semi")
+    return store.replace_dates("forecasts", merge.upsert_forecasts(stored, new, as_of))
 
 
-def queue_messages(store: TableStore, transitions: DataFrame, as_of=DEFAULT_AS_OF,
+def queue_messages(store: Warehouse, transitions: DataFrame, as_of=DEFAULT_AS_OF,
                    threshold: int = alerts.THRESHOLD) -> DataFrame:
     """Append the step's alert and all-clear messages not yet in the outbox."""
     messages = store.stage(alerts.alert_messages(transitions, store.read("locations"), as_of, threshold), "messages")
     fresh = alerts.new_messages(messages, store.read("alert_outbox"))
-    store.append("alert_outbox", fresh, f"outbox-{uuid.uuid4().hex}")
+    store.append("alert_outbox", fresh)
     return messages
 
 
-def advance_alerts(store: TableStore, current: DataFrame, as_of=DEFAULT_AS_OF,
-                   threshold: int = alerts.THRESHOLD, write: bool = True) -> DataFrame:
-    """One state-machine step: outbox first, then the new alert state."""
-    transitions = store.stage(alerts.alert_transitions(current, store.read("alert_state"), as_of, threshold),
-                              "transitions")
-    if write:
-        queue_messages(store, transitions, as_of, threshold)
-        store.replace("alert_state", alerts.upsert_alert_state(store.read("alert_state"), transitions))
+def alert_state(store: Warehouse) -> DataFrame:
+    """The present alert state of every location that has one."""
+    return alerts.latest_alert_state(store.read("alert_state"), store.read("alert_log"))
+
+
+def advance_alerts(store: Warehouse, current: DataFrame, as_of=DEFAULT_AS_OF,
+                   threshold: int = alerts.THRESHOLD) -> DataFrame:
+    """One state-machine step: messages go to the outbox first, then changed states to the log.
+
+    Nothing is overwritten, so a step that fails leaves every alert as it was.
+    """
+    state = alert_state(store)
+    transitions = store.stage(alerts.alert_transitions(current, state, as_of, threshold), "transitions")
+    queue_messages(store, transitions, as_of, threshold)
+    changed = store.stage(alerts.state_changes(state, transitions), "changed-states")
+    store.append("alert_log", changed.withColumn("logged_at", F.current_timestamp()))
     return transitions
 
 
@@ -322,7 +389,7 @@ class ForecastRun:
     forecasts: DataFrame | None
 
 
-def forecast_and_alert(store: TableStore, as_of=DEFAULT_AS_OF, threshold: int = alerts.THRESHOLD,
+def forecast_and_alert(store: Warehouse, as_of=DEFAULT_AS_OF, threshold: int = alerts.THRESHOLD,
                        model_name: str = models.PERSISTENCE_MODEL_NAME,
                        model: models.PipelineModel | models.BaselineModel | None = None) -> ForecastRun:
     """Forecast each location's next day, upsert forecasts, advance alerts, queue messages.
@@ -354,7 +421,7 @@ class CycleResult:
     staleness: DataFrame
 
 
-def hourly_cycle(store: TableStore, as_of=DEFAULT_AS_OF, threshold: int = alerts.THRESHOLD,
+def hourly_cycle(store: Warehouse, as_of=DEFAULT_AS_OF, threshold: int = alerts.THRESHOLD,
                  model_name: str = models.PERSISTENCE_MODEL_NAME,
                  model: models.PipelineModel | models.BaselineModel | None = None) -> CycleResult:
     """One whole pass: ingest landed payloads, refresh recent days, forecast, alert.
@@ -370,7 +437,7 @@ def hourly_cycle(store: TableStore, as_of=DEFAULT_AS_OF, threshold: int = alerts
 
 # -- tables ---------------------------------------------------------------------------
 
-def initialize_tables(store: TableStore) -> DataFrame:
+def initialize_tables(store: Warehouse) -> DataFrame:
     """Make sure the five stored tables exist with their fixed schemas.
 
     Absent tables are created empty; daily rows without a flag get false.
@@ -380,13 +447,12 @@ def initialize_tables(store: TableStore) -> DataFrame:
     for name in schemas.STORED_TABLES:
         existed = store.exists(name)
         if not existed:
-            store.replace(name, store.read(name))
+            store.append(name, store.read(name))
         elif name == "daily_aggregates":
             current = store.read(name)
-            unflagged = store.stage(current.filter(F.col("is_interpolated").isNull()).select("date").distinct(),
-                                    "unflagged-dates")
-            if unflagged.limit(1).count() > 0:
-                store.replace(name, daily.ensure_interpolated_flag(current), touched=unflagged)
+            unflagged = current.filter(F.col("is_interpolated").isNull()).select("date").distinct()
+            dates = current.join(unflagged, "date", "left_semi")
+            store.replace_dates(name, daily.ensure_interpolated_flag(dates))
         rows.append((name, existed))
     spark = store.spark
     flags = spark.createDataFrame(rows, "table_name string, existed boolean")
@@ -394,8 +460,9 @@ def initialize_tables(store: TableStore) -> DataFrame:
     return flags.join(counts, "table_name").select("table_name", "existed", "row_count")
 
 
-def seed_locations(store: TableStore, seeds: Sequence[tuple] | None = None) -> DataFrame:
-    """Add seed locations whose id is not stored yet, and store the table."""
+def seed_locations(store: Warehouse, seeds: Sequence[tuple] | None = None) -> DataFrame:
+    """Add seed locations whose id is not stored yet, and return the table."""
     seeds = default_seeds() if seeds is None else seeds
-    table = merge.seed_locations(store.read("locations"), merge.seed_frame(store.spark, seeds))
-    return store.replace("locations", table)
+    new = merge.new_locations(store.read("locations"), merge.seed_frame(store.spark, seeds))
+    store.append("locations", store.stage(new, "seeds"))
+    return store.read("locations")

@@ -2,11 +2,13 @@
 
 Each ``<query>.sql`` file beside this module states one query's result in
 portable SQL (DuckDB dialect), with the tables registered as views under
-their names.  The test suite runs them against the Spark results.
+their names.  ``{name}`` in a statement stands for the result of another one.
+The test suite runs them against the Spark results.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -16,4 +18,8 @@ def oracle_queries() -> dict[str, str]:
     for item in sorted(resources.files(__name__).iterdir(), key=lambda p: p.name):
         if item.name.endswith(".sql"):
             out[item.name[:-4]] = item.read_text()
+    for name, text in out.items():
+        for other in re.findall(r"\{([a-z]\w+)\}", text):
+            text = text.replace(f"{{{other}}}", f"({out[other]})")
+        out[name] = text
     return out

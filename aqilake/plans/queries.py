@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from aqilake.operators import alerts, daily, features, gaps, ingest, models, quality, reports
 from aqilake.plans import jobs
 from aqilake.sources import (
-    TableStore,
+    Warehouse,
     current_records,
     parse_current_payloads as parse_current,
     parse_historical_payloads as parse_historical,
     read_table,
 )
 from aqilake.streaming.alerts import run_alert_stream
-from aqilake.streaming.daily import run_daily_stream
+from aqilake.streaming.daily import run_daily_stream, run_window_stream
 from aqilake.streaming.ingest import run_ingest_stream
 
 AS_OF = jobs.DEFAULT_AS_OF
@@ -35,14 +35,22 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore.for_run(spark, root)
+def _store(spark: SparkSession, root: str) -> Warehouse:
+    return Warehouse.for_run(spark, root)
 
 
-def _forest_path(store: TableStore) -> str:
+def _forest_path(store: Warehouse) -> str:
     return jobs.model_folder(store, "forest", num_trees=100, seed=42, max_depth=10)
 
 
+def _trained_forest(store: Warehouse) -> models.PipelineModel:
+    """Run the training job unless its model for these days is saved already; then load it as a forecasting run does."""
+    path = _forest_path(store)
+    if not models.model_exists(path):
+        jobs.train_forest_model(store, path)
+    return models.load_model(path)
+
+
 # -- payloads and ingest ----------------------------------------------------------------
 
 def parse_current_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -135,6 +143,11 @@ def backfill_historical_observations(spark: SparkSession, root: str) -> DataFram
     return jobs.backfill_historical_observations(_store(spark, root)).rebuilt
 
 
+def rebuild_daily_history(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild readings and days from the landed bodies of both feeds and return the rebuilt daily table."""
+    return jobs.rebuild_daily_history(_store(spark, root)).daily
+
+
 # -- daily table ------------------------------------------------------------------------
 
 def daily_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -162,6 +175,11 @@ def stream_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     return run_daily_stream(_store(spark, root), f"{root}/observations.parquet").daily
 
 
+def stream_daily_window(spark: SparkSession, root: str) -> DataFrame:
+    """Roll the landed payloads up by day as a stream, each reading counted once, and return all days."""
+    return run_window_stream(_store(spark, root), f"{root}/current_payloads.parquet").daily
+
+
 def ensure_interpolated_flag(spark: SparkSession, root: str) -> DataFrame:
     """Daily rows with a definite estimate flag (null becomes false)."""
     return daily.ensure_interpolated_flag(_t(spark, root, "daily_aggregates"))
@@ -336,7 +354,7 @@ def mean_forecast(spark: SparkSession, root: str) -> DataFrame:
 def train_baseline_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the mean baseline; return each location's fitted mean."""
     store = _store(spark, root)
-    return jobs.train_baseline_model(store, f"{store.warehouse}/models/baseline-mean", "mean")
+    return jobs.train_baseline_model(store, f"{store.folder}/models/baseline-mean", "mean")
 
 
 def train_forest_model(spark: SparkSession, root: str) -> DataFrame:
@@ -348,7 +366,7 @@ def train_forest_model(spark: SparkSession, root: str) -> DataFrame:
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Test-set error of the saved forest beside the lag1 baseline."""
     store = _store(spark, root)
-    model = jobs.ensure_forest(store, _forest_path(store))
+    model = _trained_forest(store)
     split = store.stage(features.train_test_split(features.training_features(store.read("daily_aggregates"))),
                         "split")
     return models.compare_models(model, split.filter("in_test"))
@@ -367,10 +385,16 @@ def forecast_next_day_mean(spark: SparkSession, root: str) -> DataFrame:
 def forecast_next_day_forest(spark: SparkSession, root: str) -> DataFrame:
     """Next-day forecast of each known location with the saved random forest."""
     store = _store(spark, root)
-    model = jobs.ensure_forest(store, _forest_path(store))
+    model = _trained_forest(store)
     return jobs.forecast_forest(store, model)
 
 
+def forecast_three_days(spark: SparkSession, root: str) -> DataFrame:
+    """Train a forest per horizon and forecast each known location one, two and three days ahead."""
+    store = _store(spark, root)
+    return jobs.forecast_horizons(store, f"{store.folder}/models/horizons").forecasts
+
+
 def upsert_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Upsert this run's persistence forecasts and return the whole forecasts table."""
     store = _store(spark, root)
@@ -421,7 +445,7 @@ def upsert_alert_state(spark: SparkSession, root: str) -> DataFrame:
     store = _store(spark, root)
     current = alerts.latest_model_forecasts(store.read("forecasts"))
     jobs.advance_alerts(store, current, AS_OF)
-    return store.read("alert_state")
+    return jobs.alert_state(store)
 
 
 def alert_history(spark: SparkSession, root: str) -> DataFrame:
@@ -442,7 +466,7 @@ def forecast_and_alert(spark: SparkSession, root: str) -> DataFrame:
 def forecast_and_alert_forest(spark: SparkSession, root: str) -> DataFrame:
     """Run the forecast-and-alert job with the saved random forest and return its alert transitions."""
     store = _store(spark, root)
-    model = jobs.ensure_forest(store, _forest_path(store))
+    model = _trained_forest(store)
     run = jobs.forecast_and_alert(store, AS_OF, model_name=models.FOREST_MODEL_NAME, model=model)
     return run.transitions.select("location_id", "target_date", "forecast_aqi",
                                   F.lit(models.FOREST_MODEL_NAME).alias("model_name"), "event", "in_alert",

@@ -81,8 +81,9 @@ ALERT_OUTBOX = T.StructType([
 # Payload ids a continuous ingest has already processed.
 PAYLOAD_LEDGER = T.StructType([T.StructField("payload_id", T.LongType())])
 
-# Per-batch counts of a continuous ingest.
+# Counts of each micro-batch of a continuous ingest.
 INGEST_COUNTS = T.StructType([
+    T.StructField("batch", T.StringType()),
     T.StructField("location_id", T.LongType()),
     T.StructField("fetched", T.LongType()),
     T.StructField("inserted", T.LongType()),
@@ -90,17 +91,27 @@ INGEST_COUNTS = T.StructType([
     T.StructField("rejected", T.LongType()),
 ])
 
-# Readings an ingest run inserted, with the payload position they came from.
-INSERTED_READINGS = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("payload_id", T.LongType()),
-    T.StructField("record_index", T.IntegerType()),
+# Every change of a location's alert state; the latest one holds.
+ALERT_LOG = T.StructType([*ALERT_STATE.fields, T.StructField("logged_at", T.TimestampType())])
+
+# Daily roll-up of a continuous ingest by itself.
+DAILY_WINDOW = T.StructType(DAILY_AGGREGATES.fields[:-1])
+
+# Landed bodies that are not JSON.
+QUARANTINE = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("source_id", T.LongType()),
     T.StructField("location_id", T.LongType()),
-    T.StructField("timestamp_utc", T.TimestampType()),
-    T.StructField("aqi", T.IntegerType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("pollutant", T.StringType()),
-    T.StructField("raw_json", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
+# What became of each feed's records in a rebuild.
+FEED_COUNTS = T.StructType([
+    T.StructField("feed", T.StringType()),
+    T.StructField("read", T.LongType()),
+    T.StructField("kept", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("unreadable_bodies", T.LongType()),
 ])
 
 # Every table a job may read, by name.
@@ -116,7 +127,10 @@ TABLES = {
     "alert_outbox": ALERT_OUTBOX,
     "payload_ledger": PAYLOAD_LEDGER,
     "ingest_counts": INGEST_COUNTS,
-    "inserted_readings": INSERTED_READINGS,
+    "alert_log": ALERT_LOG,
+    "daily_window": DAILY_WINDOW,
+    "quarantine": QUARANTINE,
+    "feed_counts": FEED_COUNTS,
 }
 
 # The five stored tables the application maintains.

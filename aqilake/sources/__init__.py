@@ -6,10 +6,12 @@ from aqilake.sources.payloads import (
     historical_records,
     parse_current_payloads,
     parse_historical_payloads,
+    unreadable_payloads,
 )
-from aqilake.sources.tables import TableStore, empty_frame, read_parquet, read_table
+from aqilake.sources.tables import Warehouse, empty_frame, read_parquet, read_table
 
 __all__ = [
-    "TableStore", "empty_frame", "read_parquet", "read_table", "current_records",
+    "Warehouse", "empty_frame", "read_parquet", "read_table", "current_records",
     "distinct_payloads", "historical_records", "parse_current_payloads", "parse_historical_payloads",
+    "unreadable_payloads",
 ]

@@ -9,9 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aqilake.functions import body_records, get_int, get_string, list_field, to_compact_json
+from aqilake.functions import body_records, get_int, get_string, is_json, list_field, to_compact_json
 from aqilake.session import apply_job_settings
 
+# What is kept of a record that is too large to be held whole.
+CURRENT_FIELDS = ["DateObserved", "HourObserved", "LocalTimeZone", "ReportingArea", "StateCode", "Latitude", "Longitude",
+                  "ParameterName", "AQI", "Category"]
+HISTORICAL_FIELDS = ["state_code", "county_code", "site_number", "parameter_code", "parameter", "sample_duration_code",
+                     "date_local", "units_of_measure", "arithmetic_mean", "aqi", "local_site_name"]
+
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
     """Drop payloads that landed twice (same ``payload_id``, identical row)."""
@@ -35,7 +41,7 @@ def current_records(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
         "payload_id",
         "location_id",
         "fetched_at",
-        F.posexplode(body_records("body")).alias("record_index", "record"),
+        F.posexplode(body_records("body", CURRENT_FIELDS)).alias("record_index", "record"),
     )
 
 
@@ -53,7 +59,7 @@ def historical_records(payloads: DataFrame) -> DataFrame:
     return payloads.select(
         "request_id",
         "location_id",
-        F.posexplode(list_field("body", "Data")).alias("record_index", "record"),
+        F.posexplode(list_field("body", "Data", HISTORICAL_FIELDS)).alias("record_index", "record"),
     )
 
 
@@ -71,3 +77,10 @@ def parse_historical_payloads(payloads: DataFrame) -> DataFrame:
         get_int(r, "$.aqi").alias("aqi"),
         to_compact_json(r).alias("raw_json"),
     )
+
+
+def unreadable_payloads(payloads: DataFrame, key: str, feed: str) -> DataFrame:
+    """Bodies that are not JSON, once each, with their feed and id."""
+    apply_job_settings(payloads.sparkSession)
+    return payloads.filter(~is_json("body")).groupBy(F.lit(feed).alias("feed"), F.col(key).alias("source_id")).agg(
+        F.any_value("location_id").alias("location_id"), F.any_value("body").alias("body"))

@@ -1,31 +1,22 @@
-"""Typed access to the stored tables, and the write rules of the jobs.
-
-A :class:`TableStore` pairs a read-only landing folder (one Parquet dataset
-per table, ``<source>/<name>.parquet``) with a writable warehouse folder.
-Writes never touch the landing folder:
-
-* append-only tables (observations, the alert outbox) gain a ``delta``
-  folder with one partition per write batch, so a retried batch replaces
-  its own output instead of adding it twice;
-* date-partitioned tables (daily aggregates, forecasts) get a ``base``
-  folder in the warehouse.  A job writes only the dates it touched; those
-  partitions shadow the landing copy's rows of the same dates, so a job
-  never copies history it did not change.
-* a full rewrite (alert state, locations) goes to a new folder, which
-  becomes the table once it is complete.  A write that fails on the way
-  leaves the former contents in force.
-
-Reads combine the two: the warehouse base over the landing copy (else an
-empty frame with the fixed schema) plus any appended rows.
+"""The stored tables: ordinary Parquet tables in one warehouse folder.
+
+A :class:`Warehouse` belongs to one deployment and starts from a read-only
+dataset folder (``<source>/<name>.parquet``):
+
+* appended tables (readings, locations, the outbox, logs) keep their first rows in the
+  source and add new files in the warehouse.  New readings are partitioned by day.
+* dated tables (daily aggregates, forecasts) are copied into the warehouse, partitioned by
+  month, when a job first writes to them.  From then on jobs overwrite the months they change.
+
+Rows to write are staged first, so that a job that fails before or while computing them
+leaves the tables as they are, and running it again completes the work.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 import uuid
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aqilake import schemas
+from aqilake.functions import ts_literal, utc_date
 from aqilake.session import apply_job_settings, new_run_folder
 
-# Partition column of each rewritten table whose jobs replace only touched dates.
-PARTITION_COLUMNS = {"daily_aggregates": "date", "forecasts": "target_date"}
-
-# Append-only tables whose new rows take ids above the stored ones.
-ID_TABLES = {"observations"}
+# Tables whose jobs replace the rows of whole dates, with their date column.
+DATED_TABLES = {"daily_aggregates": "date", "forecasts": "target_date", "daily_window": "date"}
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -82,203 +71,96 @@ def stream_reader(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-class TableStore:
-    """The stored tables of one deployment: landing folder plus warehouse."""
+class Warehouse:
+    """The tables of one deployment, with one writer at a time."""
 
-    def __init__(self, spark: SparkSession, source: str | None, warehouse: str):
+    def __init__(self, spark: SparkSession, source: str | None, folder: str):
         self.spark = spark
         self.source = source.rstrip("/") if source else None
-        self.warehouse = warehouse.rstrip("/")
-        # Paths known to be absent.  A store is the only writer of its
-        # warehouse while a job runs, so a path it has not written stays
-        # absent until it writes it; this saves a listing per read.
-        self._absent: set[str] = set()
+        self.folder = folder.rstrip("/")
         apply_job_settings(spark)
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
-        if path in self._absent:
-            return None
-        df = read_parquet(self.spark, path, schema)
-        if df is None:
-            self._absent.add(path)
-        return df
-
-    def _written(self, path: str) -> None:
-        self._absent = {p for p in self._absent if not (p == path or p.startswith(path + "/")
-                                                       or path.startswith(p + "/"))}
-
     @classmethod
-    def for_run(cls, spark: SparkSession, source: str) -> "TableStore":
-        """A store over ``source`` with a fresh warehouse on the shared scratch base."""
+    def for_run(cls, spark: SparkSession, source: str) -> "Warehouse":
+        """A fresh warehouse over ``source`` on the shared scratch base."""
         return cls(spark, source, new_run_folder(spark, "warehouse"))
 
-    # -- paths -------------------------------------------------------------
-    def _versions_path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}/versions"
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
 
-    def _newest_version(self, name: str) -> tuple[int, str] | None:
-        """Number and folder of the last full rewrite that was completed."""
-        versions = self._read(self._versions_path(name), self._VERSIONS)
-        return versions.agg(F.max(F.struct("number", "folder"))).first()[0] if versions is not None else None
+    def _source(self, name: str) -> DataFrame | None:
+        return read_parquet(self.spark, f"{self.source}/{name}.parquet", schemas.TABLES[name]) if self.source else None
 
-    def _delta_path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}/delta"
+    def written(self, name: str, since: dt.date | None = None) -> DataFrame | None:
+        """The rows that jobs have written to ``name``; None before the first write."""
+        part = _partition(name)
+        fields = [*schemas.TABLES[name].fields, *([T.StructField("part", T.DateType())] if part else [])]
+        rows = read_parquet(self.spark, self._path(name), T.StructType(fields))
+        if rows is None or part is None:
+            return rows
+        return (rows if since is None else rows.filter(F.col("part") >= F.lit(since.replace(day=1) if part == "month" else since))).drop("part")
 
-    def scratch(self, label: str) -> str:
-        """A fresh folder inside the warehouse for staged or checkpointed data."""
-        return f"{self.warehouse}/_scratch/{label}-{uuid.uuid4().hex}"
-
-    # -- reads -------------------------------------------------------------
-    _VERSIONS = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
+    def exists(self, name: str) -> bool:
+        return self._source(name) is not None or self.written(name) is not None
+
+    def read(self, name: str, since: dt.date | None = None) -> DataFrame:
+        """The table as stored now, or of a partitioned table only the days from ``since`` on."""
+        own = self.written(name, since)
+        parts = [own] if name in DATED_TABLES and own is not None else [self._source(name), own]
+        found = [p for p in parts if p is not None] or [empty_frame(self.spark, schemas.TABLES[name])]
+        if since is not None and name in DATED_TABLES:
+            found = [p.filter(F.col(DATED_TABLES[name]) >= F.lit(since)) for p in found]
+        elif since is not None:
+            start = dt.datetime.combine(since, dt.time(), dt.timezone.utc)
+            found = [p.filter(F.col("timestamp_utc") >= ts_literal(start)) for p in found]
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
 
-    def _landing(self, name: str) -> DataFrame | None:
-        if not self.source:
-            return None
-        return self._read(f"{self.source}/{name}.parquet", schemas.TABLES[name])
-
-    def _stored(self, name: str) -> DataFrame | None:
-        schema = schemas.TABLES[name]
-        version = self._newest_version(name)
-        if version is not None:
-            return self._read(f"{self.warehouse}/{name}/{version[1]}", schema)
-        base = self._read(f"{self.warehouse}/{name}/base", schema)
-        landing = self._landing(name)
-        if base is None or landing is None:
-            return landing if base is None else base
-        part = PARTITION_COLUMNS[name]
-        shadowed = partition_values(base, part)
-        return landing.filter(~F.col(part).isin(shadowed) | F.col(part).isNull()).unionByName(base)
+    def scratch(self, label: str) -> str:
+        """A fresh folder inside the warehouse."""
+        return f"{self.folder}/_staged/{label}-{uuid.uuid4().hex}"
 
-    def exists(self, name: str) -> bool:
-        return self._stored(name) is not None or self.read_delta(name) is not None
-
-    def read_delta(self, name: str, exclude_batch: str | None = None) -> DataFrame | None:
-        """Rows appended to ``name`` in the warehouse, optionally without one batch."""
-        schema = schemas.TABLES[name]
-        full = T.StructType(schema.fields + [T.StructField("batch", T.StringType())])
-        delta = self._read(self._delta_path(name), full)
-        if delta is None:
-            return None
-        if exclude_batch is not None:
-            delta = delta.filter(F.col("batch") != F.lit(exclude_batch))
-        return delta
-
-    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame:
-        """The table as stored now: base (or landing copy) plus appended rows."""
-        schema = schemas.TABLES[name]
-        parts = [df for df in [self._stored(name)] if df is not None]
-        delta = self.read_delta(name, exclude_batch)
-        if delta is not None:
-            parts.append(delta.select(*[f.name for f in schema.fields]))
-        if not parts:
-            return empty_frame(self.spark, schema)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    # -- writes ------------------------------------------------------------
     def stage(self, df: DataFrame, label: str = "stage") -> DataFrame:
-        """Write ``df`` to a fresh warehouse folder and read it back.
-
-        This cuts the lineage, so the result can replace a table the plan
-        read from, and later steps reuse it instead of recomputing it.
-        """
+        """Write ``df`` to a fresh folder and read it back, so that later steps don't compute it again."""
         path = self.scratch(label)
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def append(self, name: str, df: DataFrame, batch: str) -> None:
-        """Add rows to an append-only table; rewriting the same batch replaces it.
-
-        For tables with an ``id`` column the batch's largest id is recorded
-        as well, so the next writer finds the high-water mark without
-        scanning the table.
-        """
-        schema = schemas.TABLES[name]
-        rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        path = f"{self._delta_path(name)}/batch={batch}"
-        rows.write.mode("overwrite").parquet(path)
-        self._written(self._delta_path(name))
-        if name in ID_TABLES:
-            top = self.spark.read.schema(schema).parquet(path).agg(F.max("id")).first()[0]
-            self._record_id_mark(name, batch, top)
-
-    # -- id high-water marks -----------------------------------------------
-    _MARKS = T.StructType([T.StructField("max_id", T.LongType())])
-
-    def _marks_path(self, name: str) -> str:
-        return f"{self.warehouse}/{name}/id_marks"
-
-    def _record_id_mark(self, name: str, batch: str, max_id: int | None) -> None:
-        mark = self.spark.createDataFrame([(max_id,)], self._MARKS)
-        mark.coalesce(1).write.mode("overwrite").parquet(f"{self._marks_path(name)}/batch={batch}")
-        self._written(self._marks_path(name))
-
-    def next_id(self, name: str, exclude_batch: str | None = None) -> int:
-        """The first unused ``id`` of an append-only table.
-
-        The stored history is scanned once (its maximum is then recorded
-        as the ``landing`` mark); afterwards only the small mark table is
-        read.  A replayed batch excludes its own mark.
-        """
-        full = T.StructType(self._MARKS.fields + [T.StructField("batch", T.StringType())])
-        marks = self._read(self._marks_path(name), full)
-        if marks is None or marks.filter(F.col("batch") == "landing").limit(1).count() == 0:
-            stored = self._stored(name)
-            top = stored.agg(F.max("id")).first()[0] if stored is not None else None
-            self._record_id_mark(name, "landing", top)
-            marks = self._read(self._marks_path(name), full)
-        if exclude_batch is not None:
-            marks = marks.filter(F.col("batch") != F.lit(exclude_batch))
-        top = marks.agg(F.max("max_id")).first()[0]
-        return (top or 0) + 1
-
-    def replace(self, name: str, table: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """Store the new contents of a rewritten table and return it as stored.
-
-        With ``touched`` (values of the table's partition column) only those
-        partitions are written; they shadow older rows of the same dates.
-        They are staged first when the plan may read files it is about to
-        replace.  Otherwise the whole table is written to a new folder, and a
-        one-row entry written after it puts that folder in force.
-        """
-        schema = schemas.TABLES[name]
-        rows = table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        part = PARTITION_COLUMNS.get(name)
-        version = self._newest_version(name)
-        if part is not None and touched is not None:
-            path = f"{self.warehouse}/{name}/{version[1] if version else 'base'}"
-            rows = rows.join(touched.select(part).distinct(), part, "left_semi")
-            if self._read(path, schema) is not None:
-                rows = self.stage(rows, f"{name}-stage")
-            self._write_rows(rows, path, part)
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows to a table."""
+        self._write(name, _typed(df, name), "append")
+
+    def replace_dates(self, name: str, df: DataFrame) -> DataFrame:
+        """Put ``df`` (staged, or cheap to compute) in place of all rows of the dates that it has, and return the table."""
+        date = DATED_TABLES[name]
+        rows = _typed(df, name)
+        dates = rows.select(date).distinct()
+        stored = self.written(name)
+        if stored is None:
+            self._write(name, self.read(name).join(dates, date, "left_anti").unionByName(rows), "overwrite")
         else:
-            number = version[0] + 1 if version else 1
-            folder = f"version-{uuid.uuid4().hex}"
-            self._write_rows(rows, f"{self.warehouse}/{name}/{folder}", part)
-            entry = self.spark.createDataFrame([(number, folder)], self._VERSIONS)
-            entry.coalesce(1).write.mode("append").parquet(self._versions_path(name))
-            self._written(self._versions_path(name))
+            month = F.trunc(date, "month")
+            months = dates.select(month.alias("_month")).distinct()
+            around = stored.withColumn("_month", month).join(months, "_month", "left_semi").select(*rows.columns)
+            merged = around.join(dates, date, "left_anti").unionByName(rows)
+            self._write(name, self.stage(merged, name), "overwrite")
         return self.read(name)
 
-    def _write_rows(self, rows: DataFrame, path: str, part: str | None) -> None:
-        """Write rows to a folder; of a partitioned table, replace only the partitions they have."""
-        if part is None:
-            rows.write.mode("overwrite").parquet(path)
-        else:
-            # Rows of a date go to one writer, or to several where the date is large.
-            writer = rows.hint("rebalance", part).write.mode("overwrite").partitionBy(part)
-            writer.option("partitionOverwriteMode", "dynamic").parquet(path)
-        self._written(path)
-
-
-def partition_values(df: DataFrame, column: str) -> list:
-    """Values of a partition column, read from the file paths (no data scan)."""
-    pattern = re.compile(rf"/{re.escape(column)}=([^/]+)/")
-    values = set()
-    for path in df.inputFiles():
-        match = pattern.search(path)
-        if match and match.group(1) != "__HIVE_DEFAULT_PARTITION__":
-            values.add(dt.date.fromisoformat(unquote(match.group(1))))
-    return sorted(values)
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        """Write rows; with ``overwrite`` they replace the partitions that they fall into."""
+        unit = _partition(name)
+        if unit is None:
+            rows.write.mode(mode).parquet(self._path(name))
+            return
+        day = F.col(DATED_TABLES[name]) if name in DATED_TABLES else utc_date("timestamp_utc")
+        # Rows of a partition go to one writer, or to several where it is large.
+        placed = rows.withColumn("part", F.trunc(day, "month") if unit == "month" else day).hint("rebalance", "part")
+        placed.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self._path(name))
+
+
+def _partition(name: str) -> str | None:
+    """What one partition of a table holds."""
+    return "month" if name in DATED_TABLES else "day" if name == "observations" else None
+
+
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TABLES[name].fields])

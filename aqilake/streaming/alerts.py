@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from aqilake import schemas
-from aqilake.operators.alerts import EVENT_ALERT, EVENT_ALL_CLEAR, THRESHOLD, alert_messages
+from aqilake.operators.alerts import EVENT_ALERT, EVENT_ALL_CLEAR, THRESHOLD, alert_messages, new_messages
 from aqilake.operators.models import FOREST_MODEL_NAME
-from aqilake.sources import TableStore
+from aqilake.sources import Warehouse
 from aqilake.sources.tables import empty_frame, read_parquet, stream_reader
 
 EVENT_SCHEMA = T.StructType([
@@ -119,7 +119,7 @@ def alert_events(forecast_stream: DataFrame, threshold: int = THRESHOLD,
     )
 
 
-def run_alert_stream(store: TableStore, forecasts_path: str, checkpoint: str | None = None,
+def run_alert_stream(store: Warehouse, forecasts_path: str, checkpoint: str | None = None,
                      output: str | None = None, threshold: int = THRESHOLD,
                      model_name: str = FOREST_MODEL_NAME,
                      max_files_per_trigger: int | None = None) -> AlertStreamResult:
@@ -130,8 +130,8 @@ def run_alert_stream(store: TableStore, forecasts_path: str, checkpoint: str | N
     Calling it again with the same checkpoint resumes with the saved state.
     """
     spark = store.spark
-    checkpoint = checkpoint or f"{store.warehouse}/_checkpoints/alerts"
-    output = output or f"{store.warehouse}/alert_events"
+    checkpoint = checkpoint or f"{store.folder}/_checkpoints/alerts"
+    output = output or f"{store.folder}/alert_events"
     stream = stream_reader(spark, forecasts_path, schemas.FORECASTS, max_files_per_trigger)
     tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
 
@@ -141,7 +141,8 @@ def run_alert_stream(store: TableStore, forecasts_path: str, checkpoint: str | N
         events.write.mode("overwrite").parquet(path)
         written = spark.read.schema(EVENT_SCHEMA).parquet(path)
         day = F.col("target_date").cast("timestamp")
-        store.append("alert_outbox", alert_messages(written, store.read("locations"), day, threshold), batch)
+        messages = alert_messages(written, store.read("locations"), day, threshold)
+        store.append("alert_outbox", store.stage(new_messages(messages, store.read("alert_outbox")), "messages"))
 
     query = (alert_events(stream, threshold, model_name).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint)

@@ -1,19 +1,16 @@
 """Continuous ingest of landed current-feed payloads into observations.
 
 The payload folder is read as a file stream with an explicit schema.  Each
-micro-batch runs the batch insert rule inside ``foreachBatch``:
+micro-batch applies the batch insert rule inside ``foreachBatch``.  The id of a reading
+follows from its payload and its position there, which makes the rule safe in a stream:
 
-* payloads already seen by an earlier batch (a payload that landed twice)
-  are dropped against a ledger table of processed payload ids;
-* readings whose key is stored (however old) are dropped by an anti-join
-  against observations, so late duplicates never enter;
-* every write goes to a partition named after the batch id and replaces
-  it, and every read excludes the running batch's own partition.  A batch
-  replayed after a failure therefore rewrites exactly what it wrote before:
-  no row is lost or repeated across restarts from the checkpoint.
+* a payload that landed twice, or a micro-batch that is repeated after a failure,
+  gives readings that are stored already and adds nothing;
+* of readings with one key the smallest id counts, so the first payload wins even
+  if its file arrives after that of a later one.
 
 No watermark is used: duplicates must be dropped however late they come,
-and the dedupe state is the observation table itself.
+and the observation table itself tells what has been seen.
 """
 
 from __future__ import annotations
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 from aqilake import schemas
 from aqilake.operators import ingest
 from aqilake.plans.jobs import insert_current
-from aqilake.sources import TableStore, current_records
+from aqilake.sources import Warehouse, current_records, empty_frame
 from aqilake.sources.tables import stream_reader
 
 
@@ -37,25 +34,15 @@ class StreamIngestResult:
     counts: DataFrame
 
 
-def _tag(checkpoint: str) -> str:
-    return hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+def ingest_batch(store: Warehouse, payloads: DataFrame, batch: str) -> None:
+    """Process one micro-batch of landed payloads; repeating it changes nothing."""
+    normalized = store.stage(ingest.normalize_current(current_records(payloads, dedupe=False)), "normalized")
+    inserted = insert_current(store, normalized)
+    counts = ingest.ingest_report(normalized, inserted, store.read("locations")).withColumn("batch", F.lit(batch))
+    store.append("ingest_counts", store.stage(counts, "counts"))
 
 
-def ingest_batch(store: TableStore, payloads: DataFrame, batch: str) -> None:
-    """Process one micro-batch of landed payloads (idempotent per ``batch``)."""
-    fresh = payloads.dropDuplicates(["payload_id"])
-    seen = store.read_delta("payload_ledger", exclude_batch=batch)
-    if seen is not None:
-        fresh = fresh.join(seen.select("payload_id"), "payload_id", "left_anti")
-    fresh = store.stage(fresh, "payloads")
-    normalized = store.stage(ingest.normalize_current(current_records(fresh)), "normalized")
-    inserted = insert_current(store, normalized, batch, exclude_batch=batch)
-    counts = ingest.ingest_report(normalized, inserted, store.read("locations"))
-    store.append("ingest_counts", counts, batch)
-    store.append("payload_ledger", fresh.select("payload_id"), batch)
-
-
-def run_ingest_stream(store: TableStore, payload_path: str, checkpoint: str | None = None,
+def run_ingest_stream(store: Warehouse, payload_path: str, checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamIngestResult:
     """Drain the payload stream into observations and return what it inserted.
 
@@ -63,33 +50,30 @@ def run_ingest_stream(store: TableStore, payload_path: str, checkpoint: str | No
     processed in micro-batches, then the query stops; calling it again with
     the same checkpoint resumes after the last committed batch.
     """
-    spark = store.spark
-    checkpoint = checkpoint or f"{store.warehouse}/_checkpoints/ingest"
-    tag = _tag(checkpoint)
-    stream = stream_reader(spark, payload_path, schemas.CURRENT_PAYLOADS, max_files_per_trigger)
-
-    def process(batch_df: DataFrame, batch_id: int) -> None:
-        ingest_batch(store, batch_df, f"stream-{tag}-{batch_id:010d}")
-
-    query = (stream.writeStream.foreachBatch(process)
+    checkpoint = checkpoint or f"{store.folder}/_checkpoints/ingest"
+    tag = hashlib.sha1(checkpoint.encode()).hexdigest()[:12]
+    stream = stream_reader(store.spark, payload_path, schemas.CURRENT_PAYLOADS, max_files_per_trigger)
+    query = (stream.writeStream.foreachBatch(lambda rows, number: ingest_batch(store, rows, f"{tag}-{number}"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return stream_output(store, checkpoint)
-
+    return stream_output(store)
 
-def stream_output(store: TableStore, checkpoint: str) -> StreamIngestResult:
-    """Rows inserted and per-batch counts of the stream behind ``checkpoint``."""
-    prefix = f"stream-{_tag(checkpoint)}-"
-    cols = ["payload_id", "record_index", "location_id", "timestamp_utc", "aqi", "category", "pollutant",
-            "raw_json"]
 
-    def mine(name: str) -> DataFrame:
-        delta = store.read_delta(name)
-        if delta is None:
-            return store.spark.createDataFrame([], schemas.TABLES[name])
-        return delta.filter(F.col("batch").startswith(prefix))
+def stream_output(store: Warehouse) -> StreamIngestResult:
+    """The current-feed readings added to the store, and counts per micro-batch and location.
 
-    inserted = mine("inserted_readings").select(*cols)
-    return StreamIngestResult(inserted, mine("ingest_counts"))
+    Readings that an earlier payload has replaced are left out.  A micro-batch that ran twice counts once.
+    """
+    added = store.written("observations")
+    added = empty_frame(store.spark, schemas.OBSERVATIONS) if added is None else added
+    current = added.filter(F.col("id").between(ingest.FIRST_ID["current"], ingest.FIRST_ID["historical"] - 1))
+    payload, position = ingest.body_position()
+    inserted = ingest.dedupe_observations(current).select(
+        payload.alias("payload_id"), position.alias("record_index"), "location_id", "timestamp_utc", "aqi", "category",
+        "pollutant", "raw_json")
+    counts = store.read("ingest_counts").groupBy("batch", "location_id").agg(
+        F.max("fetched").alias("fetched"), F.max("inserted").alias("inserted"), F.min("duplicates").alias("duplicates"),
+        F.max("rejected").alias("rejected"))
+    return StreamIngestResult(inserted, counts)

@@ -6,19 +6,22 @@ tables, split into several files so the streams run several micro-batches.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from aqilake import schemas
-from aqilake.operators import alerts
-from aqilake.plans import jobs, queries
+from aqilake.operators import alerts, daily, features, models
+from aqilake.plans import cli, jobs, queries
 from aqilake.plans.oracle import oracle_queries
 from aqilake.session import require_shared
-from aqilake.sources import TableStore, read_table
+from aqilake.sources import Warehouse, read_table
 from aqilake.streaming.alerts import run_alert_stream
-from aqilake.streaming.ingest import ingest_batch, run_ingest_stream
+from aqilake.streaming.daily import run_window_stream
+from aqilake.streaming.ingest import ingest_batch, run_ingest_stream, stream_output
 
 from compare import assert_same
 
@@ -27,7 +30,7 @@ INSERT_COLUMNS = ["payload_id", "record_index", "location_id", "timestamp_utc",
 
 
 def _store(spark, root, tmp_path, name="wh"):
-    return TableStore(spark, root, str(tmp_path / name))
+    return Warehouse(spark, root, str(tmp_path / name))
 
 
 def test_ingest_inserts_new_keys_once(spark, sf001, tmp_path):
@@ -58,7 +61,7 @@ def test_hourly_ingest_takes_each_payload_once(spark, tmp_path):
     land(1)
     store = _store(spark, landing, tmp_path)
     # A pass that fails after its insert leaves rows, but no entry in the ledger.
-    jobs.ingest_current_observations(store, batch="hourly-0000000000")
+    jobs.ingest_current_observations(store)
     for _ in range(3):
         assert jobs.ingest_new_payloads(store) and store.read("observations").count() == 2
     land(2)
@@ -113,15 +116,27 @@ def test_stream_ingest_equals_batch_across_restart(spark, sf001, tmp_path):
     assert result.counts.agg(F.sum("rejected")).first()[0] > 0
 
 
-def test_replayed_batch_rewrites_the_same_rows(spark, sf001, tmp_path):
+def test_repeated_micro_batch_adds_nothing(spark, sf001, tmp_path):
     store = _store(spark, sf001, tmp_path)
     payloads = read_table(spark, sf001, "current_payloads")
-    ingest_batch(store, payloads, "stream-x-0000000001")
-    first = store.read_delta("inserted_readings").count()
-    ingest_batch(store, payloads, "stream-x-0000000001")
-    assert store.read_delta("inserted_readings").count() == first
-    ingest_batch(store, payloads, "stream-x-0000000002")
-    assert store.read_delta("inserted_readings").count() == first
+    for batch in ("x-1", "x-1", "x-2"):
+        ingest_batch(store, payloads, batch)
+        written = store.written("observations").select("id")
+        assert written.distinct().count() == written.count() == stream_output(store).inserted.count()
+    counts = stream_output(store).counts.groupBy("batch").agg(F.sum("inserted").alias("n")).collect()
+    assert {r["batch"]: r["n"] for r in counts} == {"x-1": written.count(), "x-2": 0}
+
+
+def test_files_out_of_order_give_the_batch_result(spark, sf001, tmp_path):
+    paths = _split_payloads(spark, sf001, str(tmp_path / "parts"), 3)
+    store = _store(spark, sf001, tmp_path)
+    for path in reversed(paths):
+        ingest_batch(store, spark.read.schema(schemas.CURRENT_PAYLOADS).parquet(path), path)
+    batch = _store(spark, sf001, tmp_path, "batch")
+    want = jobs.ingest_current_observations(batch).inserted.select(*INSERT_COLUMNS)
+    assert sorted(map(str, stream_output(store).inserted.select(*INSERT_COLUMNS).collect())) == sorted(map(str, want.collect()))
+    rolled_up = [sorted(map(str, daily.daily_aggregates(s.read("observations")).collect())) for s in (store, batch)]
+    assert rolled_up[0] == rolled_up[1]
 
 
 def test_stream_alerts_equal_replay_across_restart(spark, sf001, tmp_path):
@@ -159,28 +174,32 @@ def test_stream_alerts_queue_one_message_per_event(spark, sf001, tmp_path):
         assert sorted(store.read("alert_outbox").select(*keys.columns).collect()) == sorted(keys.collect())
 
 
-def test_failed_rewrite_leaves_the_former_table(spark, sf001, tmp_path):
+def _broken(rows, column, kind):
+    return rows.withColumn(column, F.raise_error(F.lit("made up for the test")).cast(kind))
+
+
+def test_failed_write_leaves_the_table_and_a_rerun_completes_it(spark, sf001, tmp_path):
     store = _store(spark, sf001, tmp_path)
-    state = store.read("alert_state")
-    for wanted in (state.limit(3), state.limit(2)):
-        before = sorted(store.replace("alert_state", wanted).collect())
-        assert len(before) == wanted.count()
-        broken = store.read("alert_state").withColumn(
-            "last_forecast_aqi", F.raise_error(F.lit("made up for the test")).cast("int"))
+    rows = store.read("daily_aggregates")
+    changed = rows.filter("date >= '2026-06-10'").withColumn("max_aqi", F.lit(-1))
+    expected = sorted(rows.filter("date < '2026-06-10'").unionByName(changed).collect(), key=str)
+    for first_write in (True, False):
+        before = sorted(store.read("daily_aggregates").collect(), key=str)
         with pytest.raises(Exception, match="made up for the test"):
-            store.replace("alert_state", broken)
-        assert sorted(_store(spark, sf001, tmp_path).read("alert_state").collect()) == before
+            store.replace_dates("daily_aggregates", _broken(changed, "min_aqi", "int"))
+        assert sorted(store.read("daily_aggregates").collect(), key=str) == before, first_write
+        assert sorted(store.replace_dates("daily_aggregates", changed).collect(), key=str) == expected
 
 
-def test_partial_write_after_a_full_rewrite(spark, sf001, tmp_path):
+def test_failed_alert_step_keeps_every_alert(spark, sf001, tmp_path):
     store = _store(spark, sf001, tmp_path)
-    table = store.read("daily_aggregates")
-    total = store.replace("daily_aggregates", table).count()
-    day = table.select("date").limit(1)
-    changed = store.read("daily_aggregates").withColumn("max_aqi", F.lit(-1))
-    after = store.replace("daily_aggregates", changed, touched=store.stage(day))
-    assert after.count() == total == table.count()
-    assert after.filter("max_aqi = -1").select("date").distinct().count() == 1
+    current = alerts.latest_model_forecasts(store.read("forecasts"))
+    jobs.advance_alerts(store, current)
+    before = sorted(jobs.alert_state(store).collect(), key=str)
+    with pytest.raises(Exception, match="made up for the test"):
+        jobs.advance_alerts(store, _broken(current, "forecast_aqi", "int"))
+    assert sorted(jobs.alert_state(store).collect(), key=str) == before
+    assert sorted(jobs.alert_state(_store(spark, sf001, tmp_path)).collect(), key=str) == before
 
 
 def test_model_folder_follows_the_data(spark, sf001, tmp_path):
@@ -189,7 +208,7 @@ def test_model_folder_follows_the_data(spark, sf001, tmp_path):
     assert jobs.model_folder(_store(spark, sf001, tmp_path, "other"), "forest", seed=42) == first
     assert jobs.model_folder(store, "forest", seed=43) != first
     table = store.read("daily_aggregates")
-    store.replace("daily_aggregates", table.withColumn("max_aqi", F.col("max_aqi") + 1))
+    store.replace_dates("daily_aggregates", table.withColumn("max_aqi", F.col("max_aqi") + 1))
     assert jobs.model_folder(store, "forest", seed=42) != first
 
 
@@ -235,7 +254,7 @@ def test_forecast_and_alert_writes_outbox_then_state(spark, sf001, tmp_path):
     assert_same(run.transitions, sf001, STATEMENTS["forecast_and_alert"])
     events = run.transitions.filter(F.col("event") != "none").count()
     assert store.read("alert_outbox").count() == events
-    assert store.read("alert_state").count() >= run.transitions.count()
+    assert jobs.alert_state(store).count() >= run.transitions.count()
     again = jobs.forecast_and_alert(store)
     assert again.transitions.filter(F.col("event") != "none").count() == 0
     assert store.read("alert_outbox").count() == events
@@ -273,33 +292,85 @@ def test_forest_model_must_exist(spark, sf001, tmp_path):
         models.load_model(str(tmp_path / "nothing-here"))
 
 
-def test_windowed_daily_stream_stops_changing_closed_days(spark, tmp_path):
-    import datetime as dt
-
-    from aqilake.streaming.daily import run_windowed_daily_stream
-
-    utc = dt.timezone.utc
-    day = dt.datetime(2026, 3, 10, tzinfo=utc)
-    batches = [
-        [(1, 1, day.replace(hour=1), 40, None, "O3", None), (2, 1, day.replace(hour=5), 60, None, "O3", None)],
-        [(3, 1, day.replace(hour=23), 20, None, "PM2.5", None),
-         (4, 1, day + dt.timedelta(days=3, hours=10), 15, None, "O3", None)],
-        [(5, 1, day.replace(hour=12), 500, None, "NO2", None)],  # later than the horizon
-    ]
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    empty_source = tmp_path / "source"
-    empty_source.mkdir()
-    store = TableStore(spark, str(empty_source), str(tmp_path / "wh"))
-    checkpoint = str(tmp_path / "ckpt")
-    for i, rows in enumerate(batches):
-        staged = str(tmp_path / "parts" / f"p{i}")
-        spark.createDataFrame(rows, schemas.OBSERVATIONS).coalesce(1).write.parquet(staged)
-        for f in os.listdir(staged):
-            if f.endswith(".parquet"):
-                os.link(os.path.join(staged, f), os.path.join(str(landing), f"b{i}-{f}"))
-        result = run_windowed_daily_stream(store, str(landing), checkpoint, "2 days", max_files_per_trigger=1)
-    rows = {r["date"]: r for r in result.daily.collect()}
-    first = rows[dt.date(2026, 3, 10)]
-    assert (first["max_aqi"], first["mean_aqi"], first["min_aqi"]) == (60, 40.0, 20)
-    assert rows[dt.date(2026, 3, 13)]["max_aqi"] == 15
+def test_forecast_job_without_a_saved_model_is_an_error(spark, sf001, tmp_path):
+    with pytest.raises(models.ModelNotFoundError):
+        cli.main(["forecast-and-alert", "--model", "forest", "--source", sf001, "--warehouse", str(tmp_path / "wh")])
+
+
+def _window_rows(store):
+    return sorted(store.read("daily_window").collect(), key=str)
+
+
+def test_window_stream_keeps_its_result_over_batches_and_restarts(spark, sf001, tmp_path):
+    whole = _store(spark, sf001, tmp_path, "whole")
+    run_window_stream(whole, f"{sf001}/current_payloads.parquet")
+    assert_same(whole.read("daily_window"), sf001, STATEMENTS["stream_daily_window"])
+    paths = _split_payloads(spark, sf001, str(tmp_path / "parts"), 5)
+    landing, store = str(tmp_path / "landing"), _store(spark, sf001, tmp_path)
+    for upto in (2, 5):
+        _land(paths, landing, upto)
+        run_window_stream(store, landing, str(tmp_path / "ckpt"), max_files_per_trigger=1)
+    assert _window_rows(store) == _window_rows(whole)
+
+
+def test_window_stream_judges_each_payload_by_its_own_time(spark, tmp_path):
+    # Made-up feed bodies: readings of 10 June at 5 o'clock, whose day closes with 12 June.
+    landing, source = str(tmp_path / "landing"), str(tmp_path / "source")
+    spark.createDataFrame([(1, "Testville", None, None)], schemas.TABLES["locations"]).write.parquet(f"{source}/locations.parquet")
+    store = _store(spark, source, tmp_path)
+
+    def land(payload_id, fetched, aqi, day="2026-06-10", pollutant="O3"):
+        body = f'[{{"DateObserved": "{day}", "HourObserved": 5, "ParameterName": "{pollutant}", "AQI": {aqi}}}]'
+        rows = spark.createDataFrame([(payload_id, 1, body)], "payload_id bigint, location_id bigint, body string")
+        rows.withColumn("fetched_at", F.lit(fetched).cast("timestamp")).coalesce(1).write.mode("append").parquet(landing)
+        run_window_stream(store, landing, str(tmp_path / "ckpt"))
+        return [(str(r["date"]), r["max_aqi"], r["mean_aqi"], r["min_aqi"]) for r in sorted(store.read("daily_window").collect())]
+
+    assert land(2, "2026-06-10 06:00:00", 40) == [("2026-06-10", 40, 40.0, 40)]
+    assert land(1, "2026-06-10 05:30:00", 60) == [("2026-06-10", 60, 60.0, 60)]  # the first payload, arriving second
+    assert land(3, "2026-06-12 20:00:00", 10, "2026-06-12")[0] == ("2026-06-10", 60, 60.0, 60)
+    assert land(4, "2026-06-12 23:59:59", 20, pollutant="NO2")[0] == ("2026-06-10", 60, 40.0, 20)  # just in time
+    assert land(5, "2026-06-13 00:00:00", 500, pollutant="PM10")[0] == ("2026-06-10", 60, 40.0, 20)  # too late
+    land(6, "2026-06-20 00:00:00", 1, "2026-06-20")
+    state = spark.read.format("statestore").load(str(tmp_path / "ckpt"))
+    assert [str(r["key"]["date"]) for r in state.collect()] == ["2026-06-20"]  # closed days are forgotten
+
+
+def test_rebuild_quarantines_and_counts(spark, odd, tmp_path):
+    store = _store(spark, odd, tmp_path)
+    before = store.read("observations").count()
+    result = jobs.rebuild_daily_history(store)
+    assert_same(result.daily, odd, STATEMENTS["rebuild_daily_history"])
+    assert sorted(jobs.rebuild_daily_history(store).daily.collect(), key=str) == sorted(result.daily.collect(), key=str)
+    assert store.read("observations").count() == before and store.written("daily_aggregates") is None
+    counts = {r["feed"]: r for r in result.counts.collect()}
+    for feed, table, key in (("current", "current_payloads", "payload_id"), ("historical", "historical_payloads", "request_id")):
+        bodies = {r[0]: r[1] for r in store.read(table).select(key, "body").collect()}
+        bad = {k for k, body in bodies.items() if not _is_json(body)}
+        assert {r["source_id"] for r in result.quarantine.filter(F.col("feed") == feed).collect()} == bad
+        assert counts[feed]["unreadable_bodies"] == len(bad) > 0
+        assert counts[feed]["read"] == counts[feed]["kept"] + counts[feed]["rejected"]
+
+
+def _is_json(text):
+    try:
+        json.loads(text)
+    except (TypeError, ValueError):
+        return False
+    return True
+
+
+def test_forecasts_of_several_horizons(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path)
+    result = jobs.forecast_horizons(store, str(tmp_path / "model"), num_trees=20)
+    serving = {r["location_id"]: r["date"] for r in jobs.serving_rows(store).dropna(subset=features.FEATURES).collect()}
+    rows = result.forecasts.collect()
+    assert {(r["location_id"], r["horizon"], r["target_date"]) for r in rows} == {
+        (k, h, date + dt.timedelta(days=h)) for k, date in serving.items() for h in (1, 2, 3)}
+    low, high = daily.real_days(store.read("daily_aggregates")).agg(F.min("max_aqi"), F.max("max_aqi")).first()
+    assert all(low <= r["forecast_aqi"] <= high for r in rows)
+    for score in result.scores.collect():
+        assert score["n_test"] > 0 and score["forest_mae"] < score["persistence_mae"]
+        assert models.load_model(f"{tmp_path}/model/horizon-{score['horizon']}")
+    empty = _store(spark, str(tmp_path / "nothing"), tmp_path, "other")
+    assert jobs.forecast_horizons(empty, str(tmp_path / "none")).forecasts.count() == 0

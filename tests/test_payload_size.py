@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from aqilake.operators import quality
-from aqilake.sources.payloads import current_records, historical_records
+from aqilake.sources.payloads import current_records, historical_records, unreadable_payloads
 
 
 def _payloads(spark, body):
@@ -25,6 +25,33 @@ def test_large_list_and_envelope_keep_their_records(spark):
     assert historical_records(_payloads(spark, envelope)).count() == count
 
 
+def test_a_very_long_string_costs_no_record(spark):
+    def record(tag, aqi, notes):
+        return F.concat(F.lit(f'{{"{tag}":{aqi},"Category":{{"Name":"Good"}},"Notes":"'), F.repeat(F.lit("x"), notes), F.lit('"}'))
+
+    def found(rows, tag):
+        return sorted(r[0] for r in rows.select(F.try_variant_get("record", f"$.{tag}", "int")).collect())
+
+    long = F.lit(25 << 20)
+    both = F.concat(record("AQI", 1, F.lit(3)), F.lit(","), record("AQI", 2, long))
+    rows = current_records(_payloads(spark, F.concat(F.lit("["), both, F.lit("]")))).checkpoint()
+    assert found(rows, "AQI") == [1, 2]
+    assert {r[0] for r in rows.select(F.try_variant_get("record", "$.Category.Name", "string")).collect()} == {"Good"}
+    assert found(current_records(_payloads(spark, record("AQI", 2, long))), "AQI") == [2]
+    data = F.concat(record("aqi", 1, F.lit(3)), F.lit(","), record("aqi", 2, long))
+    assert found(historical_records(_payloads(spark, F.concat(F.lit('{"Data":['), data, F.lit("]}")))), "aqi") == [1, 2]
+
+
+def test_only_text_that_is_not_json_is_set_aside(spark):
+    bodies = ["", "null", "[]", "<html>", '[{"AQI":1},{"AQI":', '{"error":"x"}']
+    for body in bodies:
+        aside = unreadable_payloads(_payloads(spark, F.lit(body)), "payload_id", "current").count()
+        assert aside == (body in ("", "<html>", bodies[4])), body
+    large = F.concat(F.lit('{"Notes":"'), F.repeat(F.lit("x"), F.lit(25 << 20)))
+    assert unreadable_payloads(_payloads(spark, F.concat(large, F.lit('"}'))), "payload_id", "current").count() == 0
+    assert unreadable_payloads(_payloads(spark, large), "payload_id", "current").count() == 1
+
+
 def test_repeated_key_loses_nothing_and_truncated_bodies_give_nothing(spark):
     assert current_records(_payloads(spark, F.lit('[{"AQI":1,"AQI":2},{"AQI":3}]'))).count() == 2
     assert current_records(_payloads(spark, F.lit('[{"AQI":1},{"AQI":'))).count() == 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from aqilake.operators import daily, features, models
 from aqilake.plans import jobs, queries
 from aqilake.plans.oracle import oracle_queries
-from aqilake.sources import TableStore, read_table
+from aqilake.sources import Warehouse, read_table
 
 from compare import normalize, sql_rows
 
@@ -96,7 +96,7 @@ def test_parsed_records_match_the_bodies(spark, sf001):
 
 
 def test_backfill_rebuild_matches_sql(spark, sf001, tmp_path):
-    store = TableStore(spark, sf001, str(tmp_path / "wh"))
+    store = Warehouse(spark, sf001, str(tmp_path / "wh"))
     result = jobs.backfill_historical_observations(store)
     combined = str(tmp_path / "combined")
     os.makedirs(combined)
@@ -115,7 +115,7 @@ def test_backfill_rebuild_matches_sql(spark, sf001, tmp_path):
 
 
 def test_forest_training_summary(spark, sf001, tmp_path):
-    store = TableStore(spark, sf001, str(tmp_path / "wh"))
+    store = Warehouse(spark, sf001, str(tmp_path / "wh"))
     path = str(tmp_path / "forest")
     summary = jobs.train_forest_model(store, path, num_trees=20).summary.first()
     n = queries.training_features(spark, sf001).count()

@@ -30,6 +30,13 @@ def naive(value: dt.datetime) -> dt.datetime:
 
 # -- scalar functions ---------------------------------------------------------------------
 
+
+def _after(state, transitions):
+    """The alert state after a step that is logged."""
+    changed = alerts.state_changes(state, transitions).withColumn("logged_at", F.current_timestamp())
+    return alerts.latest_alert_state(state, changed)
+
+
 def test_category_and_label_bands(spark):
     values = [-1, 0, 50, 51, 100, 101, 150, 151, 200, 201, 300, 301, None]
     df = spark.createDataFrame([(v,) for v in values], "aqi int")
@@ -332,7 +339,7 @@ def test_alert_steps_match_history(spark):
         step = alerts.alert_transitions(current, state, run_at).collect()[0]
         events.append((step["event"], step["alert_started_at"]))
         state = spark.createDataFrame(
-            alerts.upsert_alert_state(state, alerts.alert_transitions(current, state, run_at)).collect(),
+            _after(state, alerts.alert_transitions(current, state, run_at)).collect(),
             schemas.ALERT_STATE)
     assert [e[0] for e in events] == ["none", "alert", "none", "all_clear", "none", "alert"]
     assert events[2][1] == naive(ts(2026, 3, 2, 6))
@@ -344,7 +351,7 @@ def test_missing_start_time_is_filled(spark):
     current = spark.createDataFrame([(1, dt.date(2026, 3, 2), 150)], "location_id long, target_date date, forecast_aqi int")
     step = alerts.alert_transitions(current, state, ts(2026, 3, 1, 12)).collect()[0]
     assert step["event"] == "none" and step["alert_started_at"] == naive(ts(2026, 3, 1, 12))
-    after = {r["location_id"]: r for r in alerts.upsert_alert_state(
+    after = {r["location_id"]: r for r in _after(
         state, alerts.alert_transitions(current, state, ts(2026, 3, 1, 12))).collect()}
     assert after[2]["in_alert"] is False and after[2]["last_forecast_aqi"] == 5
 
@@ -417,10 +424,10 @@ def test_missing_counts_skip_complete_locations(spark):
 def test_seed_locations_is_idempotent(spark):
     existing = spark.createDataFrame([(1, "Springfield", 1.0, 2.0)], schemas.LOCATIONS)
     seeds = merge.seed_frame(spark, [(1, "Other", 0.0, 0.0), (2, "Shelbyville", 3.0, 4.0), (2, "Dup", 5.0, 6.0)])
-    once = merge.seed_locations(existing, seeds)
+    once = existing.unionByName(merge.new_locations(existing, seeds))
     rows = {r["id"]: r["name"] for r in once.collect()}
     assert rows == {1: "Springfield", 2: "Shelbyville"}
-    assert sorted(merge.seed_locations(once, seeds).collect()) == sorted(once.collect())
+    assert merge.new_locations(once, seeds).count() == 0
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
