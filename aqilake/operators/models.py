@@ -122,14 +122,16 @@ def spread_for_training(train: DataFrame) -> DataFrame:
         parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
     except Exception:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return train.repartition(parts, "location_id", "date").sortWithinPartitions("location_id", "date")
+    key = ["location_id", "date"]
+    return train.repartition(parts, *key).sortWithinPartitions(*key, *[c for c in train.columns if c not in key])
 
 
-def train_forest(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 10) -> PipelineModel:
-    """Fit the global next-day regressor (the location is not a feature)."""
+def train_forest(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 10,
+                 features: Sequence[str] = FEATURES) -> PipelineModel:
+    """Fit one global regressor (the location is not a feature)."""
     rows = spread_for_training(train).cache()
     try:
-        return forest_pipeline(num_trees, seed, max_depth).fit(rows)
+        return forest_pipeline(num_trees, seed, max_depth, features).fit(rows)
     finally:
         rows.unpersist()
 
@@ -208,16 +210,16 @@ HORIZON_FORECAST = "location_id bigint, horizon int, target_date date, forecast_
 HORIZON_SCORE = "horizon int, n_test bigint, persistence_mae double, forest_mae double"
 
 
-def forecast_ahead(model: PipelineModel, serving: DataFrame, horizon: int) -> DataFrame:
-    """Complete serving rows scored for the day ``horizon`` days after each location's last real date."""
-    return model.transform(serving).select(
-        "location_id", F.lit(horizon).alias("horizon"), F.date_add("date", horizon).alias("target_date"),
-        round_aqi("prediction").alias("forecast_aqi"))
+def forecast_ahead(model: PipelineModel, serving: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Complete serving rows scored for the days that follow each location's last real date."""
+    ahead = serving.withColumn("horizon", F.explode(F.array(*map(F.lit, horizons))))
+    return model.transform(ahead).select(
+        "location_id", "horizon", F.date_add("date", F.col("horizon")).alias("target_date"), round_aqi("prediction").alias("forecast_aqi"))
 
 
-def score_horizon(model: PipelineModel, test: DataFrame, horizon: int) -> DataFrame:
-    """Mean absolute errors of the forest and of the last day's own maximum over held-out rows."""
-    return model.transform(test).agg(
-        F.lit(horizon).alias("horizon"), F.count(F.lit(1)).alias("n_test"),
+def score_horizons(model: PipelineModel, test: DataFrame) -> DataFrame:
+    """Per horizon the mean absolute errors of the forest and of the last day's own maximum over held-out rows."""
+    return model.transform(test).groupBy("horizon").agg(
+        F.count(F.lit(1)).alias("n_test"),
         F.avg(F.abs(F.col("target") - F.col("max_aqi"))).alias("persistence_mae"),
         F.avg(F.abs(F.col("target") - F.col("prediction"))).alias("forest_mae"))

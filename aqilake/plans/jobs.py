@@ -287,29 +287,23 @@ class HorizonForecasts:
 
 def forecast_horizons(store: Warehouse, model_path: str, horizons: Sequence[int] = (1, 2, 3), fraction: float = 0.8,
                       num_trees: int = 100, seed: int = 42) -> HorizonForecasts:
-    """Forecast each known location's maximum several days ahead, with a forest per horizon.
+    """Forecast each known location's maximum several days ahead, with one forest that has the horizon as a feature.
 
-    Each forest learns from the first ``fraction`` of the dates and is scored on the later ones,
-    beside persistence.  It is saved under ``model_path``.  Without rows to learn from, it says so and gives no forecast.
+    The forest learns from the first ``fraction`` of the dates and is scored on the later ones, beside
+    persistence.  It is saved at ``model_path``.  Without rows to learn from, the job says so and gives no forecast.
     """
-    frame = store.stage(features.horizon_features(store.read("daily_aggregates"), horizons), "horizon-features")
-    serving = store.stage(serving_rows(store).dropna(subset=features.FEATURES), "serving")
-    forecasts, scores = [], []
-    for horizon in horizons:
-        rows = features.split_by_date(frame.filter(F.col("horizon") == horizon), fraction)
-        train = rows.filter("in_train")
-        if train.limit(1).count() == 0:
-            log.warning("No pairs of real days %d apart: no forecast for that horizon.", horizon)
-            continue
-        model = models.train_forest(train, num_trees, seed)
-        models.save_model(model, f"{model_path}/horizon-{horizon}")
-        scores.append(models.score_horizon(model, rows.filter("in_test"), horizon))
-        forecasts.append(models.forecast_ahead(model, serving, horizon))
-    if not forecasts:
+    rows = store.stage(features.horizon_features(store.read("daily_aggregates"), horizons), "horizon-features")
+    split = features.split_by_date(rows, fraction)
+    train = split.filter("in_train")
+    if train.limit(1).count() == 0:
+        log.warning("No real days to learn from: no forecast.")
         spark = store.spark
         return HorizonForecasts(spark.createDataFrame([], models.HORIZON_FORECAST), spark.createDataFrame([], models.HORIZON_SCORE))
-    return HorizonForecasts(store.stage(reduce(DataFrame.unionByName, forecasts), "horizon-forecasts"),
-                            store.stage(reduce(DataFrame.unionByName, scores), "horizon-scores"))
+    model = models.train_forest(train, num_trees, seed, features=[*features.FEATURES, "horizon"])
+    models.save_model(model, model_path)
+    serving = serving_rows(store).dropna(subset=features.FEATURES)
+    return HorizonForecasts(store.stage(models.forecast_ahead(model, serving, horizons), "horizon-forecasts"),
+                            store.stage(models.score_horizons(model, split.filter("in_test")), "horizon-scores"))
 
 
 def train_baseline_model(store: Warehouse, model_path: str, strategy: str = "persistence") -> DataFrame:

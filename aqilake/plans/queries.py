@@ -390,7 +390,7 @@ def forecast_next_day_forest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_three_days(spark: SparkSession, root: str) -> DataFrame:
-    """Train a forest per horizon and forecast each known location one, two and three days ahead."""
+    """Train a forest for several horizons and forecast each known location one, two and three days ahead."""
     store = _store(spark, root)
     return jobs.forecast_horizons(store, f"{store.folder}/models/horizons").forecasts
 

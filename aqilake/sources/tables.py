@@ -15,7 +15,6 @@ leaves the tables as they are, and running it again completes the work.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -57,17 +56,17 @@ def stream_reader(spark: SparkSession, path: str, schema: T.StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a landing folder, or over one Parquet file.
 
-    A single file is streamed through its folder with a file-name filter,
-    since a file stream source lists a directory.
+    A single file, in any file system, is streamed through its folder with a
+    file-name filter, since a file stream source lists a directory.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        folder, name = os.path.split(local.rstrip("/"))
-        reader = reader.option("pathGlobFilter", name)
-        path = folder
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(place) and files.getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
     return reader.parquet(path)
 
 

@@ -371,6 +371,6 @@ def test_forecasts_of_several_horizons(spark, sf001, tmp_path):
     assert all(low <= r["forecast_aqi"] <= high for r in rows)
     for score in result.scores.collect():
         assert score["n_test"] > 0 and score["forest_mae"] < score["persistence_mae"]
-        assert models.load_model(f"{tmp_path}/model/horizon-{score['horizon']}")
+    assert result.scores.count() == 3 and models.load_model(str(tmp_path / "model"))
     empty = _store(spark, str(tmp_path / "nothing"), tmp_path, "other")
     assert jobs.forecast_horizons(empty, str(tmp_path / "none")).forecasts.count() == 0
