@@ -79,6 +79,27 @@ def by_group(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
     return dealt.join(large, key, "left_anti").select(key, *rest).unionByName(split).sortWithinPartitions(key)
 
 
+COUNTERS = 1 << 16
+
+
+def deal_groups(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """The rows as in ``by_group``, but shuffled once, at the price of working them out once more for a rough count.
+
+    The count is kept for a fixed number of key ranges. A group of over ``block`` rows lifts
+    its range that far above the average, and all groups of such a range are split.
+    """
+    counter = F.pmod(F.xxhash64(key), F.lit(COUNTERS))
+    counts = rows.groupBy(counter.alias("counter")).count().collect()  # no more than COUNTERS rows
+    usual = sum(n for _, n in counts) // COUNTERS
+    large = [(k, n) for k, n in counts if n > usual + block]
+    if large:
+        sizes = F.broadcast(rows.sparkSession.createDataFrame(large, "_counter bigint, _size bigint"))
+        keys = F.when(F.col("_size").isNull(), F.array(key)).otherwise(_block_pairs(key, member, block))
+        rest = [c for c in rows.columns if c != key]
+        rows = rows.join(sizes, counter == F.col("_counter"), "left").select(F.explode(keys).alias(key), *rest)
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
 def split_large_groups(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
     """The rows of a stored table with new keys where a group has over ``block`` rows.
 

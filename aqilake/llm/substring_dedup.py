@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aqilake.llm.components import by_group, split_large_groups, whole_groups
+from aqilake.llm.components import deal_groups, split_large_groups, whole_groups
 from aqilake.llm.textbytes import SubstringHashes, mix, pieces, utf8
 from aqilake.session import scratch_base
 
@@ -229,7 +229,7 @@ def repeated_ranges(documents: DataFrame, key: str, text: str, length: int = LEN
     """``_doc`` (a hash of key and text) and ``ranges`` (start, end in bytes; they may overlap) of repeated strings."""
     scratch_base(documents.sparkSession)
     content = documents.select(F.xxhash64(key, text).alias("_doc"), F.col(text).alias("_text")).where(F.octet_length("_text") >= length)
-    found = by_group(content.mapInArrow(_find(length, gram), SCHEMA), "anchor", "_doc", HASH_BLOCK).mapInArrow(_settle, SCHEMA).checkpoint()
+    found = deal_groups(content.mapInArrow(_find(length, gram), SCHEMA), "anchor", "_doc", HASH_BLOCK).mapInArrow(_settle, SCHEMA).checkpoint()
     open_ = split_large_groups(found.where(F.col("state") != COVERED), "anchor", "_doc", TEXT_BLOCK)
     chosen = open_.groupBy("_doc").agg(F.collect_list(F.struct("anchor", "start", "end", "state")).alias("chosen"))
     texts = content.join(chosen, "_doc").mapInArrow(_cut, "anchor bigint, _doc bigint, start bigint, state int, text binary")
