@@ -225,11 +225,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["anchor", "_doc", "start", "state", "text"])
 
 
+def _content(documents: DataFrame, key: str, text: str) -> DataFrame:
+    """Key, hash and text of each row. Both joins take all three columns, so that Spark deals the texts to its tasks only once."""
+    return documents.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("_doc"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+
+
 def repeated_ranges(documents: DataFrame, key: str, text: str, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """``_doc`` (a hash of key and text) and ``ranges`` (start, end in bytes; they may overlap) of repeated strings."""
     scratch_base(documents.sparkSession)
-    content = documents.select(F.xxhash64(key, text).alias("_doc"), F.col(text).alias("_text")).where(F.octet_length("_text") >= length)
-    found = deal_groups(content.mapInArrow(_find(length, gram), SCHEMA), "anchor", "_doc", HASH_BLOCK).mapInArrow(_settle, SCHEMA).checkpoint()
+    content = _content(documents, key, text)
+    long = content.select("_doc", "_text").where(F.octet_length("_text") >= length)
+    found = deal_groups(long.mapInArrow(_find(length, gram), SCHEMA), "anchor", "_doc", HASH_BLOCK).mapInArrow(_settle, SCHEMA).checkpoint()
     open_ = split_large_groups(found.where(F.col("state") != COVERED), "anchor", "_doc", TEXT_BLOCK)
     chosen = open_.groupBy("_doc").agg(F.collect_list(F.struct("anchor", "start", "end", "state")).alias("chosen"))
     texts = content.join(chosen, "_doc").mapInArrow(_cut, "anchor bigint, _doc bigint, start bigint, state int, text binary")
@@ -250,7 +256,6 @@ def remove_repeated_strings(
     within a character, so ``kept`` is binary.
     """
     ranges = repeated_ranges(documents, key, text, length, gram)
-    content = documents.select(F.col(key), F.xxhash64(key, text).alias("_doc"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "_text", 4 * PIECE_BYTES):
@@ -266,9 +271,9 @@ def remove_repeated_strings(
             columns = zip(*rows, strict=True)
             types = [pa.int64()] * 3 + [pa.binary()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=[key, "n_bytes", "n_removed", "n_spans", "kept"]
+                [batch.column("_key"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))], names=[key, "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
     kind = documents.schema[key].dataType.simpleString()
-    joined = content.join(ranges, "_doc", "left").select(key, "_text", "ranges")
+    joined = _content(documents, key, text).join(ranges, "_doc", "left").select("_key", "_text", "ranges")
     return joined.mapInArrow(remove, f"`{key}` {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
