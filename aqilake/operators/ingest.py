@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqilake.functions import (
@@ -23,6 +23,7 @@ from aqilake.functions import (
     parse_iso_day,
     pollutant_name,
     to_compact_json,
+    utc_date,
     utc_midnight,
 )
 
@@ -136,6 +137,41 @@ def normalize_historical(records: DataFrame) -> DataFrame:
     return first_per_key(rows, OBSERVATION_KEY, ["request_id", "record_index"], merge_nulls=True)
 
 
+def reading_revisions(records: DataFrame) -> DataFrame:
+    """Every value that the current feed has given for a reading, and when it was known.
+
+    A reading is a location, reporting area, time and pollutant, nulls being equal.  In
+    order of arrival, each record whose index differs from the one before opens a version.
+    """
+    area = get_string("record", "$.ReportingArea").alias("reporting_area")
+    given = normalize_current(records, "fetched_at", area).filter(F.col("aqi").isNotNull())
+    reading = ["location_id", "reporting_area", "timestamp_utc", "pollutant"]
+    arrival = Window.partitionBy(*reading).orderBy("payload_id", "record_index")
+    before = F.lag("aqi").over(arrival)
+    opening = given.select(*reading, "payload_id", "record_index", "aqi", "fetched_at", before.alias("_before")).filter(
+        F.col("_before").isNull() | (F.col("_before") != F.col("aqi")))
+    return opening.select(
+        *reading, F.row_number().over(arrival).alias("version"), "aqi", F.col("fetched_at").alias("known_from"),
+        F.lead("fetched_at").over(arrival).alias("known_until"))
+
+
+# Hours from UTC of the time zones that the current feed names.
+ZONE_HOURS = {"PST": -8, "PDT": -7, "MST": -7, "MDT": -6, "CST": -6, "CDT": -5, "EST": -5, "EDT": -4, "AKST": -9,
+              "AKDT": -8, "HST": -10}
+
+
+def true_times(obs: DataFrame) -> DataFrame:
+    """Readings at their true UTC time, with the day of the stored local time.
+
+    Readings whose record names no known zone keep their time and are not ``corrected``.
+    """
+    zone = get_string(F.try_parse_json("raw_json"), "$.LocalTimeZone")
+    hours = F.try_element_at(F.create_map(*(F.lit(x) for pair in ZONE_HOURS.items() for x in pair)), zone)
+    true = F.timestamp_seconds(F.unix_seconds("timestamp_utc") - F.coalesce(hours, F.lit(0)) * 3600)
+    return obs.select("id", "location_id", true.alias("timestamp_utc"), utc_date("timestamp_utc").alias("local_date"), "aqi",
+                      "pollutant", hours.isNotNull().alias("corrected"))
+
+
 def known_locations(df: DataFrame, locations: DataFrame, column: str = "location_id") -> DataFrame:
     """Rows whose location id is in the locations table."""
     ids = locations.select(F.col("id").alias(column)).filter(F.col(column).isNotNull())

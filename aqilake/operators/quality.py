@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aqilake import schemas
 from aqilake.functions import aqi_category, compact_day, parameter_code
-from aqilake.operators.daily import DAILY_KEY
+from aqilake.operators.daily import DAILY_KEY, ensure_interpolated_flag
 
 DEFAULT_START = dt.date(2025, 12, 10)
 DEFAULT_END = dt.date(2026, 5, 16)
@@ -193,3 +194,23 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def diagnose_missing_days(daily: DataFrame, locations: DataFrame, stored: DataFrame, usable: DataFrame, landed: DataFrame,
+                          start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """How far the data of each location-day without a measured row got.
+
+    ``stored`` (readings), ``usable`` (what both feeds' bodies give) and ``landed`` (bodies of any kind) have
+    ``location_id`` and ``date``.  The first of them that has the day tells which repair is due.
+    """
+    steps = ["not_aggregated", "not_ingested", "no_usable_data"]
+    reached = reduce(DataFrame.unionByName, (
+        found.select("location_id", "date", F.lit(k).alias("step")) for k, found in enumerate((stored, usable, landed))))
+    first = reached.groupBy("location_id", "date").agg(F.min("step").alias("step"))
+    key = ["location_id", "date"]
+    flagged = ensure_interpolated_flag(daily)
+    missing = missing_dates(flagged.filter(~F.col("is_interpolated")), locations, start, end).select(*key)
+    estimates = flagged.filter("is_interpolated").select(*key, F.lit(True).alias("estimated"))
+    status = F.coalesce(F.try_element_at(F.array(*map(F.lit, steps)), F.col("step") + 1), F.lit("never_fetched"))
+    return missing.join(estimates, key, "left").join(first, key, "left").select(
+        *key, F.coalesce("estimated", F.lit(False)).alias("estimated"), status.alias("status"))

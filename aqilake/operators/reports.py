@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqilake.functions import aqi_label, ts_literal, utc_date
@@ -178,3 +178,21 @@ def monthly_air_quality(daily: DataFrame, locations: DataFrame) -> DataFrame:
         F.max(aqi).alias("worst_aqi"),
         F.min_by("date", F.struct(-aqi, "date")).alias("worst_date"),
     )
+
+
+def alert_threshold_curve(forecasts: DataFrame, daily: DataFrame, polluted_from: int = 100) -> DataFrame:
+    """Per model and possible alert level, what warning at that level would have caught, missed and falsely announced.
+
+    Forecasts count where the day was measured.  They are first counted by model and value, so that the
+    running totals go over a few hundred rows of each model.
+    """
+    real = real_days(daily).filter(F.col("max_aqi").isNotNull()).select("location_id", F.col("date").alias("target_date"), "max_aqi")
+    polluted = F.col("max_aqi") >= polluted_from
+    counts = forecasts.join(real, ["location_id", "target_date"]).groupBy("model_name", F.col("forecast_aqi").alias("threshold")).agg(
+        F.count_if(polluted).alias("_bad"), F.count_if(~polluted).alias("_good"))
+    model = Window.partitionBy("model_name")
+    warned = model.orderBy(F.desc("threshold"))
+    caught, false_alarms = F.sum("_bad").over(warned), F.sum("_good").over(warned)
+    return counts.select(
+        "model_name", "threshold", caught.alias("caught"), (F.sum("_bad").over(model) - caught).alias("missed"),
+        false_alarms.alias("false_alarms"), (F.sum("_good").over(model) - false_alarms).alias("quiet"))

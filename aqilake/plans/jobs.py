@@ -134,6 +134,19 @@ def backfill_historical_observations(store: Warehouse, start=quality.DEFAULT_STA
     return BackfillResult(result, inserted, store.stage(missing, "missing-after"))
 
 
+@dataclass
+class TimeCorrection:
+    readings: DataFrame
+    without_zone: int
+
+
+def correct_reading_times(store: Warehouse) -> TimeCorrection:
+    """Stored readings at their true UTC time, written beside the stored ones; of those that now share a key the first arrival stays."""
+    moved = store.stage(ingest.true_times(store.read("observations")), "true-times")
+    corrected = store.stage(ingest.dedupe_observations(moved), "corrected-readings")
+    return TimeCorrection(corrected, moved.filter(~F.col("corrected")).count())
+
+
 @dataclass
 class RebuildResult:
     daily: DataFrame

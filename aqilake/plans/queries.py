@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aqilake.functions import utc_date
 from aqilake.operators import alerts, daily, features, gaps, ingest, models, quality, reports
 from aqilake.plans import jobs
 from aqilake.sources import (
@@ -542,3 +543,30 @@ def monthly_air_quality(spark: SparkSession, root: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Past alerts from start to end, with how many of their measured days reached the threshold."""
     return alerts.alert_episodes(_t(spark, root, "forecasts"), _t(spark, root, "daily_aggregates"))
+
+
+def alert_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What warning at each possible forecast level would have caught, missed and falsely announced, per model."""
+    return reports.alert_threshold_curve(_t(spark, root, "forecasts"), _t(spark, root, "daily_aggregates"))
+
+
+def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that the current feed has given for a reading and when it was known."""
+    return ingest.reading_revisions(current_records(_t(spark, root, "current_payloads")))
+
+
+def correct_reading_times(spark: SparkSession, root: str) -> DataFrame:
+    """Give the stored readings their true UTC time and return them."""
+    return jobs.correct_reading_times(_store(spark, root)).readings
+
+
+def diagnose_missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """How far the data of each location-day without a measured row got, up to the last whole day before AS_OF."""
+    current, historical = _t(spark, root, "current_payloads"), _t(spark, root, "historical_payloads")
+    landed = current.select("location_id", utc_date("fetched_at").alias("date")).unionByName(
+        historical.select("location_id", F.try_to_date("bdate", "yyyyMMdd").alias("date")))
+    days = [df.select("location_id", utc_date("timestamp_utc").alias("date"))
+            for df in (_t(spark, root, "observations"), combine_observations(spark, root))]
+    return quality.diagnose_missing_days(
+        _t(spark, root, "daily_aggregates"), _t(spark, root, "locations"), *days, landed,
+        end=AS_OF.date() - dt.timedelta(days=1))
