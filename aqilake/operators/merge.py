@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqilake import schemas
@@ -44,3 +44,29 @@ def new_locations(existing: DataFrame, seeds: DataFrame) -> DataFrame:
     """The seeds whose id is not stored; a repeated seed id uses its first entry."""
     first = seeds.groupBy("id").agg(F.min(F.struct("_pos", "name", "latitude", "longitude")).alias("s"))
     return first.select("id", "s.name", "s.latitude", "s.longitude").join(existing.select("id"), "id", "left_anti")
+
+
+def replaced_ids(locations: DataFrame) -> DataFrame:
+    """Locations that repeat a place of the same name under a new id, with the id that stays.
+
+    Names are compared in lower case, without surrounding spaces.
+    """
+    place = F.lower(F.trim("name"))
+    first = locations.groupBy(place.alias("_place")).agg(F.min("id").alias("kept_id"))
+    return locations.select("id", place.alias("_place")).join(first, "_place").filter("id <> kept_id").select(
+        F.col("id").alias("replaced_id"), "kept_id")
+
+
+def fold_locations(rows: DataFrame, replaced: DataFrame, key: Sequence[str], *preferred: Column, nullable: str | None = None) -> DataFrame:
+    """Rows under the ids that stay, one for each ``key``.
+
+    Of several rows the first in ``preferred`` order stays, then the one with the smallest former
+    location id.  Rows whose ``nullable`` column is null all stay.
+    """
+    joined = rows.join(replaced, F.col("location_id") == F.col("replaced_id"), "left").select(
+        F.coalesce("kept_id", "location_id").alias("_kept"), rows["*"])
+    alone = F.when(F.col(nullable).isNull(), F.monotonically_increasing_id()) if nullable else F.lit(None).cast("bigint")
+    order = F.struct(*(p.alias(f"_p{k}") for k, p in enumerate(preferred)), "location_id", F.struct(*rows.columns).alias("row"))
+    others = [c for c in key if c != "location_id"]
+    first = joined.groupBy("_kept", *others, alone.alias("_alone")).agg(F.min(order).alias("_first"))
+    return first.select(*(F.col("_kept").alias(c) if c == "location_id" else F.col(f"_first.row.{c}").alias(c) for c in rows.columns))

@@ -473,3 +473,29 @@ def seed_locations(store: Warehouse, seeds: Sequence[tuple] | None = None) -> Da
     new = merge.new_locations(store.read("locations"), merge.seed_frame(store.spark, seeds))
     store.append("locations", store.stage(new, "seeds"))
     return store.read("locations")
+
+
+@dataclass
+class LocationMerge:
+    replaced: DataFrame
+    store: Warehouse
+
+
+def merge_duplicate_locations(store: Warehouse) -> LocationMerge:
+    """Fold places that were seeded more than once into their first id, in copies of all six tables.
+
+    The merged tables go to a warehouse of their own for review.  Of readings with one key the first arrival stays, of
+    daily rows a measured one, of alert states one that is alerting.
+    """
+    merged = Warehouse(store.spark, None, store.scratch("merged"))
+    replaced = store.stage(merge.replaced_ids(store.read("locations")), "replaced-ids")
+    merged.append("locations", store.read("locations").join(replaced, F.col("id") == F.col("replaced_id"), "left_anti"))
+    merged.append("location_counties", merge.fold_locations(store.read("location_counties"), replaced, ["location_id"]))
+    merged.append("observations", merge.fold_locations(
+        store.read("observations"), replaced, ingest.OBSERVATION_KEY, F.col("id"), nullable="pollutant"))
+    days = merge.fold_locations(daily_table(store), replaced, daily.DAILY_KEY, F.col("is_interpolated"), F.col("max_aqi").isNull())
+    merged.replace_dates("daily_aggregates", merged.stage(days, "days"))
+    forecasts = merge.fold_locations(store.read("forecasts"), replaced, merge.FORECAST_KEY, nullable="model_name")
+    merged.replace_dates("forecasts", merged.stage(forecasts, "forecasts"))
+    merged.append("alert_state", merge.fold_locations(alert_state(store), replaced, ["location_id"], ~F.col("in_alert")))
+    return LocationMerge(replaced, merged)

@@ -570,3 +570,8 @@ def diagnose_missing_days(spark: SparkSession, root: str) -> DataFrame:
     return quality.diagnose_missing_days(
         _t(spark, root, "daily_aggregates"), _t(spark, root, "locations"), *days, landed,
         end=AS_OF.date() - dt.timedelta(days=1))
+
+
+def merge_duplicate_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Fold places that were seeded more than once into one in all tables; return the merged daily table."""
+    return jobs.merge_duplicate_locations(_store(spark, root)).store.read("daily_aggregates")

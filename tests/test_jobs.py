@@ -374,3 +374,30 @@ def test_forecasts_of_several_horizons(spark, sf001, tmp_path):
     assert result.scores.count() == 3 and models.load_model(str(tmp_path / "model"))
     empty = _store(spark, str(tmp_path / "nothing"), tmp_path, "other")
     assert jobs.forecast_horizons(empty, str(tmp_path / "none")).forecasts.count() == 0
+
+
+def test_merged_locations_leave_no_row_on_a_replaced_id(spark, odd, tmp_path):
+    store = _store(spark, odd, tmp_path)
+    # Made-up second seeding of every place, so that each table has rows to fold.
+    again = store.read("locations").withColumn("id", F.col("id") + 1000).withColumn("name", F.upper(F.concat(F.lit(" "), "name")))
+    store.append("locations", again)
+    for name in ("daily_aggregates", "forecasts"):
+        rows = store.read(name)
+        store.replace_dates(name, store.stage(rows.unionByName(rows.withColumn("location_id", F.col("location_id") + 1000))))
+    store.append("observations", store.read("observations").withColumns({"id": F.col("id") + 10**9, "location_id": F.col("location_id") + 1000}))
+    result = jobs.merge_duplicate_locations(store)
+    gone = result.replaced.select(F.col("replaced_id").alias("location_id"))
+    assert gone.count() >= again.count()
+    for name in ("observations", "daily_aggregates", "forecasts", "alert_state", "location_counties"):
+        merged = result.store.read(name)
+        assert merged.count() > 0 and merged.join(gone, "location_id", "left_semi").count() == 0, name
+    assert_same(result.store.read("daily_aggregates"), odd, STATEMENTS["merge_duplicate_locations"])
+    twice = jobs.merge_duplicate_locations(Warehouse(spark, None, result.store.folder))
+    assert twice.replaced.count() == 0
+    for name in ("observations", "daily_aggregates", "forecasts", "alert_state"):
+        assert sorted(map(str, twice.store.read(name).collect())) == sorted(map(str, result.store.read(name).collect())), name
+
+
+def test_reading_times_count_unknown_zones(spark, odd, tmp_path):
+    result = jobs.correct_reading_times(_store(spark, odd, tmp_path))
+    assert result.without_zone >= result.readings.filter("not corrected").count() > 0
