@@ -11,13 +11,15 @@ blocks of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from aqilake.llm.textbytes import SubstringHashes, pieces, utf8
+from aqilake.session import scratch_base
 
 WINDOW = 10
 #: Benchmark text that is sent to the tasks at once; a larger benchmark is searched in several passes.
@@ -208,28 +210,52 @@ def find_contamination(
     words and match nothing. Repeated document rows each get their row; repeated
     items count once; items with a null id are ignored. An empty benchmark leaves all documents without
     hits. A benchmark over ``block_bytes`` is searched in several passes, whose
-    runs of hits are then joined by document key.
+    results are joined row by row.
     """
     kind = documents.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, n_words bigint, hits array<struct<start: bigint, length: bigint>>, phrase_items array<string>, near_items array<string>"
+    schema = f"`{key}` {kind}, {FOUND}"
     source = documents.select(key, text)
-    found = None
-    for block in _blocks(benchmark.where(F.col(item).isNotNull()), item, item_text, block_bytes):
-        names = [name for name, _ in block]
-        part = source.mapInArrow(_searcher(names, benchmark_phrases(block, window), key, text, reach), schema)
-        found = part if found is None else found.unionByName(part)
-        blocks = 1 if found is part else blocks + 1
-    if found is None:
-        return source.mapInArrow(_searcher([], benchmark_phrases([], window), key, text, reach), schema)
-    if blocks == 1:
-        return found
-    merged = found.groupBy(key).agg(
-        F.max("n_words").alias("n_words"),
-        F.flatten(F.collect_list("hits")).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("phrase_items"))).alias("phrase_items"),
-        F.array_distinct(F.flatten(F.collect_list("near_items"))).alias("near_items"),
-    )
-    return merged.withColumn("hits", join_runs(F.col("hits")))
+    blocks = _blocks(benchmark.where(F.col(item).isNotNull()), item, item_text, block_bytes)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return source.mapInArrow(_searcher([name for name, _ in first], benchmark_phrases(first, window), key, text, reach), schema)
+
+    # Each pass adds to the rows that the one before it stored, so that only one block is in use.
+    scratch_base(documents.sparkSession)
+    nothing = F.array()
+    rows = source.select(
+        F.col(key).alias("key"), F.col(text).alias("text"), F.lit(0).cast("bigint").alias("n_words"),
+        nothing.cast(RUNS).alias("hits"), *(nothing.cast("array<string>").alias(c) for c in ("phrase_items", "near_items")))
+    for block in chain((first, second), blocks):
+        search = _searcher([name for name, _ in block], benchmark_phrases(block, window), "key", "text", reach)
+        passed = rows.mapInArrow(_beside(search), f"key {kind}, text string, {FOUND}, had struct<hits: {RUNS}, phrase_items: array<string>, near_items: array<string>>")
+        joined = {c: F.array_distinct(F.concat(f"had.{c}", c)) for c in ("phrase_items", "near_items")}
+        rows = passed.withColumns(joined | {"hits": join_runs(F.concat("had.hits", "hits"))}).drop("had").checkpoint()
+    return rows.select(F.col("key").alias(key), "n_words", "hits", "phrase_items", "near_items")
+
+
+RUNS = "array<struct<start: bigint, length: bigint>>"
+FOUND = f"n_words bigint, hits {RUNS}, phrase_items array<string>, near_items array<string>"
+
+
+def _beside(search: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """Put what a search finds in each row beside the row's text and what earlier searches found."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for found in search(iter([batch.select(["key", "text"])])):
+                own = batch.slice(start, found.num_rows)
+                start += found.num_rows
+                had = pa.StructArray.from_arrays([own.column(c) for c in EARLIER], names=EARLIER)
+                yield pa.RecordBatch.from_arrays(
+                    [own.column("key"), own.column("text"), *(found.column(c) for c in ("n_words", *EARLIER)), had],
+                    names=["key", "text", "n_words", *EARLIER, "had"])
+
+    return run
+
+
+EARLIER = ["hits", "phrase_items", "near_items"]
 
 
 def join_runs(hits):

@@ -249,11 +249,13 @@ def repeated_lines(
 
 def drop_repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """The documents without repeated lines; those that lose all their text go. Other columns stay as they are."""
-    removed = repeated_lines(documents, key, text, **options)
-    lines = F.filter(F.split(F.col(text), "\n"), lambda line, at: ~F.array_contains("numbers", at))
-    left = F.when(F.col("numbers").isNull(), F.col(text)).otherwise(F.array_join(lines, "\n"))
-    joined = documents.withColumn("_doc", F.xxhash64(key, text)).join(removed, "_doc", "left").withColumn(text, left)
-    return joined.where(F.col("numbers").isNull() | F.col(text).rlike(r"\S")).select(documents.columns)
+    removed = repeated_lines(documents, key, text, **options).select(F.col("_doc").alias("doc"), "numbers")
+    joined = documents.select(F.struct("*").alias("row"), F.xxhash64(key, text).alias("doc")).join(removed, "doc", "left")
+    content = F.col("row")[text]
+    lines = F.filter(F.split(content, "\n"), lambda line, at: ~F.array_contains("numbers", at))
+    left = F.when(F.col("numbers").isNull(), content).otherwise(F.array_join(lines, "\n"))
+    kept = joined.where(F.col("numbers").isNull() | left.rlike(r"\S"))
+    return kept.select(F.col("row").withField(f"`{text}`", left).alias("row")).select("row.*")
 
 
 def line_report(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:

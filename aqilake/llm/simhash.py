@@ -187,8 +187,19 @@ def near_duplicates(
     )
 
 
-def keep_one_of_each(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents without near-duplicates of an earlier key; columns stay as they are."""
-    found = near_duplicates(documents, key, **options)
-    later = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    return documents.join(later, key, "left_anti").select(documents.columns)
+def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Exactly one row of each group of near-duplicates, with its columns as they are.
+
+    The row with the smallest key stays, a null key being the smallest. Of rows with the same key
+    and text any one stays; rows with the same key and other texts are judged apart.
+    """
+    content = F.xxhash64(key, text)
+    named = documents.select(F.struct(F.col(key).alias("key"), content.alias("content")).alias("id"), F.col(text).alias("text"))
+    found = near_duplicates(named, "id", "text", **options)
+    kept = found.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("id.content").agg(F.count("*").alias("rows")).checkpoint()
+    rows = documents.select(F.struct("*").alias("row"), content.alias("content"))
+    once = rows.join(kept.where("rows = 1"), "content", "left_semi")
+    again = kept.where("rows > 1")
+    if not again.isEmpty():
+        once = once.unionByName(rows.join(again, "content", "left_semi").dropDuplicates(["content"]))
+    return once.select("row.*")

@@ -170,7 +170,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
-    return archives.select("path").repartition(F.col("path")).mapInArrow(read, schema)
+    return archives.select("path").mapInArrow(read, schema)  # as many tasks as wrote them
 
 
 def _page(record_id: str | None) -> str | None:
