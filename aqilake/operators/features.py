@@ -17,6 +17,8 @@ from aqilake.operators.daily import real_days
 
 LAGS = (1, 2, 3)
 ROLLING = (3, 7)
+# Location ids that agree but for so many low bits are summed up together.
+ID_BLOCK_BITS = 10
 FEATURES = ["lag1", "lag2", "lag3", "roll3", "roll7"]
 
 
@@ -123,19 +125,21 @@ def train_test_split(
     ``chronological``: one date cutoff for all locations at the same
     fraction of distinct dates.
 
-    The global position is a running sum over per-location row counts (one
-    row per location) joined back to a per-location row number, so no task
-    ever holds more than one location's rows.
+    The global position is a running sum of row counts, first within blocks of
+    neighbouring location ids and then over the blocks, added to a row number per
+    location.  No task sees the rows, or even the counts, of all locations.
     """
     if mode not in ("positional", "chronological"):
         raise ValueError(f"unknown split mode {mode!r}")
-    counts = features.groupBy("location_id").agg(F.count(F.lit(1)).alias("_n"))
-    everyone = Window.orderBy("location_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        "location_id",
-        F.coalesce(F.sum("_n").over(everyone), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(Window.partitionBy()).alias("_total"),
-    )
+    counts = features.groupBy("location_id").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_block", F.shiftright("location_id", ID_BLOCK_BITS))
+    before = Window.partitionBy("_block").orderBy("location_id").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = counts.groupBy("_block").agg(F.sum("_n").alias("_rows")).select(
+        "_block", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_total"))
+    offsets = counts.select("location_id", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_within")).join(
+        blocks, "_block").select("location_id", (F.col("_start") + F.col("_within")).alias("_offset"), "_total")
     if mode == "positional":
         rn = F.row_number().over(Window.partitionBy("location_id").orderBy("date"))
         ranked = features.withColumn("_rn", rn).join(offsets, "location_id")
