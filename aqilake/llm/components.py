@@ -6,13 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aqilake.session import scratch_base
 
 LINK_SCHEMA = "a bigint, b bigint"
 
 
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps whose results are stored.
+
+    It does so when the driver's JVM clears away their plans, which by itself may not happen before the job ends.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def link_batch(a: np.ndarray | list, b: np.ndarray | list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 

@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from aqilake.llm.components import LINK_SCHEMA, connected_components, link_batch, merge_links, split_large_groups, whole_groups
+from aqilake.llm.components import (
+    LINK_SCHEMA, connected_components, free_finished_shuffles, link_batch, merge_links, split_large_groups, whole_groups,
+)
 from aqilake.llm.textbytes import SubstringHashes, mix, pieces, utf8
 from aqilake.session import scratch_base
 
@@ -234,10 +236,12 @@ def repeated_lines(
     scratch_base(documents.sparkSession)
     content = documents.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("_doc"), F.col(text).alias("_text"))
     groups = band_groups(content, "_text", shingle)
+    free_finished_shuffles(documents.sparkSession)  # the bands take more room than all that follows
     kind = documents.schema[key].dataType.simpleString()
     schema = f"_key {kind}, _doc bigint, number int, line bigint, content string"
     found = content.mapInArrow(_places(line_filter(groups)), schema).checkpoint()
     roots = connected_components(link_lines(groups, found, similarity, shingle, block))
+    free_finished_shuffles(documents.sparkSession)
     place = F.struct("_key", "_doc", "number")
     first = found.groupBy("line").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     classes = first.join(roots, first["line"] == roots["node"], "left").select("line", "first", "last", F.coalesce("component", "line").alias("root"))
