@@ -2,10 +2,11 @@
 
 Strict patterns with validity checks find e-mail addresses, IP addresses, card
 and telephone numbers. Wider patterns propose further spans, such as an address
-written with "at" and "dot". Every run of digit groups proposes all its parts of
-a fitting length as card and telephone numbers. Gradient-boosted trees score these
+written with "at" and "dot". Every digit group proposes all card and telephone
+numbers of a fitting length that begin with it. Gradient-boosted trees score these
 by format and context, and a threshold per kind, set on held-out examples for high
 precision, selects those to add. Of spans that overlap, the best one stays.
+The time grows in proportion to a text's length, also where it is full of numbers.
 
 Nobody has marked personal data in the corpus, so the trees learn from examples
 that are made up: invented values, and harmless numbers and words of similar
@@ -39,9 +40,9 @@ WIDE = {
     "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{{1,64}}+{_AT}[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{1,63}}+){{1,8}}+",
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\x20\.\x20)[0-9]{1,3}){3}(?![0-9])",
 }
-#: Runs of at least 7 digits, whatever stands between the groups.
-NUMBERS = r"[(+]?[0-9](?:[\x20()._/-]{0,3}[0-9]){6,}+"
-#: Least and most digits, and the form, of the parts of a run that are candidates.
+#: The place before each digit group, and the 7 to 20 digits from there on, whatever stands between the groups.
+NUMBERS = r"(?<![0-9])(?=([0-9](?:[\x20()._/-]{0,3}[0-9]){6,19}+))"
+#: Least and most digits, and the form, of the candidates that begin there.
 PARTS = {
     "card": (13, 19, r"^[0-9]+([\x20._/-]{1,2}[0-9]+)*$"),
     "phone": (7, 15, r"^[(+]?[0-9]+([\x20()./-]{1,3}[0-9]+)*$"),
@@ -55,6 +56,8 @@ CUES = {
 }
 HARMLESS_CUES = r"(?i)(order|invoice|version|page|isbn|serial|part|ref|met|arrived)"
 CONTEXT = 24
+#: Long arrays are worked on in blocks of this many entries, as every step of an aggregation copies its state.
+ARRAY_BLOCK = 64
 #: Made-up examples: this many documents lend their words, and each gives one example of every template.
 EXAMPLE_DOCUMENTS = 400
 LEAST_PRECISION = 0.95
@@ -62,6 +65,7 @@ TREES, DEPTH = 12, 3
 
 #: kind, whether it is personal, words before it, and the value; # is any digit, ~ a letter.
 #: A last % is the digit that makes the number pass the Luhn check, a last ! one that makes it fail.
+#: An & at the end says that another number follows, as in a table.
 TEMPLATES = (
     ("email", 1, "mail me: ", "~~~~~.~~~~ at ~~~~~~ dot com"),
     ("email", 1, "", "~~~~~##(at)~~~~~~~.org"),
@@ -106,61 +110,116 @@ TEMPLATES = (
     ("phone", 0, "part ", "###/###.####"),
     ("phone", 0, "ref ", "###. ###.####"),
     ("phone", 0, "invoice ", "### ### ####"),
+    ("card", 1, "", "#### #### #### ###%&"),
+    ("card", 1, "4111 ", "###############%&"),
+    ("card", 1, "4111 ", "###############%"),
+    ("card", 1, "1881 ", "#### #### #### ###%"),
+    ("card", 0, "12 ", "## ## ## ## ## ## ## #%&"),
+    ("card", 0, "", "### ### ### ### ##%&"),
+    ("card", 0, "7 ", "# ## # ### ## # ## ##%&"),
+    ("phone", 1, "call ", "###-###-####&"),
+    ("phone", 1, "tel ", "0## #### ####&"),
+    ("phone", 0, "", "## ## ## ## ##&"),
+    ("phone", 0, "31 ", "## ## ## ##"),
+    ("phone", 0, "12 ", "0# ## ## ## ##&"),
+    ("phone", 0, "170 ", "### ### ###&"),
+    ("phone", 0, "2500 ", "#### #### ####&"),
+    ("phone", 0, "8 ", "# ## ### # ##&"),
+    ("phone", 0, "3 ", "# # # # # # #&"),
 )
 
 
+SPAN = "struct<start: int, end: int, value: string, before: string, more: boolean>"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it's used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks(items: Column) -> Column:
+    """The entries in arrays of ``ARRAY_BLOCK`` each; the last one may be shorter."""
+    count = lambda a: F.floor(F.greatest(F.size(a) - 1, F.lit(0)) / ARRAY_BLOCK).cast("int")
+    return let(items, lambda a: F.transform(F.sequence(F.lit(0), count(a)), lambda k: F.slice(a, k * ARRAY_BLOCK + 1, F.lit(ARRAY_BLOCK))))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column], levels: int = 2) -> Column:
+    """Running sums or maxima of whole numbers from 0 up, by blocks, blocks of blocks and so on."""
+    last = lambda a: F.coalesce(F.get(a, F.size(a) - 1), F.lit(0))
+    if levels == 0:
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(add(last(done), x))))
+    parts = F.transform(blocks(values), lambda block: running(block, add, 0))
+    earlier = lambda ends, k: F.coalesce(F.get(ends, k - 1), F.lit(0))
+    shifted = lambda p, ends: F.transform(p, lambda part, k: F.transform(part, lambda x: add(earlier(ends, k), x)))
+    return F.flatten(let(parts, lambda p: let(running(F.transform(p, last), add, levels - 1), lambda ends: shifted(p, ends))))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Leftmost matches that don't overlap: start and end in characters, value, and the text before it."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    return F.when(F.size(found) > 0, _placed(found, F.split(text, pattern, -1))).otherwise(F.array().cast(SPAN))
+    return _placed(text, pattern, group=0)
 
 
-SPAN = "array<struct<start: int, end: int, value: string, before: string>>"
+def number_starts(text: Column) -> Column:
+    """Every digit group with the digits that follow it, as a span each; these overlap."""
+    return _placed(text, NUMBERS, group=1)
 
 
-def _placed(found: Column, between: Column) -> Column:
-    """Positions follow from the lengths of the matches and of what lies between them."""
+def _placed(text: Column, pattern: str, group: int) -> Column:
+    """Positions follow from the lengths of the matches and of what lies between them. A match of group 1 has no length of its own."""
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    # A split leaves out an empty first part, so the text gets a character more there.
+    between = F.split(F.concat(F.lit("\n"), text), pattern, -1)
+    own = (lambda value: F.lit(0)) if group else F.length
     zipped = F.zip_with(
-        found, between, lambda value, before: F.struct(value.alias("value"), before.alias("before"))
+        found, between,
+        lambda value, before: F.struct(
+            value.alias("value"), F.right(before, F.lit(CONTEXT)).alias("before"), (F.length(before) + F.coalesce(own(value), F.lit(0))).alias("length")
+        ),
     )  # has one more entry, the rest of the text
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
 
-    def add(done: Column, one: Column) -> Column:
-        begin = done["at"] + F.length(one["before"])
-        end = begin + F.coalesce(F.length(one["value"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), end.alias("end"), one["value"].alias("value"),
-            F.right(one["before"], F.lit(CONTEXT)).alias("before"),
-        )
-        return F.struct(end.alias("at"), F.concat(done["out"], F.array(span)).alias("out"))
+    def spans(parts: Column, ends: Column) -> Column:
+        # Numbers lie close together, so the text before one may take in several parts.
+        def span(part: Column, at: Column) -> Column:
+            end = F.get(ends, at) - 1
+            first = F.greatest(at - CONTEXT // 2, F.lit(0))
+            before = F.array_join(F.transform(F.slice(parts, first + 1, at - first + 1), lambda x: x["before"]), "") if group else part["before"]
+            return F.struct(
+                (end - own(part["value"])).alias("start"), end.alias("end"), part["value"].alias("value"),
+                F.right(before, F.lit(CONTEXT)).alias("before"), F.lit(False).alias("more"),
+            )
+
+        return F.transform(F.slice(parts, 1, F.size(parts) - 1), span)
 
-    return F.aggregate(zipped, start, add, lambda done: F.filter(done["out"], lambda x: x["value"].isNotNull()))
+    ends = lambda parts: running(F.transform(parts, lambda x: x["length"]), Column.__add__)
+    placed = let(zipped, lambda parts: let(ends(parts), lambda at: spans(parts, at)))
+    return F.when(F.size(found) > 0, placed).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
-def number_parts(kind: str, runs: Column) -> Column:
-    """All spans of a fitting length that begin and end with a digit group of a run; they overlap. Cards must pass the Luhn check."""
+def number_parts(kind: str, starts: Column) -> Column:
+    """All spans of a fitting length from each start to the end of a digit group; they overlap. Cards must pass the Luhn check."""
     least, most, form = PARTS[kind]
 
     def parts(run: Column) -> Column:
-        groups = matches(run["value"], "[0-9]++")
-
-        def part(first: Column, last: Column) -> Column:
-            # A number keeps its plus sign, an area code its opening bracket.
-            opened = F.when(F.substring(run["value"], first["start"], F.lit(1)).isin("(", "+"), 1).otherwise(0) if kind == "phone" else F.lit(0)
-            begin = first["start"] - opened
-            before = F.concat(run["before"], F.substring(run["value"], F.lit(1), begin))
+        groups = F.regexp_extract_all(run["value"], F.lit("[^0-9]*+[0-9]++"), F.lit(0))
+        # A number keeps its plus sign, an area code its opening bracket.
+        sign = F.regexp_extract(run["before"], "[(+]$", 0) if kind == "phone" else F.lit("")
+        before = F.left(run["before"], F.length(run["before"]) - F.length(sign))
+
+        def part(_: Column, at: Column) -> Column:
+            value = F.array_join(F.slice(groups, 1, at + 1), "")
+            begin = run["start"] - F.length(sign)
             return F.struct(
-                (run["start"] + begin).alias("start"), (run["start"] + last["end"]).alias("end"),
-                F.substring(run["value"], begin + 1, last["end"] - begin).alias("value"), F.right(before, F.lit(CONTEXT)).alias("before"),
+                begin.alias("start"), (run["start"] + F.length(value)).alias("end"), F.concat(sign, value).alias("value"),
+                before.alias("before"), (F.length(value) < F.length(run["value"])).alias("more"),
             )
 
-        # No part has more groups than digits.
-        return F.flatten(F.transform(groups, lambda first, at: F.transform(F.slice(groups, at + 1, F.lit(most)), lambda last: part(first, last))))
+        return F.filter(F.transform(groups, part), fits)
 
-    fits = lambda x: F.length(digits(x["value"])).between(least, most) & x["value"].rlike(form)
-    if kind == "card":
-        return F.filter(F.flatten(F.transform(runs, parts)), lambda x: fits(x) & F.call_function("luhn_check", digits(x["value"])))
-    return F.filter(F.flatten(F.transform(runs, parts)), fits)
+    def fits(x: Column) -> Column:
+        good = F.length(digits(x["value"])).between(least, most) & x["value"].rlike(form)
+        return good & F.call_function("luhn_check", digits(x["value"])) if kind == "card" else good
+
+    return F.flatten(F.transform(starts, parts))
 
 
 def digits(value: Column) -> Column:
@@ -200,6 +259,8 @@ def features(kind: str, span: Column) -> list[Column]:
         before.rlike(CUES[kind]).cast("double"),
         before.rlike(HARMLESS_CUES).cast("double"),
         before.rlike(r"[A-Za-z0-9]$").cast("double"),
+        before.rlike(r"[0-9][\x20()._/-]{0,3}$").cast("double"),
+        span["more"].cast("double"),
         (F.lit(kind == "phone") & value.rlike(r"^\(?0")).cast("double"),
         F.size(groups).cast("double"),
     ]
@@ -223,10 +284,11 @@ def made_up_examples(documents: DataFrame, key: str, text: str, count: int) -> D
     )
     near = F.array_join(F.slice("words", 1 + F.pmod(F.xxhash64("seed", "t.n"), F.greatest(F.size("words") - 3, F.lit(1))).cast("int"), 3), " ")
     made = each.select("seed", "t.kind", "t.label", F.concat(near, F.lit(" "), F.col("t.cue")).alias("before"), F.array_join(letters, "").alias("value"))
+    made = made.withColumn("more", F.col("value").endswith("&")).withColumn("value", F.regexp_replace("value", "&$", ""))
     last = F.filter(F.sequence(F.lit(0), F.lit(9)), lambda x: F.call_function("luhn_check", F.concat(digits(F.col("value")), x.cast("string"))))[0]
     checked = F.when(F.col("value").endswith("%"), last).when(F.col("value").endswith("!"), (last + 1) % 10)
     made = made.withColumn("value", F.when(checked.isNull(), F.col("value")).otherwise(F.concat(F.regexp_replace("value", "[%!]$", ""), checked.cast("string"))))
-    return made.select("seed", "kind", "label", F.struct("value", F.right("before", F.lit(CONTEXT)).alias("before")).alias("span"))
+    return made.select("seed", "kind", "label", F.struct("value", F.right("before", F.lit(CONTEXT)).alias("before"), "more").alias("span"))
 
 
 def _tree_expression(node, inputs: Sequence[Column]) -> Column:
@@ -274,7 +336,7 @@ def train_judge(documents: DataFrame, key: str, text: str, example_documents: in
             return F.lit(None).cast("double")
         margin = reduce(Column.__add__, (F.lit(float(weight)) * _tree_expression(root, inputs) for weight, root in trees))
         score = 1 / (1 + F.exp(-2 * margin))
-        return F.when(score >= thresholds[kind], score)
+        return let(score, lambda x: F.when(x >= thresholds[kind], x))
 
     return judge
 
@@ -295,40 +357,61 @@ def find_personal_data(
     found = content.select(
         key,
         *(matches(F.col("_text"), STRICT[kind]).alias(f"_{kind}") for kind in KINDS),
-        *(matches(F.col("_text"), pattern).alias(f"_wide_{kind}") for kind, pattern in (WIDE | {"numbers": NUMBERS}).items() if judge),
+        *(matches(F.col("_text"), pattern).alias(f"_wide_{kind}") for kind, pattern in WIDE.items() if judge),
+        *([number_starts(F.col("_text")).alias("_numbers")] if judge else []),
     )
-    strict = found.withColumn("base", F.concat(*(_chosen(kind, f"_{kind}", valid) for kind in KINDS)))
+    strict = found.withColumns({f"_{kind}": _chosen(kind, f"_{kind}", valid) for kind in KINDS})
+    base = F.concat(*(F.col(f"_{kind}") for kind in KINDS)).alias("base")
     if judge is None:
-        return strict.select(key, "base", F.slice("base", 1, 0).alias("added"))
+        return strict.select(key, base, F.slice(base, 1, 0).alias("added"))
 
     def scored(kind: str) -> Column:
-        spans = F.col(f"_wide_{kind}") if kind in WIDE else number_parts(kind, F.col("_wide_numbers"))
-        free = F.filter(spans, lambda span: ~F.exists("base", lambda x: _overlap(x, span)))
-        known = F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.array(*features(kind, x)).alias("features")))
+        spans = F.col(f"_wide_{kind}") if kind in WIDE else number_parts(kind, F.col("_numbers"))
+        known = F.transform(spans, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.array(*features(kind, x)).alias("features")))
         count = len(features(kind, F.col("_")))
 
         def rated(x: Column) -> Column:
-            return F.struct(judge(kind, [x["features"][k] for k in range(count)]).alias("score"), F.lit(kind).alias("kind"), x["start"].alias("start"), x["end"].alias("end"))
+            return F.struct(x["start"].alias("start"), x["end"].alias("end"), judge(kind, [x["features"][k] for k in range(count)]).alias("score"), F.lit(kind).alias("kind"))
 
         return F.filter(F.transform(known, rated), lambda x: x["score"].isNotNull())
 
-    return strict.withColumn("_best", _best(F.concat(*(scored(kind) for kind in KINDS)))).select(
-        key, "base", F.concat(*(F.sort_array(_of_kind("_best", kind)) for kind in KINDS)).alias("added")
-    )
+    likely = strict.select(key, base, *(f"_{kind}" for kind in KINDS), F.concat(*(scored(kind) for kind in KINDS)).alias("_likely"))
+    free = F.filter("_likely", lambda x: ~reduce(Column.__or__, (_meets(F.col(f"_{kind}"), x) for kind in KINDS)))
+    best = likely.select(key, "base", _best(F.sort_array(free)).alias("_best"))
+    return best.select(key, "base", F.concat(*(F.sort_array(_of_kind("_best", kind)) for kind in KINDS)).alias("added"))
 
 
 def _overlap(one: Column, other: Column) -> Column:
     return (one["start"] < other["end"]) & (other["start"] < one["end"])
 
 
+def _meets(spans: Column, x: Column) -> Column:
+    """Whether ``x`` overlaps one of the spans, which are sorted and don't overlap each other: a binary search for the last that starts before its end."""
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(30, -1, -1))), lambda step: step <= F.size(spans))
+    last = F.aggregate(
+        steps, F.lit(0),
+        lambda at, step: F.when((at + step <= F.size(spans)) & (F.get(spans, at + step - 1)["start"] < x["end"]), at + step).otherwise(at),
+    )
+    return (F.size(spans) > 0) & F.coalesce(F.get(spans, last - 1)["end"] > x["start"], F.lit(False))
+
+
 def _best(spans: Column) -> Column:
-    """Kind, start and end of the spans that overlap no better one; of about equal scores the longer span is better."""
+    """Kind, start and end of the spans, sorted by start, that overlap no better one; of about equal scores the longer span is better.
+
+    Spans are compared within blocks of ``ARRAY_BLOCK``. Of two that overlap across the end of a block, the first stays.
+    """
     rank = lambda x: F.struct(F.round(x["score"], 1).alias("about"), (x["end"] - x["start"]).alias("length"), x["score"].alias("score"), x.alias("span"))
-    ordered = F.transform(F.sort_array(F.transform(spans, rank), asc=False), lambda x: x["span"])
-    add = lambda done, x: F.when(F.exists(done, lambda y: _overlap(x, y)), done).otherwise(
-        F.concat(done, F.array(F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))))
-    )
-    return F.aggregate(ordered, F.array().cast("array<struct<kind: string, start: int, end: int>>"), add)
+    place = lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))
+    add = lambda done, x: F.when(F.exists(done, lambda y: _overlap(x, y)), done).otherwise(F.concat(done, F.array(place(x))))
+    ranked = lambda block: F.transform(F.sort_array(F.transform(block, rank), asc=False), lambda x: x["span"])
+    choose = lambda block: F.aggregate(ranked(block), F.array().cast("array<struct<start: int, end: int, kind: string>>"), add)
+    chosen = F.sort_array(F.flatten(F.transform(blocks(spans), choose)))
+
+    def apart(all_spans: Column, reach: Column) -> Column:
+        free = F.filter(all_spans, lambda x, at: x["start"] >= F.coalesce(F.get(reach, at - 1), F.lit(0)))
+        return F.transform(free, lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
+
+    return let(chosen, lambda c: let(running(F.transform(c, lambda x: x["end"]), F.greatest), lambda reach: apart(c, reach)))
 
 
 def _chosen(kind: str, spans: str, condition: Callable[[str, Column], Column]) -> Column:

@@ -209,3 +209,43 @@ def test_line_positions_in_a_slice_of_a_column():
     found = [lines.data[a:b].tobytes().decode() for a, b in zip(lines.begin, lines.end, strict=True)]
     ascii_lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     assert list(zip(lines.row, lines.number, found, strict=True)) == [(r, n, x.translate(ascii_lower)) for r, n, x in expected]
+
+
+def _strict_spans(text: str) -> list[tuple[str, int, int]]:
+    """The strict kinds by plain regular expressions, one after the other."""
+    def luhn(value: str) -> bool:
+        digits = [int(c) for c in reversed(value)]
+        return sum(digits[::2]) % 10 == -sum(sum(divmod(2 * d, 10)) for d in digits[1::2]) % 10
+
+    number = lambda value: re.sub("[^0-9]", "", value)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 16 <= len(number(v)) <= 19 and luhn(number(v))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 8 <= len(number(v)) <= 15),
+    }
+    return [(kind, m.start(), m.end()) for kind, (form, good) in rules.items() for m in re.finditer(form, text) if good(m[0])]
+
+
+def test_personal_data_in_random_text(spark):
+    # Made-up strings of the characters that the patterns look for.
+    pick = random.Random(11)
+    parts = ["a@b.co", "10.0.0.1", "256.1.1.1", "1.2.3.4.5", "4111111111111111", "4111 1111-1111 1111", "+1 (555) 010-7788", "+", "@", ".", " ", "-", "é", "😀", "7", "x", "\n"]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randint(0, 30))) for _ in range(300)] + [" ".join(parts * 200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = pii.find_personal_data(rows, example_documents=50).collect()
+    for row in found:
+        assert [(x.kind, x.start, x.end) for x in row.base] == _strict_spans(texts[row.doc_id]), texts[row.doc_id]
+        spans = sorted((x.start, x.end) for x in row.added)
+        assert all(end <= start for (_, end), (start, _) in zip(spans, spans[1:]))
+        assert not any(x.start < y.end and y.start < x.end for x in row.added for y in row.base)
+
+
+def test_long_tables_of_numbers_are_no_personal_data(spark):
+    # With work that grew faster than the text, this would not end.
+    pick = random.Random(12)
+    words = [(k, _sentence(k, 60)) for k in range(2, 60)]
+    text = " ".join(f"{pick.randrange(100):02d}" for _ in range(100_000))
+    rows = spark.createDataFrame([(1, text), *words], "doc_id bigint, text string")
+    found = pii.find_personal_data(rows).where("doc_id = 1").first()
+    assert not found.base and len(found.added) < 100
