@@ -69,6 +69,24 @@ def training_features(daily: DataFrame) -> DataFrame:
     return frame.dropna(subset=FEATURES + ["target"])
 
 
+def replay_features(daily: DataFrame) -> DataFrame:
+    """The training frame with what a forecaster knew of each target's month.
+
+    ``target_date`` is the date of the target's row, ``month`` its first day, and
+    ``mean_before`` the mean maximum of the location's real days before that month,
+    null if it had none.
+    """
+    real = real_days(daily)
+    target_date = F.lead("date", 1).over(_by_date()).alias("target_date")
+    rows = feature_frame(real).withColumn("target_date", target_date).dropna(subset=FEATURES + ["target"])
+    months = real.filter(F.col("max_aqi").isNotNull()).groupBy("location_id", F.trunc("date", "month").alias("month")).agg(
+        F.sum("max_aqi").alias("_sum"), F.count(F.lit(1)).alias("_days"))
+    before = Window.partitionBy("location_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    means = months.select("location_id", "month", (F.sum("_sum").over(before) / F.sum("_days").over(before)).alias("mean_before"))
+    # The target's own row has a maximum, so its month is among these.
+    return rows.withColumn("month", F.trunc("target_date", "month")).join(means, ["location_id", "month"])
+
+
 def horizon_features(daily: DataFrame, horizons: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Complete real rows with the maximum measured ``horizon`` calendar days later as the target."""
     real = real_days(daily)

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -206,6 +206,16 @@ def forecast_next_day(serving: DataFrame, model: PipelineModel | BaselineModel,
     return out.filter(F.col("forecast_aqi").isNotNull())
 
 
+REPLAY_PREDICTIONS = {"persistence": "max_aqi", "mean": "mean_before", "forest": "prediction"}
+
+
+def replay_errors() -> list[Column]:
+    """Mean absolute and root mean squared error of each forecaster over replayed rows."""
+    miss = {name: F.col("target") - F.col(column) for name, column in REPLAY_PREDICTIONS.items()}
+    return [e for name, x in miss.items() for e in (
+        F.avg(F.abs(x)).alias(f"{name}_mae"), F.sqrt(F.avg(x * x)).alias(f"{name}_rmse"))]
+
+
 HORIZON_FORECAST = "location_id bigint, horizon int, target_date date, forecast_aqi int"
 HORIZON_SCORE = "horizon int, n_test bigint, persistence_mae double, forest_mae double"
 

@@ -26,7 +26,7 @@ from aqilake.streaming.ingest import run_ingest_stream
 
 JOBS = [
     "initialize", "ingest", "backfill-historical", "refresh-daily", "backfill-interpolation",
-    "train-forest", "train-baseline", "forecast-and-alert", "hourly-cycle",
+    "train-forest", "train-baseline", "backtest", "forecast-and-alert", "hourly-cycle",
     "stream-ingest", "stream-daily", "stream-daily-window", "stream-alerts",
 ]
 
@@ -78,6 +78,10 @@ def main(argv=None) -> None:
         result.report.show(truncate=False)
     elif job == "train-forest":
         jobs.train_forest_model(store, model_path).summary.show(truncate=False)
+    elif job == "backtest":
+        result = jobs.backtest_models(store, f"{model_path}-candidate")
+        result.months.orderBy("month").show(truncate=False)
+        print("saved the forest as a candidate" if result.accepted else "the forest is no better than the baselines")
     elif job == "train-baseline":
         print(f"fitted {jobs.train_baseline_model(store, model_path, args.strategy).count()} locations")
     elif job in ("forecast-and-alert", "hourly-cycle"):

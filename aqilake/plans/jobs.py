@@ -319,6 +319,46 @@ def forecast_horizons(store: Warehouse, model_path: str, horizons: Sequence[int]
                             store.stage(models.score_horizons(model, split.filter("in_test")), "horizon-scores"))
 
 
+@dataclass
+class Backtest:
+    months: DataFrame
+    accepted: bool
+
+
+def backtest_models(store: Warehouse, candidate_path: str, num_trees: int = 100, seed: int = 42) -> Backtest:
+    """Replay past months to decide whether a newly trained forest may go live.
+
+    Each month's forecasts come from a forest that learned from earlier target dates only,
+    beside persistence and each location's earlier mean. A location takes part once it has a
+    real day before the month. If the forest's mean absolute error over all months is below both
+    others, one that learned from all rows is saved at ``candidate_path``; the live model stays as it is.
+    The errors of the forest are null for a month without earlier rows, and such months don't count for it.
+    """
+    rows = store.stage(features.replay_features(store.read("daily_aggregates")), "replay")
+    tested = rows.filter(F.col("mean_before").isNotNull())
+    months = [r[0] for r in tested.select("month").distinct().orderBy("month").collect()]  # no more than the calendar has
+    scored = []
+    for month in months:
+        earlier = rows.filter(F.col("target_date") < F.lit(month))
+        of_month = tested.filter(F.col("month") == F.lit(month))
+        if earlier.limit(1).count():
+            forecast = models.train_forest(earlier, num_trees, seed).transform(of_month).drop("features")
+        else:
+            forecast = of_month.withColumn("prediction", F.lit(None).cast("double"))
+        scored.append(store.stage(forecast, "replayed"))
+    if not scored:
+        log.warning("No month to replay: no forest is saved.")
+        scored = [tested.withColumn("prediction", F.lit(None).cast("double"))]
+    replayed = reduce(DataFrame.unionByName, scored)
+    errors = models.replay_errors()
+    total = replayed.filter(F.col("prediction").isNotNull()).agg(*errors).first()
+    accepted = total["forest_mae"] is not None and total["forest_mae"] < min(total["persistence_mae"], total["mean_mae"])
+    if accepted:
+        models.save_model(models.train_forest(rows, num_trees, seed), candidate_path)
+    by_month = replayed.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"), *errors)
+    return Backtest(store.stage(by_month, "backtest"), accepted)
+
+
 def train_baseline_model(store: Warehouse, model_path: str, strategy: str = "persistence") -> DataFrame:
     """Fit a baseline on real rows and save it; nothing is saved without real rows."""
     real = daily.real_days(store.read("daily_aggregates"))

@@ -396,6 +396,12 @@ def forecast_three_days(spark: SparkSession, root: str) -> DataFrame:
     return jobs.forecast_horizons(store, f"{store.folder}/models/horizons").forecasts
 
 
+def backtest_models(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly errors of a forest that knew only earlier days, beside both baselines; a better forest is saved as a candidate."""
+    store = _store(spark, root)
+    return jobs.backtest_models(store, f"{store.folder}/models/candidate").months
+
+
 def upsert_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Upsert this run's persistence forecasts and return the whole forecasts table."""
     store = _store(spark, root)

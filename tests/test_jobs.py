@@ -376,6 +376,40 @@ def test_forecasts_of_several_horizons(spark, sf001, tmp_path):
     assert jobs.forecast_horizons(empty, str(tmp_path / "none")).forecasts.count() == 0
 
 
+def test_replayed_months_know_only_earlier_days(spark, sf001, tmp_path):
+    store = _store(spark, sf001, tmp_path)
+    result = jobs.backtest_models(store, str(tmp_path / "candidate"), num_trees=5)
+    found = {r["month"]: r.asDict() for r in result.months.collect()}
+
+    days: dict[int, list] = {}
+    for r in daily.real_days(store.read("daily_aggregates")).orderBy("date").collect():
+        days.setdefault(r["location_id"], []).append((r["date"], r["max_aqi"]))
+    misses: dict[dt.date, list] = {}
+    for series in days.values():
+        for at in range(6, len(series) - 1):
+            (when, target), month = series[at + 1], series[at + 1][0].replace(day=1)
+            before = [value for date, value in series if date < month and value is not None]
+            if before and target is not None and None not in [value for _, value in series[at - 6 : at + 1]]:
+                misses.setdefault(month, []).append((target - series[at][1], target - sum(before) / len(before)))
+    assert found.keys() == misses.keys() and len(found) > 3
+    for month, pairs in misses.items():
+        assert found[month]["n_rows"] == len(pairs)
+        for k, name in enumerate(("persistence", "mean")):
+            assert found[month][f"{name}_mae"] == pytest.approx(sum(abs(p[k]) for p in pairs) / len(pairs))
+            assert found[month][f"{name}_rmse"] == pytest.approx((sum(p[k] ** 2 for p in pairs) / len(pairs)) ** 0.5)
+    assert result.accepted == models.model_exists(str(tmp_path / "candidate"))
+
+    # Without its last month, the earlier months come out the same.
+    last = max(found)
+    cut = store.read("daily_aggregates").filter(F.col("date") < F.lit(last))
+    cut.write.parquet(str(tmp_path / "cut" / "daily_aggregates.parquet"))
+    shorter = jobs.backtest_models(_store(spark, str(tmp_path / "cut"), tmp_path, "shorter"), str(tmp_path / "other"), num_trees=5)
+    again = {r["month"]: r.asDict() for r in shorter.months.collect()}
+    assert again.keys() == found.keys() - {last}
+    for month, row in again.items():
+        assert row == pytest.approx(found[month]), month
+
+
 def test_merged_locations_leave_no_row_on_a_replaced_id(spark, odd, tmp_path):
     store = _store(spark, odd, tmp_path)
     # Made-up second seeding of every place, so that each table has rows to fold.
