@@ -410,6 +410,19 @@ def test_replayed_months_know_only_earlier_days(spark, sf001, tmp_path):
         assert row == pytest.approx(found[month]), month
 
 
+def test_better_forest_is_saved_as_candidate(spark, tmp_path):
+    # Made-up places where high and low days alternate: the forest can learn that, the baselines can't.
+    days = [(place, dt.date(2026, 1, 1) + dt.timedelta(days=k), 150 if (k + place) % 2 else 20) for place in range(4) for k in range(75)]
+    rows = spark.createDataFrame([(p, d, v, float(v), v, False) for p, d, v in days], schemas.DAILY_AGGREGATES)
+    rows.write.parquet(str(tmp_path / "source" / "daily_aggregates.parquet"))
+    store = _store(spark, str(tmp_path / "source"), tmp_path)
+    result = jobs.backtest_models(store, str(tmp_path / "candidate"), num_trees=5)
+    assert result.accepted and models.load_model(str(tmp_path / "candidate"))
+    empty = _store(spark, str(tmp_path / "nothing"), tmp_path, "empty")
+    nothing = jobs.backtest_models(empty, str(tmp_path / "none"))
+    assert nothing.months.count() == 0 and not nothing.accepted and not models.model_exists(str(tmp_path / "none"))
+
+
 def test_merged_locations_leave_no_row_on_a_replaced_id(spark, odd, tmp_path):
     store = _store(spark, odd, tmp_path)
     # Made-up second seeding of every place, so that each table has rows to fold.
