@@ -5,6 +5,7 @@ random forest on the lag and rolling features (MLlib, trained on executors).
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ FOREST_MODEL_NAME = "random_forest_v1"
 PERSISTENCE_MODEL_NAME = "persistence"
 MEAN_MODEL_NAME = "mean"
 STRATEGIES = ("persistence", "mean")
+# A forest of 100 trees keeps about 1.4 KB for each training row, which a task reads again at every tree level.
+ROWS_PER_TASK = 200_000
 
 MEANS_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()),
@@ -109,8 +112,8 @@ def forest_pipeline(num_trees: int = 100, seed: int = 42, max_depth: int = 10,
     return Pipeline(stages=[assembler, forest])
 
 
-def spread_for_training(train: DataFrame) -> DataFrame:
-    """Spread the training rows over at least one partition per core.
+def spread_for_training(train: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Spread the training rows over at least one partition per core, and over more where those would be too large.
 
     Each tree level is one distributed aggregation over the partitions, so a
     frame read from a few files would otherwise train on a few cores.  Hash
@@ -122,8 +125,10 @@ def spread_for_training(train: DataFrame) -> DataFrame:
         parts = max(spark.sparkContext.defaultParallelism, train.rdd.getNumPartitions())
     except Exception:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_rows = train.count()
     key = ["location_id", "date"]
-    return train.repartition(parts, *key).sortWithinPartitions(*key, *[c for c in train.columns if c not in key])
+    return train.repartition(max(parts, math.ceil(n_rows / rows_per_task)), *key).sortWithinPartitions(
+        *key, *[c for c in train.columns if c not in key])
 
 
 def train_forest(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 10,

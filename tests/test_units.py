@@ -309,6 +309,18 @@ def test_forest_learns_a_signal_and_survives_save(spark, tmp_path):
         models.load_model(str(tmp_path / "missing"))
 
 
+def test_training_tasks_stay_small_as_the_table_grows(spark):
+    rows = [(loc, dt.date(2026, 1, 1) + dt.timedelta(days=i), (7 * i + loc) % 90, 1.0, 1, False) for loc in range(1, 41) for i in range(57)]
+    frame = features.training_features(_daily(spark, rows))
+    assert frame.count() == 2000
+    spread = models.spread_for_training(frame, rows_per_task=100)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert spread.rdd.getNumPartitions() == 20 and max(sizes) < 200
+    assert sorted(spread.collect()) == sorted(frame.collect())
+    assert models.spread_for_training(frame).rdd.getNumPartitions() == max(
+        spark.sparkContext.defaultParallelism, frame.rdd.getNumPartitions())
+
+
 # -- alerts ---------------------------------------------------------------------------------
 
 SERIES = [90, 100, 130, 99, 99, 101]
