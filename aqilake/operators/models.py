@@ -25,6 +25,8 @@ MEAN_MODEL_NAME = "mean"
 STRATEGIES = ("persistence", "mean")
 # A forest of 100 trees keeps about 1.4 KB for each training row, which a task reads again at every tree level.
 ROWS_PER_TASK = 200_000
+# Sort order that brings similar rows together.
+BY_SIMILARITY = ["roll3", "lag1", "roll7", "lag2", "lag3"]
 
 MEANS_SCHEMA = T.StructType([
     T.StructField("location_id", T.LongType()),
@@ -118,7 +120,9 @@ def spread_for_training(train: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     Each tree level is one distributed aggregation over the partitions, so a
     frame read from a few files would otherwise train on a few cores.  Hash
     partitioning on the row key plus a sort keeps the layout, and therefore
-    the bootstrap samples, the same from run to run.
+    the bootstrap samples, the same from run to run.  Above ``rows_per_task`` rows
+    the sort is by feature first: neighbouring rows then mostly fall into the same
+    tree nodes, whose sums stay in the processor's cache.
     """
     spark = train.sparkSession
     try:
@@ -127,8 +131,9 @@ def spread_for_training(train: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_rows = train.count()
     key = ["location_id", "date"]
-    return train.repartition(max(parts, math.ceil(n_rows / rows_per_task)), *key).sortWithinPartitions(
-        *key, *[c for c in train.columns if c not in key])
+    first = [c for c in BY_SIMILARITY if c in train.columns] if n_rows > rows_per_task else []
+    order = dict.fromkeys([*first, *key, *train.columns])
+    return train.repartition(max(parts, math.ceil(n_rows / rows_per_task)), *key).sortWithinPartitions(*order)
 
 
 def train_forest(train: DataFrame, num_trees: int = 100, seed: int = 42, max_depth: int = 10,
