@@ -24,7 +24,7 @@ PERSISTENCE_MODEL_NAME = "persistence"
 MEAN_MODEL_NAME = "mean"
 STRATEGIES = ("persistence", "mean")
 # A forest of 100 trees keeps about 1.4 KB for each training row, which a task reads again at every tree level.
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 100_000
 # Sort order that brings similar rows together.
 BY_SIMILARITY = ["roll3", "lag1", "roll7", "lag2", "lag3"]
 

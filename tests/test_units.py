@@ -321,6 +321,12 @@ def test_training_tasks_stay_small_as_the_table_grows(spark):
         spark.sparkContext.defaultParallelism, frame.rdd.getNumPartitions())
 
 
+def test_training_tasks_hold_about_100_000_rows_by_default(spark):
+    rows = spark.range(1_000_000).select(F.col("id").alias("location_id"), F.lit(dt.date(2026, 1, 1)).alias("date"))
+    sizes = [r["count"] for r in models.spread_for_training(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000_000 and max(sizes) < 110_000
+
+
 # -- alerts ---------------------------------------------------------------------------------
 
 SERIES = [90, 100, 130, 99, 99, 101]
